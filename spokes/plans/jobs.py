@@ -1,6 +1,6 @@
 """End-to-end jobs with file, topic and index endpoints, runnable with spark-submit.
 
-    spark-submit -m spokes.plans.jobs trips-by-generation --input DIR --output DIR
+    spark-submit --py-files spokes.zip spokes/plans/jobs.py trips-by-generation --input DIR --output DIR
 
 Each job is also a function taking the session and its endpoints.
 """

@@ -51,15 +51,23 @@ def gender_slice(spark: SparkSession, data_dir: str, label: str = trends.MALE) -
 
 
 def gender_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    counts = count_by_date_gender(spark, data_dir)
-    return trends.gender_join(trends.gender_slice(counts, trends.MALE),
-                              trends.gender_slice(counts, trends.FEMALE))
+    """Days with both genders and their counts.
+
+    Joining the male and female slices of one aggregate makes Spark scan and
+    aggregate the rides twice (each slice's filter is pushed into its own
+    branch); counting both genders in one aggregation gives the same rows
+    from one scan and one shuffle. The join form is ``trends.gender_join``.
+    """
+    return trends.daily_gender_counts(table(spark, data_dir, "rides"))
 
 
 def daily_gender_series(spark: SparkSession, data_dir: str, start: str = "2016-09-01",
                         days: int = 30) -> DataFrame:
-    trend = trends.daily_gender_counts(table(spark, data_dir, "rides"))
-    return trends.daily_gender_series(trend, start, days)
+    rides = table(spark, data_dir, "rides")
+    first = F.to_timestamp(F.lit(str(start)))
+    in_range = rides.where((F.col("start_time") >= first)
+                           & (F.col("start_time") < first + F.make_interval(days=F.lit(days))))
+    return trends.daily_gender_series(trends.daily_gender_counts(in_range), start, days)
 
 
 def sub_day_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -107,3 +107,13 @@ def test_sub_day_uses_timestamps(spark):
             (5, dt.datetime(2016, 9, 1), dt.datetime(2016, 9, 8))]
     df = spark.createDataFrame(rows, "trip_duration long, start_time timestamp, end_time timestamp")
     assert [r.trip_duration for r in trip_ops.sub_day_trips(df).collect()] == [10, 86399]
+
+
+def test_gender_join_forms_agree(spark, data_root):
+    from spokes.operators import trends
+    from spokes.plans import trends as trend_plans
+    d = f"{data_root}/odd"
+    counts = trend_plans.count_by_date_gender(spark, d)
+    joined = trends.gender_join(trends.gender_slice(counts, "Male"), trends.gender_slice(counts, "Female"))
+    assert Counter(tuple(r) for r in joined.collect()) == Counter(
+        tuple(r) for r in trend_plans.gender_join(spark, d).collect())
