@@ -80,7 +80,7 @@ def station_topic_sink(spark: SparkSession, data_dir: str, topic: str = STATION_
     return read_topic(spark, topic, folder=folder).select("topic", "value")
 
 
-# Reference SQL (DuckDB, tables as views) stating what each query returns.
+# DuckDB SQL over the tables as views, stating what each query returns.
 DEPARTURE_EVENTS_SQL = """SELECT start_station_name AS station_name, true AS is_start,
        start_time AS event_time FROM rides"""
 SLIDING_WINDOW_SQL = """SELECT start_time,

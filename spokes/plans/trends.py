@@ -81,7 +81,7 @@ def report_csv_sink(spark: SparkSession, data_dir: str, output: str | None = Non
     return read_report(spark, output, GENERATION_REPORT_SCHEMA)
 
 
-# Reference SQL (DuckDB, tables as views) stating what each query returns.
+# DuckDB SQL over the tables as views, stating what each query returns.
 _GENERATION_CASE = """CASE WHEN birth_year BETWEEN 1945 AND 1954 THEN 'Boomers I'
        WHEN birth_year BETWEEN 1955 AND 1965 THEN 'Boomers II'
        WHEN birth_year BETWEEN 1966 AND 1976 THEN 'Gen X'

@@ -28,7 +28,7 @@ from spokes.session import path_exists
 # Task code of this module travels with the task, not by import.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-INDEX = "citi-bikes"
+INDEX = "station-alerts"
 DOC_TYPE = "bike-alerts"
 BULK_SIZE = 10
 SOURCE_SCHEMA = T.StructType(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spokes.plans import archives
 from spokes.sources.archives import archive_lines, zip_trips
-from tests import reference as ref
+from tests import rules as ref
 
 # A made-up trip line for the test.
 LINE = ('"600","9/2/2016 07:05:09","9/2/2016 07:15:10","1","Oak St","40.69610226","-73.96751037",'

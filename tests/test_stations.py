@@ -11,7 +11,7 @@ from spokes.operators import stations
 from spokes.plans import feeds, records
 from spokes.plans import stations as station_plans
 from spokes.schemas import STATION_FIELDS
-from tests import reference as ref
+from tests import rules as ref
 
 INT_PROPS = {p for p, _, t in STATION_FIELDS if t.typeName() == "integer"}
 FLOAT_PROPS = {"latitude", "longitude"}
@@ -51,7 +51,7 @@ def _good_bodies(spark, path):
     return out
 
 
-def test_feed_explode_matches_json_reference(spark, data_root):
+def test_feed_explode_matches_json_rules(spark, data_root):
     want = Counter()
     for r in _good_bodies(spark, f"{data_root}/sf0.1/feed_fetches.parquet"):
         try:
@@ -103,7 +103,7 @@ def test_hand_made_feed_cases(spark):
     assert docs[1].location == "40.696102,-74.0" and docs[1].cnt == "1"
 
 
-def test_alert_documents_match_reference(spark, data_root):
+def test_alert_documents_match_plain_rules(spark, data_root):
     d = f"{data_root}/odd"
     readings = spark.read.parquet(f"{d}/station_readings.parquet").collect()
     want = Counter()
@@ -116,7 +116,7 @@ def test_alert_documents_match_reference(spark, data_root):
     assert got == want
 
 
-def test_station_text_forms_match_reference(spark, data_root):
+def test_station_text_forms_match_plain_rules(spark, data_root):
     d = f"{data_root}/odd"
     readings = spark.read.parquet(f"{d}/station_readings.parquet").collect()
 

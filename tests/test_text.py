@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spokes.functions import text as tx
 from spokes.functions import times
-from tests import reference as ref
+from tests import rules as ref
 
 LINES = [
     "a,b,c",
@@ -24,7 +24,7 @@ LINES = [
 ]
 
 
-def test_split_matches_reference(spark):
+def test_split_matches_plain_rules(spark):
     df = spark.createDataFrame([(s,) for s in LINES], "line string")
     fields = tx.raw_fields(F.col("line"))
     out = df.select("line", tx.field_count(F.col("line"), fields).alias("n"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from spokes.operators import trips as trip_ops
 from spokes.plans import records
 from spokes.schemas import TRIP_COLUMNS
-from tests import reference as ref
+from tests import rules as ref
 
 # Sample trip lines, made up for the test; the second is the first re-encoded.
 QUOTED = ('"600","9/2/2016 07:05:09","9/2/2016 07:15:10","1","Oak St","40.69610226",'
@@ -69,7 +69,7 @@ def test_strict_mode_fails_on_reject(spark):
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
-def test_decode_matches_reference_on_lines(spark, data_root, sf):
+def test_decode_matches_plain_rules_on_lines(spark, data_root, sf):
     lines = spark.read.parquet(f"{data_root}/{sf}/trip_lines.parquet").collect()
     want_rows, want_rejects = Counter(), Counter()
     for r in lines:

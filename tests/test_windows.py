@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 from spokes.operators import windows
 from spokes.plans import records
 from spokes.streaming import trips as trip_streams
-from tests import reference as ref
+from tests import rules as ref
 
 FIVE_MIN_MS = 300_000
 
