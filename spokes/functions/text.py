@@ -78,38 +78,21 @@ def parse_float(text: Column) -> Column:
     return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("float"))
 
 
-def float_text(value: Column, max_places: int = 9) -> Column:
+def float_text(value: Column) -> Column:
     """Shortest decimal text that reads back as the same 32-bit float.
 
-    Always keeps one digit after the point (``-74.0``, ``40.696102``).
-
-    Fast path: the JVM's own float text always reads back; it is the shortest
-    when it has no exponent and one decimal place fewer does not read back
-    (if k places read back, so do k + 1). Otherwise the candidate with the
-    fewest decimal places that rounds back to ``value`` is taken; rounding
-    picks the closest such decimal. A 32-bit float has at most 9 significant
-    digits, so 9 places cover every value of 0.1 and above.
+    Always keeps one digit after the point (``-74.0``, ``40.696102``). The
+    JVM's float text is the shortest round-tripping decimal (the closest one,
+    exact ties to even); it is used as is, except that its scientific form
+    for magnitudes below 1e-3 or from 1e7 up is rewritten as a plain decimal
+    with the same digits. One cast per value, inside generated code.
     """
-    as_double = value.cast("double")
     jvm_text = value.cast("string")
-    places = F.length(jvm_text) - F.instr(jvm_text, ".")
-    one_less = None
-    for k in range(1, max_places):
-        cand = F.round(as_double, k)
-        one_less = (F.when(places == k + 1, cand) if one_less is None
-                    else one_less.when(places == k + 1, cand))
-    jvm_is_shortest = (F.instr(jvm_text, ".") > 0) & ~jvm_text.contains("E") & (
-        (places <= 1) | F.coalesce(one_less.cast("float") != value, F.lit(False)))
-    out = None
-    for k in range(1, max_places + 1):
-        rounded = F.round(as_double, k)
-        text = rounded.cast(f"decimal(38,{k})").cast("string")
-        hit = rounded.cast("float") == value
-        out = F.when(hit, text) if out is None else out.when(hit, text)
-    return (F.when(value.isNull(), F.lit(None))
-            .when(F.isnan(value), jvm_text)
-            .when(jvm_is_shortest, jvm_text)
-            .otherwise(out.otherwise(jvm_text)))
+    plain = jvm_text.try_cast("decimal(38,20)").cast("string")
+    trimmed = F.regexp_replace(F.regexp_replace(plain, "0+$", ""), "\\.$", ".0")
+    return (F.when(jvm_text.contains("E") & ~F.isnan(value),
+                   F.coalesce(trimmed, jvm_text))
+            .otherwise(jvm_text))
 
 
 def bool_text(value: Column) -> Column:

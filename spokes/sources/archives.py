@@ -90,12 +90,13 @@ def archive_lines(archives: DataFrame) -> DataFrame:
     """Data lines of every entry of every archive, headers skipped.
 
     An entry's first line is a header when it contains 'tripduration'. Lines
-    end at \\n or \\r\\n; the final line break ends no extra line. Archives are
-    spread one per task before unpacking.
+    end at \\n or \\r\\n; the final line break ends no extra line. No shuffle:
+    the binaryFile scan already packs archives into partitions of at most
+    ``spark.sql.files.maxPartitionBytes``, so archive contents never cross
+    the network, and each archive is unpacked by the task that read it.
     """
     cols = ["path"] + (["content"] if "content" in archives.columns else [])
-    spread = archives.select(*cols).repartition(F.col("path"))
-    return spread.mapInPandas(_unpack, LINE_SCHEMA)
+    return archives.select(*cols).mapInPandas(_unpack, LINE_SCHEMA)
 
 
 def zip_trips(archives: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

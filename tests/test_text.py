@@ -46,7 +46,8 @@ def test_quote_if_needed(spark):
 
 
 def test_float_text_is_shortest(spark):
-    values = [40.69610226, -73.96751037, -74.0, 40.7, 0.5, 123.456, -0.125, 1e6 + 0.5, 89.99999]
+    values = [40.69610226, -73.96751037, -74.0, 40.7, 0.5, 123.456, -0.125, 1e6 + 0.5, 89.99999,
+              -38.6015625, 0.00064899, -0.000047159, 12345678.0, 3.0e9, 0.0]
     df = spark.createDataFrame([(float(np.float32(v)),) for v in values], "x float")
     got = [r[0] for r in df.select(tx.float_text(F.col("x"))).collect()]
     assert got == [ref.float_text(v) for v in values]
