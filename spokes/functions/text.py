@@ -1,7 +1,6 @@
-"""CSV fields and numbers as text, built only from Spark SQL expressions.
+"""Text forms of fields and numbers, built only from Spark SQL expressions.
 
-Lines are split with one regular expression per row (JVM side, inside
-whole-stage codegen), so decoding never leaves the executor JVM.
+Everything here runs in the executor JVM inside whole-stage code generation.
 """
 
 from __future__ import annotations
@@ -9,48 +8,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One CSV field: double-quoted with "" standing for a quote, or unquoted text
-# that neither starts with a quote nor holds a comma, or nothing at all.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|(?:[^",][^,]*+)?)'
-# Applied to ',' + line, so that every match starts at its own delimiter.
-_DELIMITED_FIELD = "," + "(" + _FIELD + ")"
-
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
 
 
-def raw_fields(line: Column) -> Column:
-    """The fields of a CSV line, quotes still on, as ``array<string>``."""
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_DELIMITED_FIELD), 1)
-
-
-def well_formed(line: Column, fields: Column) -> Column:
-    """True when ``fields`` (from :func:`raw_fields`) spell out the whole line.
-
-    A stray quote makes the extractor skip characters; joining the fields back
-    then differs from the line.
-    """
-    return F.array_join(fields, ",") == line
-
-
-def field_count(line: Column, fields: Column) -> Column:
-    """Number of fields, or -1 when the line is not valid CSV."""
-    return F.when(well_formed(line, fields), F.size(fields)).otherwise(F.lit(-1))
-
-
-def unquote(field: Column) -> Column:
-    """Strip enclosing quotes and turn "" back into one quote."""
-    return F.when(
-        field.startswith('"'),
-        F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"')),
-    ).otherwise(field)
-
-
-def csv_field(fields: Column, position: int) -> Column:
-    """The unquoted text of the 1-based ``position``-th field."""
-    return unquote(F.get(fields, position - 1))
-
-
 def quote_if_needed(text: Column) -> Column:
     """Write text as is, or in double quotes when it holds , " or a line break."""
     return F.when(

@@ -2,6 +2,7 @@
 
 A trip line is CSV with 15 fields in trip-record order. Fields may be quoted
 ("" inside quotes is one quote); values are taken as written, untrimmed.
+A stray quote inside an unquoted field is kept as text.
 Decoding is a projection over a string column, so it runs unchanged on file
 lines, ZIP entries and topic messages, in batch or in a stream.
 """
@@ -12,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spokes.functions import text as tx
 from spokes.functions import times
@@ -44,6 +46,18 @@ def _typed(name: str, field: Column) -> Column:
     return field
 
 
+# Spark's CSV parser splits a line into the 15 raw fields: double quotes are
+# optional per field, "" inside quotes is a quote, nothing is trimmed, and a
+# line with another number of fields is flagged in the corrupt-record column.
+_CORRUPT = "_csv_corrupt"
+_CSV_SCHEMA = T.StructType(
+    [T.StructField(f"_csv_{i}", T.StringType()) for i in range(TRIP_FIELD_COUNT)]
+    + [T.StructField(_CORRUPT, T.StringType())])
+_CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE",
+                "columnNameOfCorruptRecord": _CORRUPT,
+                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def decode_trips(df: DataFrame, line: str = "line",
                  columns: Sequence[str] = TRIP_COLUMNS,
                  strict: bool = False) -> DataFrame:
@@ -55,21 +69,24 @@ def decode_trips(df: DataFrame, line: str = "line",
     requested columns are checked, so a job that needs the birth year ignores
     damage elsewhere. With ``strict`` the first reject fails the job.
 
-    Splitting and unquoting happen inside a one-row generator (``inline``):
-    optimizer rules do not copy expressions across a generator, so filters on
-    ``reason`` stay above it and every line is split exactly once, and the
-    typing and judging above it refer to plain columns.
+    The raw fields come from Spark's CSV parser in one expression; an empty
+    field reads as null and is taken as ''. They are spread into columns by a
+    one-row generator (``inline``): optimizer rules do not copy expressions
+    across a generator, so filters on ``reason`` stay above it, every line is
+    parsed exactly once, and the typing above it refers to plain columns.
     """
     wanted = [c for c in TRIP_COLUMNS if c in set(columns)]
-    fields, count = "_trip_fields", "_trip_field_count"
+    parsed, count_ok = "_trip_csv", "_trip_fields_ok"
     text = {name: f"_trip_text_{TRIP_COLUMNS.index(name)}" for name in wanted}
-    split = df.withColumn(fields, tx.raw_fields(F.col(line)))
+    staged = df.withColumn(parsed, F.from_csv(F.col(line), F.lit(_CSV_SCHEMA.simpleString()), _CSV_OPTIONS))
+    doc = F.col(parsed)
     parts = F.struct(
-        tx.field_count(F.col(line), F.col(fields)).alias(count),
-        *[tx.csv_field(F.col(fields), TRIP_COLUMNS.index(n) + 1).alias(t) for n, t in text.items()])
-    unquoted = split.select(*df.columns, F.inline(F.array(parts)))
+        ((F.col(line) != "") & doc.isNotNull() & doc[_CORRUPT].isNull()).alias(count_ok),
+        *[F.coalesce(doc[f"_csv_{TRIP_COLUMNS.index(n)}"], F.lit("")).alias(t)
+          for n, t in text.items()])
+    unquoted = staged.select(*df.columns, F.inline(F.array(parts)))
     typed = unquoted.select("*", *[_typed(n, F.col(t)).alias(n) for n, t in text.items()])
-    reason = F.when(F.col(count) != TRIP_FIELD_COUNT, F.lit(FIELD_COUNT))
+    reason = F.when(~F.coalesce(F.col(count_ok), F.lit(False)), F.lit(FIELD_COUNT))
     for name in wanted:
         if name in _TEXTS:
             continue
@@ -80,7 +97,7 @@ def decode_trips(df: DataFrame, line: str = "line",
             F.raise_error(F.concat(F.lit("rejected trip line ("), reason,
                                    F.lit("): "), F.col(line))))
     judged = typed.select("*", reason.alias("reason"))
-    return judged.drop(count, *text.values())
+    return judged.drop(count_ok, *text.values())
 
 
 def valid_trips(decoded: DataFrame, keep: Sequence[str] = (),

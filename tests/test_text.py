@@ -9,35 +9,6 @@ from spokes.functions import text as tx
 from spokes.functions import times
 from tests import rules as ref
 
-LINES = [
-    "a,b,c",
-    '"x,y",,"",d',
-    'a,"b""c",1',
-    "",
-    " 1,2",
-    'a"b,c',
-    '"ab"c,d',
-    '"unterminated,x',
-    ",",
-    "a,",
-    '"Oak St, North",2',
-]
-
-
-def test_split_matches_plain_rules(spark):
-    df = spark.createDataFrame([(s,) for s in LINES], "line string")
-    fields = tx.raw_fields(F.col("line"))
-    out = df.select("line", tx.field_count(F.col("line"), fields).alias("n"),
-                    F.transform(fields, tx.unquote).alias("f")).collect()
-    for row in out:
-        want = ref.split_csv(row.line)
-        if want is None:
-            assert row.n == -1, row
-        else:
-            assert row.n == len(want), row
-            assert row.f == want, row
-
-
 def test_quote_if_needed(spark):
     values = ["plain", "a,b", 'say "hi"', "two\nlines", "", None]
     df = spark.createDataFrame([(v,) for v in values], "s string")
