@@ -165,7 +165,7 @@ def popular_stations_from_files(spark: SparkSession, input_path: str, output_pat
 def availability_alerts(spark: SparkSession, urls: list[str], index: AlertIndex) -> DataFrame:
     """Fetch the feed URLs once and index the alerts of good snapshots."""
     use_utc(spark)
-    fetched = feeds.fetch_feeds(spark, urls).withColumn("fetch_id", F.monotonically_increasing_id())
+    fetched = feeds.fetch_feeds(spark, urls)
     alert_streams.index_alerts(feeds.successful_fetches(fetched), index)
     return index.content(spark) if index.folder else fetched
 
@@ -177,7 +177,7 @@ def publish_stations(spark: SparkSession, urls: list[str], servers: str | None =
     from spokes.operators import stations
 
     use_utc(spark)
-    fetched = feeds.fetch_feeds(spark, urls).withColumn("fetch_id", F.monotonically_increasing_id())
+    fetched = feeds.fetch_feeds(spark, urls)
     rows = stations.explode_feeds(stations.decode_feeds(feeds.successful_fetches(fetched)))
     value = stations.station_text() if fmt == "csv" else stations.station_json()
     publish(rows.select(F.lit(topic).alias("topic"), value.alias("value")),
@@ -193,9 +193,7 @@ def poll_station_feeds(spark: SparkSession, urls: list[str], landing_path: str,
 
     def land(batch: DataFrame, batch_id: int) -> None:
         good = batch.where(F.col("status").isin(200, 201))
-        (good.select((F.lit(batch_id).cast("bigint") * 1_000_000
-                      + F.monotonically_increasing_id()).alias("fetch_id"),
-                     "url", "fetched_at", "body")
+        (good.select("fetch_id", "url", "fetched_at", "body")
          .write.mode("overwrite").parquet(f"{landing_path}/poll={batch_id}"))
 
     from spokes.streaming import run

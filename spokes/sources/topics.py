@@ -20,19 +20,24 @@ KAFKA_COLUMNS = [f.name for f in MESSAGE_SCHEMA.fields]
 
 def read_topic(spark: SparkSession, topics: str | Sequence[str], servers: str | None = None,
                folder: str | None = None, stream: bool = False,
-               max_files_per_trigger: int | None = None) -> DataFrame:
+               max_files_per_trigger: int | None = None,
+               max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Messages of ``topics`` from the earliest offset.
 
     With ``servers`` the Kafka source is used (``startingOffsets=earliest``;
-    a stream resumes from its checkpoint instead). Otherwise ``folder`` is a
-    file-backed topic; a stream over it sees each file once.
+    a stream resumes from its checkpoint instead; ``max_offsets_per_trigger``
+    bounds a micro-batch). Otherwise ``folder`` is a file-backed topic; a
+    stream over it sees each file once, at most ``max_files_per_trigger`` files
+    per micro-batch.
     """
     names = [topics] if isinstance(topics, str) else list(topics)
     if servers:
         reader = spark.readStream if stream else spark.read
-        df = (reader.format("kafka").option("kafka.bootstrap.servers", servers)
-              .option("subscribe", ",".join(names)).option("startingOffsets", "earliest")
-              .load())
+        reader = (reader.format("kafka").option("kafka.bootstrap.servers", servers)
+                  .option("subscribe", ",".join(names)).option("startingOffsets", "earliest"))
+        if stream and max_offsets_per_trigger:
+            reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+        df = reader.load()
         return df.select(*KAFKA_COLUMNS)
     if not folder:
         raise ValueError("give either broker servers or a topic folder")
