@@ -49,25 +49,28 @@ def decode_feeds(fetches: DataFrame, body: str = "body",
                  keep: Sequence[str] = ("fetch_id",)) -> DataFrame:
     """Parse snapshot bodies: ``keep``, corrupt, execution_time, stations.
 
-    ``stations`` is an array of typed station structs in list order; it is
-    null for a corrupt body, and empty for an empty list.
+    ``stations`` is the array of raw station structs (every property as its
+    JSON text) in list order; it is null for a corrupt body and empty for an
+    empty list. Typing happens after exploding, as plain column expressions.
     """
     parsed = F.from_json(F.col(body), _with_corrupt(RAW_FEED_SCHEMA),
                          {"columnNameOfCorruptRecord": CORRUPT})
     staged = fetches.select(*keep, parsed.alias("_doc"))
     doc = F.col("_doc")
     corrupt = doc.isNull() | doc[CORRUPT].isNotNull()
-    stations = F.transform(F.coalesce(doc["stationBeanList"], F.array()), typed_station)
     return staged.select(
         *keep, corrupt.alias("corrupt"),
         F.when(~corrupt, times.parse_feed_time(doc["executionTime"])).alias("execution_time"),
-        F.when(~corrupt, stations).alias("stations"))
+        F.when(~corrupt, F.coalesce(doc["stationBeanList"], F.array())).alias("stations"))
 
 
 def explode_feeds(decoded: DataFrame, keep: Sequence[str] = ("fetch_id",)) -> DataFrame:
-    """One row per station of each decoded snapshot; an empty list adds nothing."""
-    return (decoded.where(~F.col("corrupt"))
-            .select(*keep, "execution_time", F.inline("stations")))
+    """One typed row per station of each decoded snapshot; an empty list adds nothing."""
+    raw = (decoded.where(~F.col("corrupt"))
+           .select(*keep, "execution_time", F.inline("stations")))
+    return raw.select(*keep, "execution_time",
+                      *[_typed_property(F.col(prop), kind).alias(col)
+                        for prop, col, kind in STATION_FIELDS])
 
 
 def _camel_struct(station: Column) -> Column:
@@ -86,10 +89,10 @@ JSON_WITH_NULLS = {"ignoreNullFields": "false"}
 
 def feed_stations_json(decoded: DataFrame, keep: Sequence[str] = ("fetch_id",)) -> DataFrame:
     """Each snapshot as a bare JSON array of its stations, nulls written out."""
+    as_json = F.transform("stations", lambda raw: _camel_struct(typed_station(raw)))
     return (decoded.where(~F.col("corrupt"))
             .select(*keep, "execution_time",
-                    F.to_json(F.transform("stations", _camel_struct), JSON_WITH_NULLS)
-                    .alias("stations_json")))
+                    F.to_json(as_json, JSON_WITH_NULLS).alias("stations_json")))
 
 
 def station_json() -> Column:
@@ -170,15 +173,3 @@ def doc_id() -> Column:
 
 
 DOC_FIELDS = ("time", "location", "name", "cnt")
-
-
-def latest_per_doc(docs: DataFrame, order: Sequence[str]) -> DataFrame:
-    """One document per doc_id: the one greatest in ``order`` (a column list).
-
-    A distributed arg-max with partial aggregation, so a doc_id repeated in
-    many snapshots is combined before the shuffle.
-    """
-    best = F.max_by(F.struct(*[F.col(f) for f in DOC_FIELDS]),
-                    F.struct(*[F.col(o) for o in order]))
-    return (docs.groupBy("doc_id").agg(best.alias("_doc"))
-            .select("doc_id", *[F.col("_doc")[f].alias(f) for f in DOC_FIELDS]))
