@@ -74,9 +74,11 @@ def replayed_window_counts(trips: DataFrame, arrival_col: str = "timestamp",
     still count in open ones. The result holds the windows closed by the
     watermark after the last batch: (station_name, window_end_ms, cnt).
 
-    The watermark table has one row per arrival second (it grows with the
-    time span replayed, not with the number of trips); a running maximum over
-    it is the only unpartitioned step.
+    The watermark table has one row per arrival second: its size is bounded
+    by the replayed time span (a year at 600x replay is 52,560 rows of three
+    numbers), not by the number of trips, so it is broadcast to the trips and
+    a burst of arrivals in one second never concentrates in one task. The
+    running maximum over that table is the only unpartitioned step.
     """
     from pyspark.sql import Window
 
@@ -93,7 +95,7 @@ def replayed_window_counts(trips: DataFrame, arrival_col: str = "timestamp",
     final_mark = F.unix_micros(F.max("batch_max").over(Window.partitionBy())) - F.lit(delay_seconds * 1_000_000)
     marks = marks.select("batch", "watermark_us", final_mark.alias("final_us"))
     w = F.window("start_time", size, slide)
-    placed = staged.join(marks, "batch").select(
+    placed = staged.join(F.broadcast(marks), "batch").select(
         "station_name", F.unix_micros(w.end).alias("end_us"), "watermark_us", "final_us")
     counted = placed.where(F.col("watermark_us").isNull() | (F.col("end_us") > F.col("watermark_us")))
     return (counted.where(F.col("end_us") <= F.col("final_us"))

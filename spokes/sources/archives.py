@@ -36,21 +36,24 @@ def list_archives(spark: SparkSession, path: str, name_glob: str = ARCHIVE_GLOB,
                   with_content: bool = False) -> DataFrame:
     """Archive listing (path, modification_time, length[, content])."""
     df = spark.read.format("binaryFile").option("pathGlobFilter", name_glob).load(path)
-    cols = ["path", "modification_time", "length"] + (["content"] if with_content else [])
-    return df.select(*cols)
+    cols = [F.col("path"), F.col("modificationTime").alias("modification_time"), F.col("length")]
+    return df.select(*cols, *([F.col("content")] if with_content else []))
 
 
 def _open_archive(path: str):
     from pyarrow import fs
 
+    if path.startswith("file:"):
+        local = "/" + path[len("file:"):].lstrip("/")
+        return fs.LocalFileSystem().open_input_file(local)
     filesystem, inner = fs.FileSystem.from_uri(path)
     return filesystem.open_input_file(inner)
 
 
-def _entry_lines(archive: zipfile.ZipFile, path: str):
-    """Yield (path, entry, line_no, line) for every line of every entry."""
+def _entry_lines(archive: zipfile.ZipFile, path: str, only: str | None = None):
+    """Yield (path, entry, line_no, line) for every line of every entry (or one)."""
     for info in archive.infolist():
-        if info.is_dir():
+        if info.is_dir() or (only is not None and info.filename != only):
             continue
         with archive.open(info) as raw:
             line_no = 0
@@ -86,17 +89,48 @@ def _unpack(batches):
         yield pd.DataFrame(rows, columns=["path", "entry", "line_no", "line"])
 
 
+def _list_entries(batches):
+    for pdf in batches:
+        rows = []
+        for path in pdf["path"]:
+            with zipfile.ZipFile(_open_archive(path)) as archive:
+                rows += [(path, i.filename, i.file_size) for i in archive.infolist() if not i.is_dir()]
+        yield pd.DataFrame(rows, columns=["path", "entry", "size"])
+
+
+def _unpack_entries(batches):
+    rows = []
+    for pdf in batches:
+        for path, entry in zip(pdf["path"], pdf["entry"]):
+            with zipfile.ZipFile(_open_archive(path)) as archive:
+                for row in _entry_lines(archive, path, only=entry):
+                    rows.append(row)
+                    if len(rows) >= _BATCH_ROWS:
+                        yield pd.DataFrame(rows, columns=["path", "entry", "line_no", "line"])
+                        rows = []
+    if rows:
+        yield pd.DataFrame(rows, columns=["path", "entry", "line_no", "line"])
+
+
 def archive_lines(archives: DataFrame) -> DataFrame:
     """Data lines of every entry of every archive, headers skipped.
 
     An entry's first line is a header when it contains 'tripduration'. Lines
-    end at \\n or \\r\\n; the final line break ends no extra line. No shuffle:
-    the binaryFile scan already packs archives into partitions of at most
-    ``spark.sql.files.maxPartitionBytes``, so archive contents never cross
-    the network, and each archive is unpacked by the task that read it.
+    end at \\n or \\r\\n; the final line break ends no extra line.
+
+    A listing that carries ``content`` is unpacked where it was read, with no
+    shuffle: the binaryFile scan packs archives into partitions of at most
+    ``spark.sql.files.maxPartitionBytes``, so contents never cross the network.
+    A listing of paths is first expanded to its entries (read from each
+    archive's central directory), and the (path, entry) rows are spread over
+    the cluster, so an archive holding a large share of all trips is unpacked
+    by as many tasks as it has entries.
     """
-    cols = ["path"] + (["content"] if "content" in archives.columns else [])
-    return archives.select(*cols).mapInPandas(_unpack, LINE_SCHEMA)
+    if "content" in archives.columns:
+        return archives.select("path", "content").mapInPandas(_unpack, LINE_SCHEMA)
+    entries = archives.select("path").mapInPandas(_list_entries, "path string, entry string, size bigint")
+    spread = entries.repartition(F.col("path"), F.col("entry"))
+    return spread.mapInPandas(_unpack_entries, LINE_SCHEMA)
 
 
 def zip_trips(archives: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

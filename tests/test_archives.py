@@ -65,3 +65,20 @@ def test_publish_fans_out_to_both_topics(spark, data_root):
     assert per_topic == {"rides_window": trips, "rides_table": trips}
     sub_day = archives.publish_sub_day_trips(spark, d).where(F.col("topic") == "rides_table").count()
     assert sub_day <= trips
+
+
+def test_archives_listed_by_path_spread_by_entry(spark, scratch):
+    import os
+    from spokes.sources.archives import list_archives
+    os.makedirs(scratch)
+    entries = [(f"{i}-tripdata.csv", (HEADER + "\n" if i == 0 else "") + "\n".join([LINE] * (i + 1)) + "\n")
+               for i in range(4)]
+    with open(f"{scratch}/big.zip", "wb") as fh:
+        fh.write(_zip(entries))
+    with open(f"{scratch}/small.zip", "wb") as fh:
+        fh.write(_zip([("x-tripdata.csv", LINE + "\r\n")]))
+    listing = list_archives(spark, scratch)
+    lines = archive_lines(listing).collect()
+    assert len(lines) == 1 + 2 + 3 + 4 + 1
+    assert {r.entry for r in lines} == {e for e, _ in entries} | {"x-tripdata.csv"}
+    assert zip_trips(listing).count() == len(lines)
