@@ -11,15 +11,21 @@ from spokes.schemas import TABLE_TOPIC, WINDOW_TOPIC
 from spokes.session import workspace
 from spokes.sinks.csv_files import read_report, write_report
 from spokes.sinks.topics import fan_out, publish
-from spokes.sources.archives import archive_lines, zip_trips
+from spokes.sinks.quarantine import set_aside
+from spokes.sources.archives import archive_lines, zip_rejects, zip_trips
 from spokes.sources.topics import read_topic
 from spokes.streaming import trips as trip_streams
 
 TRIP_TOPICS = (WINDOW_TOPIC, TABLE_TOPIC)
 
 
-def trip_zip_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    return zip_trips(table(spark, data_dir, "trip_archives"))
+def trip_zip_scan(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Typed trips of every archive entry; rejected lines are written aside when
+    ``quarantine`` is given (a second pass over the archives)."""
+    archives_df = table(spark, data_dir, "trip_archives")
+    if quarantine:
+        set_aside(zip_rejects(archives_df), quarantine, mode="overwrite")
+    return zip_trips(archives_df)
 
 
 def trips_by_generation_from_zip(spark: SparkSession, data_dir: str,

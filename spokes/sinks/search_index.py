@@ -67,8 +67,26 @@ def _post(endpoint: str, body: str, timeout: float) -> None:
             raise RuntimeError(f"bulk request failed for {len(failed)} documents: {failed[:3]}")
 
 
+def reachable(endpoint: str, timeout: float = 3.0) -> bool:
+    """Whether the index answers at all (any HTTP reply counts)."""
+    import urllib.error
+    import urllib.request
+
+    try:
+        with urllib.request.urlopen(endpoint, timeout=timeout):
+            return True
+    except urllib.error.HTTPError:
+        return True
+    except (OSError, ValueError):
+        return False
+
+
 class AlertIndex:
-    """A search index of alert documents, or its bulk files when offline."""
+    """A search index of alert documents, or its bulk files when offline.
+
+    With both ``endpoint`` and ``folder``, documents go to the index when it
+    answers and to bulk files in ``folder`` when it does not.
+    """
 
     def __init__(self, endpoint: str | None = None, folder: str | None = None,
                  index: str = INDEX, doc_type: str | None = DOC_TYPE,
@@ -109,7 +127,7 @@ class AlertIndex:
     def upsert(self, docs: DataFrame, order: Sequence[str]) -> None:
         """Index ``docs`` (doc_id + document fields + ``order`` columns)."""
         requests = self.bulk_requests(latest_documents(docs, order))
-        if self.endpoint:
+        if self.endpoint and (not self.folder or reachable(self.endpoint)):
             endpoint, timeout = self.endpoint, self.timeout
 
             def send(rows):

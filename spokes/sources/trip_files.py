@@ -62,6 +62,15 @@ def scan_trips(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return trip_ops.valid_trips(trip_ops.decode_trips(lines), keep=keep, columns=TRIP_COLUMNS)
 
 
-def read_trip_csv(spark: SparkSession, path: str, name_glob: str | None = TRIP_FILE_GLOB) -> DataFrame:
-    """Typed trips from a folder of landed trip CSV files."""
-    return scan_trips(read_trip_lines(spark, path, name_glob))
+def read_trip_csv(spark: SparkSession, path: str, name_glob: str | None = TRIP_FILE_GLOB,
+                  quarantine: str | None = None) -> DataFrame:
+    """Typed trips from a folder of landed trip CSV files.
+
+    With ``quarantine``, rejected lines (file, line, reason) are written there
+    first; that is one extra pass over the files.
+    """
+    lines = read_trip_lines(spark, path, name_glob)
+    if quarantine:
+        rejects = trip_ops.rejected_lines(trip_ops.decode_trips(lines), keep=("file_name", "line"))
+        rejects.write.mode("overwrite").parquet(quarantine)
+    return scan_trips(lines)

@@ -29,15 +29,23 @@ def index_alerts(snapshots: DataFrame, index: AlertIndex) -> None:
 
 
 def alert_stream(snapshots: DataFrame, index: AlertIndex, checkpoint: str,
-                 until_caught_up: bool = True):
+                 quarantine: str | None = None, until_caught_up: bool = True):
     """Decode, filter and index each micro-batch of snapshots as it arrives.
 
     Documents are upserted by doc_id with the fetch time as version, so a
-    replayed micro-batch or a restart leaves each document once.
+    replayed micro-batch or a restart leaves each document once. Corrupt
+    bodies of a batch go to ``quarantine/batch=<id>``, replaced on replay.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        index_alerts(batch, index)
+        batch = batch.persist()
+        try:
+            if quarantine:
+                corrupt_snapshots(batch).write.mode("overwrite").parquet(
+                    f"{quarantine}/batch={batch_id}")
+            index_alerts(batch, index)
+        finally:
+            batch.unpersist()
 
     return run(snapshots.writeStream.foreachBatch(write_batch), checkpoint, until_caught_up)
 

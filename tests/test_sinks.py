@@ -53,3 +53,12 @@ def test_index_upserts_latest_and_bulks_of_ten(spark, scratch):
         if name.endswith(".txt"):
             for line in open(os.path.join(scratch, name)):
                 json.loads(line)
+
+
+def test_unreachable_index_falls_back_to_bulk_files(spark, scratch):
+    t0 = dt.datetime(2016, 9, 1)
+    docs = _docs(spark, [(1, "1000", "40.7,-74.0", "S1", "0", t0, 1)])
+    # A made-up local address that refuses connections, for the test.
+    index = AlertIndex(endpoint="http://127.0.0.1:9", folder=scratch)
+    index.upsert(docs, ("fetched_at", "fetch_id"))
+    assert [r.doc_id for r in index.content(spark).collect()] == ["1_1000"]
