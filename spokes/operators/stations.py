@@ -64,6 +64,18 @@ def decode_feeds(fetches: DataFrame, body: str = "body",
         F.when(~corrupt, F.coalesce(doc["stationBeanList"], F.array())).alias("stations"))
 
 
+def corrupt_body(body: Column) -> Column:
+    """True when a body is not one complete JSON object.
+
+    Parsed against a one-field schema: the parser still reads to the end of
+    the document (so a cut-short body is caught) but builds no station rows.
+    """
+    schema = T.StructType([T.StructField("executionTime", T.StringType()),
+                           T.StructField(CORRUPT, T.StringType())])
+    doc = F.from_json(body, schema, {"columnNameOfCorruptRecord": CORRUPT})
+    return doc.isNull() | doc[CORRUPT].isNotNull()
+
+
 def explode_feeds(decoded: DataFrame, keep: Sequence[str] = ("fetch_id",)) -> DataFrame:
     """One typed row per station of each decoded snapshot; an empty list adds nothing."""
     raw = (decoded.where(~F.col("corrupt"))
