@@ -7,7 +7,6 @@ source (broker, topic folder, landed files) is chosen by the caller.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from spokes.operators import trends, windows
 from spokes.operators import trips as trip_ops
