@@ -140,17 +140,18 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return read_trip_archive(spark, path)
 
 
-def popular_stations(spark: SparkSession, output_path: str, checkpoint: str,
+def popular_stations(spark: SparkSession, output_path: str | None, checkpoint: str,
                      servers: str | None = None, topic_folder: str | None = None,
                      topic: str = WINDOW_TOPIC, min_count: int = windows.MIN_DEPARTURES,
-                     max_files_per_trigger: int | None = None, until_caught_up: bool = True):
+                     max_files_per_trigger: int | None = None, until_caught_up: bool = True,
+                     sink: str = "parquet"):
     """Busy (station, window) pairs from the window topic, in append mode."""
     use_utc(spark)
     messages = read_topic(spark, topic, servers=servers, folder=topic_folder, stream=True,
                           max_files_per_trigger=max_files_per_trigger)
     return trip_streams.popular_stations(trip_streams.decoded_trips(messages), output_path,
                                          checkpoint, min_count=min_count,
-                                         until_caught_up=until_caught_up)
+                                         until_caught_up=until_caught_up, sink=sink)
 
 
 def popular_stations_from_files(spark: SparkSession, input_path: str, output_path: str,
@@ -219,7 +220,7 @@ def _parse(argv: list[str]) -> argparse.Namespace:
     p.add_argument("--sub-day", action="store_true")
     for name in ("archive-trips", "popular-stations"):
         p = sub.add_parser(name)
-        p.add_argument("--output", required=True)
+        p.add_argument("--output", required=True, help="output folder ('-' prints to the console)")
         p.add_argument("--checkpoint", required=True)
         p.add_argument("--servers")
         p.add_argument("--topic-folder")
@@ -254,8 +255,10 @@ def main(argv: list[str] | None = None) -> None:
         archive_trips(spark, args.output, args.checkpoint, args.quarantine or f"{args.output}.rejects",
                       args.servers, args.topic_folder, until_caught_up=not args.continuous)
     elif job == "popular-stations":
-        popular_stations(spark, args.output, args.checkpoint, args.servers, args.topic_folder,
-                         until_caught_up=not args.continuous)
+        console = args.output == "-"
+        popular_stations(spark, None if console else args.output, args.checkpoint, args.servers,
+                         args.topic_folder, until_caught_up=not args.continuous,
+                         sink="console" if console else "parquet")
     elif job == "availability-alerts":
         availability_alerts(spark, args.input, AlertIndex(endpoint=args.endpoint, folder=args.folder))
     elif job == "publish-stations":

@@ -71,17 +71,25 @@ def window_counts(trips: DataFrame, delay: str = windows.WATERMARK_DELAY,
     return counts if min_count is None else windows.popularity_filter(counts, min_count)
 
 
-def popular_stations(trips: DataFrame, output: str, checkpoint: str,
+def popular_stations(trips: DataFrame, output: str | None, checkpoint: str,
                      delay: str = windows.WATERMARK_DELAY,
                      min_count: int | None = windows.MIN_DEPARTURES,
-                     until_caught_up: bool = True):
+                     until_caught_up: bool = True, sink: str = "parquet"):
     """Emit each busy (station, window) once, when the watermark passes its end.
 
-    Append mode to a parquet folder: the file sink's log makes the output
-    exactly-once, and window state and watermark survive a restart.
+    Append mode. With the default parquet sink the file sink's log makes the
+    output folder exactly-once; ``sink="console"`` prints each micro-batch's
+    new windows, and ``sink="memory"`` keeps them in a table named ``output``.
+    Window state and watermark survive a restart either way.
     """
     counts = window_counts(trips, delay, min_count)
-    writer = counts.writeStream.outputMode("append").format("parquet").option("path", output)
+    writer = counts.writeStream.outputMode("append").format(sink)
+    if sink == "parquet":
+        writer = writer.option("path", output)
+    elif sink == "console":
+        writer = writer.option("truncate", "false").option("numRows", 1000)
+    elif sink == "memory":
+        writer = writer.queryName(output)
     return run(writer, checkpoint, until_caught_up)
 
 

@@ -73,3 +73,15 @@ def test_watermark_trace_file_by_file(spark, scratch):
         seen |= emitted
         got = {dt.datetime.utcfromtimestamp(ms / 1000).strftime("%H:%M"): c for ms, c in new}
         assert got == want, f"after file {i + 1}"
+
+
+def test_busy_windows_to_memory_and_console(spark, scratch):
+    rows = [("S", dt.datetime(2016, 9, 1, 8, 0, s)) for s in range(30)] + [("S", dt.datetime(2016, 9, 1, 9))]
+    schema = "start_station_name string, start_time timestamp"
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/in")
+    stream = spark.readStream.schema(schema).parquet(f"{scratch}/in")
+    trip_streams.popular_stations(stream, "busy_windows", f"{scratch}/ck1", sink="memory")
+    got = sorted((r.window_end_ms, r.cnt) for r in spark.table("busy_windows").collect())
+    assert [c for _, c in got] == [30, 30, 30]
+    stream = spark.readStream.schema(schema).parquet(f"{scratch}/in")
+    trip_streams.popular_stations(stream, None, f"{scratch}/ck2", sink="console")
