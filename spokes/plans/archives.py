@@ -37,19 +37,17 @@ def trips_by_generation_from_zip(spark: SparkSession, data_dir: str,
     return read_report(spark, output, "generation string, trips bigint")
 
 
-def _publish_archives(spark: SparkSession, data_dir: str, topics, sub_day: bool,
-                      servers: str | None, folder: str | None,
-                      quarantine: str | None) -> str | None:
+def _archived_messages(spark: SparkSession, data_dir: str, topics, sub_day: bool,
+                       quarantine: str | None) -> DataFrame:
+    """(topic, value) for every valid archived trip and topic; rejects set aside."""
     decoded = trip_ops.decode_trips(archive_lines(table(spark, data_dir, "trip_archives")))
     if quarantine:
-        trip_ops.rejected_lines(decoded, keep=("path", "entry", "line_no", "line")) \
-            .write.mode("overwrite").parquet(quarantine)
+        set_aside(trip_ops.rejected_lines(decoded, keep=("path", "entry", "line_no", "line")),
+                  quarantine, mode="overwrite")
     trips = trip_ops.valid_trips(decoded)
     if sub_day:
         trips = trip_ops.sub_day_trips(trips)
-    messages = fan_out(trips, trip_ops.trip_text(), topics)
-    publish(messages, servers=servers, folder=folder)
-    return folder
+    return fan_out(trips, trip_ops.trip_text(), topics)
 
 
 def publish_trips(spark: SparkSession, data_dir: str, topics=TRIP_TOPICS,
@@ -57,14 +55,16 @@ def publish_trips(spark: SparkSession, data_dir: str, topics=TRIP_TOPICS,
                   sub_day: bool = False) -> DataFrame:
     """Replay archived trips to both topics in one pass; rejects set aside.
 
-    Returns the published (topic, value) messages, read back from the
-    file-backed topic when no broker is given.
+    Returns the published (topic, value) messages: read back from the
+    file-backed topic, or, with a broker, the messages that were sent.
     """
     root = workspace(spark, "publish-trips")
-    folder = folder or (None if servers else f"{root}/topic")
-    _publish_archives(spark, data_dir, topics, sub_day, servers, folder, f"{root}/rejects")
+    messages = _archived_messages(spark, data_dir, topics, sub_day, f"{root}/rejects")
     if servers:
-        raise ValueError("messages sent to a broker are read back with read_topic")
+        publish(messages, servers=servers)
+        return messages
+    folder = folder or f"{root}/topic"
+    publish(messages, folder=folder)
     msgs = read_topic(spark, list(topics), folder=folder)
     return msgs.select("topic", msgs["value"].cast("string").alias("value"))
 
@@ -84,7 +84,8 @@ def replay_popular_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     root = workspace(spark, "replay")
     topic = f"{root}/topic"
-    _publish_archives(spark, data_dir, (WINDOW_TOPIC,), False, None, topic, f"{root}/rejects")
+    publish(_archived_messages(spark, data_dir, (WINDOW_TOPIC,), False, f"{root}/rejects"),
+            folder=topic)
     messages = read_topic(spark, WINDOW_TOPIC, folder=topic, stream=True)
     trips = trip_streams.decoded_trips(messages)
     trip_streams.popular_stations(trips, f"{root}/out", f"{root}/checkpoint")
