@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spokes.operators import trends
 from spokes.operators import trips as trip_ops
@@ -75,18 +76,38 @@ def publish_sub_day_trips(spark: SparkSession, data_dir: str, topics=TRIP_TOPICS
     return publish_trips(spark, data_dir, topics, folder=folder, sub_day=True)
 
 
-def replay_popular_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_popular_stations(spark: SparkSession, data_dir: str, slice_days: int | None = 7) -> DataFrame:
     """Publish archived trips to the window topic, then find busy windows there.
 
-    The whole backlog is consumed in one micro-batch, so no trip arrives behind
-    a window the watermark has already closed, however the publish write
-    ordered the messages.
+    The trips are decoded once into a staging table partitioned by event-time
+    slice (``slice_days`` days of start times). Slices are published in time
+    order, and after each one the consumer catches up from its checkpoint, so
+    no trip ever arrives behind a window the watermark has closed, and window
+    state holds about one slice instead of the whole history. With
+    ``slice_days=None`` the whole backlog is published and consumed at once.
     """
     root = workspace(spark, "replay")
-    topic = f"{root}/topic"
-    publish(_archived_messages(spark, data_dir, (WINDOW_TOPIC,), False, f"{root}/rejects"),
-            folder=topic)
-    messages = read_topic(spark, WINDOW_TOPIC, folder=topic, stream=True)
-    trips = trip_streams.decoded_trips(messages)
-    trip_streams.popular_stations(trips, f"{root}/out", f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/out")
+    topic, out, ck = f"{root}/topic", f"{root}/out", f"{root}/checkpoint"
+
+    def consume() -> None:
+        messages = read_topic(spark, WINDOW_TOPIC, folder=topic, stream=True)
+        trip_streams.popular_stations(trip_streams.decoded_trips(messages), out, ck)
+
+    if slice_days is None:
+        publish(_archived_messages(spark, data_dir, (WINDOW_TOPIC,), False, f"{root}/rejects"),
+                folder=topic)
+        consume()
+        return spark.read.parquet(out)
+    staging = f"{root}/staging"
+    decoded = trip_ops.decode_trips(archive_lines(table(spark, data_dir, "trip_archives")))
+    set_aside(trip_ops.rejected_lines(decoded, keep=("path", "entry", "line_no", "line")),
+              f"{root}/rejects", mode="overwrite")
+    slice_no = F.floor(F.unix_seconds("start_time") / F.lit(86400 * slice_days)).cast("bigint")
+    (trip_ops.valid_trips(decoded).withColumn("slice", slice_no)
+     .write.partitionBy("slice").parquet(staging))
+    staged = spark.read.parquet(staging)
+    for number in sorted(r[0] for r in staged.select("slice").distinct().collect()):
+        part = staged.where(F.col("slice") == number)
+        publish(fan_out(part, trip_ops.trip_text(), (WINDOW_TOPIC,)), folder=topic)
+        consume()
+    return spark.read.parquet(out)
