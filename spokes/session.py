@@ -78,3 +78,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def any_file_matches(spark: SparkSession, path: str, name_glob: str | None) -> bool:
+    """Whether some file below ``path`` has a name matching ``name_glob``.
+
+    Walks the file-system listing lazily and stops at the first match, so a
+    landing folder with millions of files is not listed into the driver.
+    """
+    import fnmatch
+
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return False
+    files = fs.listFiles(hpath, True)
+    while files.hasNext():
+        name = files.next().getPath().getName()
+        if name.startswith(("_", ".")):
+            continue
+        if name_glob is None or fnmatch.fnmatchcase(name, name_glob):
+            return True
+    return False

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from spokes.operators import trips as trip_ops
 from spokes.schemas import TRIP_COLUMNS
+from spokes.session import any_file_matches
 
 TRIP_FILE_GLOB = "*tripdata.csv"
 _LINE_SCHEMA = "line string, _corrupt_record string"
@@ -42,10 +43,9 @@ def read_trip_lines(spark: SparkSession, path: str, name_glob: str | None = TRIP
 
     Raises ``FileNotFoundError`` when no file name matches.
     """
-    df = _lines(spark.read, path, name_glob, header)
-    if not df.inputFiles():
+    if not any_file_matches(spark, path, name_glob):
         raise FileNotFoundError(f"no file matching {name_glob!r} under {path}")
-    return df
+    return _lines(spark.read, path, name_glob, header)
 
 
 def stream_trip_lines(spark: SparkSession, path: str, files_per_trigger: int | None = 1,

@@ -48,3 +48,13 @@ def test_publish_then_popular_through_a_topic_folder(spark, scratch):
     assert spark.read.parquet(f"{scratch}/topic").count() == 60
     # All 30 trips start at once, so the watermark closes none of their windows.
     assert spark.read.parquet(f"{scratch}/busy").count() == 0
+
+
+def test_no_matching_trip_file_is_an_error(spark, scratch):
+    import pytest
+    from spokes.sources.trip_files import read_trip_lines
+    os.makedirs(f"{scratch}/only-readme")
+    with open(f"{scratch}/only-readme/notes-readme.txt", "w") as fh:
+        fh.write("not trips\n")
+    with pytest.raises(FileNotFoundError):
+        read_trip_lines(spark, f"{scratch}/only-readme")
