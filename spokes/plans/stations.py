@@ -18,27 +18,33 @@ READING_ORDER = ("execution_time", "available_bikes")
 
 
 def departure_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A departure event per ride: start station name, true, start time."""
     return windows.departure_events(table(spark, data_dir, "rides"))
 
 
 def sliding_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ride's start time with the three 15-minute windows (sliding by 5) holding it."""
     return windows.sliding_windows(table(spark, data_dir, "rides").select("start_time"))
 
 
 def station_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures per start station name and sliding window, all windows."""
     return windows.station_window_counts(departure_events(spark, data_dir))
 
 
 def popularity_filter(spark: SparkSession, data_dir: str,
                       min_count: int = windows.MIN_DEPARTURES) -> DataFrame:
+    """Station windows with at least ``min_count`` departures."""
     return windows.popularity_filter(station_window_counts(spark, data_dir), min_count)
 
 
 def low_availability(spark: SparkSession, data_dir: str, below: int = stations.LOW_BIKES) -> DataFrame:
+    """Readings of non-test stations with fewer than ``below`` bikes."""
     return stations.low_availability(table(spark, data_dir, "station_readings"), below)
 
 
 def alert_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert documents (time, location, name, bike count) of low readings."""
     return stations.alert_documents(low_availability(spark, data_dir))
 
 
@@ -53,10 +59,12 @@ def alert_index_sink(spark: SparkSession, data_dir: str, index: AlertIndex | Non
 
 
 def station_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reading in the 6-field text form of the station topic."""
     return table(spark, data_dir, "station_readings").select(stations.station_text().alias("value"))
 
 
 def station_encode_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reading with all 18 fields as text; equal text, equal station."""
     readings = table(spark, data_dir, "station_readings")
     return readings.select(stations.station_full_text().alias("value"))
 

@@ -16,37 +16,45 @@ GENDER_REPORT_SCHEMA = "trip_date date, male bigint, female bigint"
 
 
 def generation_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ride's birth year with its generation label, or 'invalid'."""
     rides = table(spark, data_dir, "rides")
     return rides.select("birth_year", trends.generation(F.col("birth_year")).alias("generation"))
 
 
 def valid_generation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides whose generation is not 'invalid' (birth year 1945 or later)."""
     labelled = trends.label_generation(table(spark, data_dir, "rides").select("birth_year"))
     return trends.valid_generation(labelled).select("birth_year", "generation")
 
 
 def count_by_generation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips (not riders) per generation, one row per generation with trips."""
     return trends.trips_by_generation(table(spark, data_dir, "rides").select("birth_year"))
 
 
 def trip_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ride's start time with its UTC calendar date."""
     return trends.with_trip_date(table(spark, data_dir, "rides").select("start_time"))
 
 
 def gender_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ride's raw gender code with its label: Male, Female or unknown."""
     rides = table(spark, data_dir, "rides")
     return rides.select("gender", trends.gender_label(F.col("gender")).alias("gender_label"))
 
 
 def known_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(trip_date, gender_label) of the rides whose gender code is '1' or '2'."""
     return trends.known_gender(table(spark, data_dir, "rides"))
 
 
 def count_by_date_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per start date and known gender."""
     return trends.count_by_date_gender(trends.known_gender(table(spark, data_dir, "rides")))
 
 
 def gender_slice(spark: SparkSession, data_dir: str, label: str = trends.MALE) -> DataFrame:
+    """One gender's daily counts, the count column named after the gender."""
     return trends.gender_slice(count_by_date_gender(spark, data_dir), label)
 
 
@@ -63,6 +71,7 @@ def gender_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_gender_series(spark: SparkSession, data_dir: str, start: str = "2016-09-01",
                         days: int = 30) -> DataFrame:
+    """The daily gender trend on a calendar of ``days`` dates; missing days are null."""
     rides = table(spark, data_dir, "rides")
     first = F.to_timestamp(F.lit(str(start)))
     in_range = rides.where((F.col("start_time") >= first)
@@ -71,6 +80,7 @@ def daily_gender_series(spark: SparkSession, data_dir: str, start: str = "2016-0
 
 
 def sub_day_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides whose timestamps lie less than 24 hours apart."""
     return trip_ops.sub_day_trips(table(spark, data_dir, "rides"))
 
 
