@@ -12,7 +12,7 @@ from spokes.schemas import TABLE_TOPIC, WINDOW_TOPIC
 from spokes.session import workspace
 from spokes.sinks.csv_files import read_report, write_report
 from spokes.sinks.topics import fan_out, publish
-from spokes.sinks.quarantine import set_aside
+from spokes.sinks.quarantine import set_aside, stage_outcomes
 from spokes.sources.archives import archive_lines, zip_rejects, zip_trips
 from spokes.sources.topics import read_topic
 from spokes.streaming import trips as trip_streams
@@ -39,13 +39,14 @@ def trips_by_generation_from_zip(spark: SparkSession, data_dir: str,
 
 
 def _archived_messages(spark: SparkSession, data_dir: str, topics, sub_day: bool,
-                       quarantine: str | None) -> DataFrame:
-    """(topic, value) for every valid archived trip and topic; rejects set aside."""
+                       staging: str) -> DataFrame:
+    """(topic, value) for every valid archived trip and topic.
+
+    The archives are unpacked and decoded once, into ``staging`` split by
+    outcome; the rejected lines stay there as the quarantine.
+    """
     decoded = trip_ops.decode_trips(archive_lines(table(spark, data_dir, "trip_archives")))
-    if quarantine:
-        set_aside(trip_ops.rejected_lines(decoded, keep=("path", "entry", "line_no", "line")),
-                  quarantine, mode="overwrite")
-    trips = trip_ops.valid_trips(decoded)
+    trips, _ = stage_outcomes(decoded, staging, reject_keep=("path", "entry", "line_no", "line"))
     if sub_day:
         trips = trip_ops.sub_day_trips(trips)
     return fan_out(trips, trip_ops.trip_text(), topics)
@@ -60,7 +61,7 @@ def publish_trips(spark: SparkSession, data_dir: str, topics=TRIP_TOPICS,
     file-backed topic, or, with a broker, the messages that were sent.
     """
     root = workspace(spark, "publish-trips")
-    messages = _archived_messages(spark, data_dir, topics, sub_day, f"{root}/rejects")
+    messages = _archived_messages(spark, data_dir, topics, sub_day, f"{root}/staging")
     if servers:
         publish(messages, servers=servers)
         return messages
@@ -94,18 +95,15 @@ def replay_popular_stations(spark: SparkSession, data_dir: str, slice_days: int
         trip_streams.popular_stations(trip_streams.decoded_trips(messages), out, ck)
 
     if slice_days is None:
-        publish(_archived_messages(spark, data_dir, (WINDOW_TOPIC,), False, f"{root}/rejects"),
+        publish(_archived_messages(spark, data_dir, (WINDOW_TOPIC,), False, f"{root}/staging"),
                 folder=topic)
         consume()
         return spark.read.parquet(out)
-    staging = f"{root}/staging"
     decoded = trip_ops.decode_trips(archive_lines(table(spark, data_dir, "trip_archives")))
-    set_aside(trip_ops.rejected_lines(decoded, keep=("path", "entry", "line_no", "line")),
-              f"{root}/rejects", mode="overwrite")
     slice_no = F.floor(F.unix_seconds("start_time") / F.lit(86400 * slice_days)).cast("bigint")
-    (trip_ops.valid_trips(decoded).withColumn("slice", slice_no)
-     .write.partitionBy("slice").parquet(staging))
-    staged = spark.read.parquet(staging)
+    staged, _ = stage_outcomes(decoded.withColumn("slice", slice_no), f"{root}/staging",
+                               reject_keep=("path", "entry", "line_no", "line"),
+                               partition_by=("slice",))
     for number in sorted(r[0] for r in staged.select("slice").distinct().collect()):
         part = staged.where(F.col("slice") == number)
         publish(fan_out(part, trip_ops.trip_text(), (WINDOW_TOPIC,)), folder=topic)

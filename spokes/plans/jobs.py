@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from spokes.operators import trends, windows
 from spokes.operators import trips as trip_ops
 from spokes.schemas import TABLE_TOPIC, TRIP_COLUMNS, WINDOW_TOPIC
-from spokes.session import build_session, path_exists, use_utc
+from spokes.session import build_session, path_exists, use_utc, workspace
 from spokes.sinks.csv_files import read_report, read_trip_archive, write_report
+from spokes.sinks.quarantine import set_aside, stage_outcomes
 from spokes.sinks.search_index import AlertIndex
 from spokes.sinks.topics import fan_out, publish
 from spokes.sources import feeds
@@ -110,13 +111,18 @@ def quarantined_lines(spark: SparkSession, root: str) -> DataFrame:
 def publish_trips(spark: SparkSession, archive_path: str, servers: str | None = None,
                   topic_folder: str | None = None, quarantine_path: str | None = None,
                   topics=(WINDOW_TOPIC, TABLE_TOPIC), sub_day: bool = False) -> None:
-    """Replay trip ZIP archives to both topics in one pass; rejects aside."""
+    """Replay trip ZIP archives to both topics in one write; rejects aside.
+
+    The archives are unpacked once into a staging folder split by outcome
+    (the rejected side is the quarantine), and both topics are published from
+    the staged trips in one write.
+    """
     use_utc(spark)
     decoded = trip_ops.decode_trips(archive_lines(list_archives(spark, archive_path)))
+    trips, rejects = stage_outcomes(decoded, workspace(spark, "publish-staging"),
+                                    reject_keep=("path", "entry", "line_no", "line"))
     if quarantine_path:
-        trip_ops.rejected_lines(decoded, keep=("path", "entry", "line_no", "line")) \
-            .write.mode("overwrite").parquet(quarantine_path)
-    trips = trip_ops.valid_trips(decoded)
+        set_aside(rejects, quarantine_path, mode="overwrite")
     if sub_day:
         trips = trip_ops.sub_day_trips(trips)
     publish(fan_out(trips, trip_ops.trip_text(), topics), servers=servers, folder=topic_folder)
