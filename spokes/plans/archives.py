@@ -12,20 +12,25 @@ from spokes.schemas import TABLE_TOPIC, WINDOW_TOPIC
 from spokes.session import workspace
 from spokes.sinks.csv_files import read_report, write_report
 from spokes.sinks.topics import fan_out, publish
-from spokes.sinks.quarantine import set_aside, stage_outcomes
-from spokes.sources.archives import archive_lines, zip_rejects, zip_trips
+from spokes.sinks.quarantine import stage_outcomes
+from spokes.sources.archives import archive_lines, zip_trips
 from spokes.sources.topics import read_topic
 from spokes.streaming import trips as trip_streams
 
 TRIP_TOPICS = (WINDOW_TOPIC, TABLE_TOPIC)
 
 
-def trip_zip_scan(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
-    """Typed trips of every archive entry; rejected lines are written aside when
-    ``quarantine`` is given (a second pass over the archives)."""
+def trip_zip_scan(spark: SparkSession, data_dir: str, staging: str | None = None) -> DataFrame:
+    """Typed trips of every archive entry, rejects dropped.
+
+    With ``staging``, the archives are unpacked once into that folder split by
+    outcome (its reject side is the quarantine) and the trips are read from it.
+    """
     archives_df = table(spark, data_dir, "trip_archives")
-    if quarantine:
-        set_aside(zip_rejects(archives_df), quarantine, mode="overwrite")
+    if staging:
+        decoded = trip_ops.decode_trips(archive_lines(archives_df))
+        trips, _ = stage_outcomes(decoded, staging, reject_keep=("path", "entry", "line_no", "line"))
+        return trips
     return zip_trips(archives_df)
 
 

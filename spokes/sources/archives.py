@@ -136,9 +136,3 @@ def archive_lines(archives: DataFrame) -> DataFrame:
 def zip_trips(archives: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed trips of all valid archive lines; identical lines each count."""
     return trip_ops.valid_trips(trip_ops.decode_trips(archive_lines(archives)), keep=keep)
-
-
-def zip_rejects(archives: DataFrame) -> DataFrame:
-    """Archive lines the decoder turns away, with path, entry, line and reason."""
-    return trip_ops.rejected_lines(trip_ops.decode_trips(archive_lines(archives)),
-                                   keep=("path", "entry", "line_no", "line"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from spokes.operators import trips as trip_ops
 from spokes.schemas import TRIP_COLUMNS
 from spokes.session import any_file_matches
+from spokes.sinks.quarantine import stage_outcomes
 
 TRIP_FILE_GLOB = "*tripdata.csv"
 _LINE_SCHEMA = "line string, _corrupt_record string"
@@ -63,14 +64,16 @@ def scan_trips(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def read_trip_csv(spark: SparkSession, path: str, name_glob: str | None = TRIP_FILE_GLOB,
-                  quarantine: str | None = None) -> DataFrame:
+                  staging: str | None = None) -> DataFrame:
     """Typed trips from a folder of landed trip CSV files.
 
-    With ``quarantine``, rejected lines (file, line, reason) are written there
-    first; that is one extra pass over the files.
+    With ``staging``, the files are decoded once into that folder split by
+    outcome (its reject side, with file, line and reason, is the quarantine)
+    and the trips are read from it; without, the scan stays lazy.
     """
     lines = read_trip_lines(spark, path, name_glob)
-    if quarantine:
-        rejects = trip_ops.rejected_lines(trip_ops.decode_trips(lines), keep=("file_name", "line"))
-        rejects.write.mode("overwrite").parquet(quarantine)
+    if staging:
+        trips, _ = stage_outcomes(trip_ops.decode_trips(lines), staging,
+                                  reject_keep=("file_name", "line"))
+        return trips
     return scan_trips(lines)
