@@ -193,15 +193,18 @@ def publish_stations(spark: SparkSession, urls: list[str], servers: str | None =
 
 def poll_station_feeds(spark: SparkSession, urls: list[str], landing_path: str, checkpoint: str,
                        every: str = "15 seconds", until_caught_up: bool = False):
-    """Poll the feed URLs every ``every`` until stopped, landing each good body once."""
+    """Poll the feed URLs every ``every`` until stopped, landing each good body once.
+
+    Each micro-batch's successful fetches go to the snapshot landing folder
+    (partitioned by fetch date) that the alert stream reads; a replayed batch
+    lands nothing twice.
+    """
     use_utc(spark)
     every_s = float(every.split()[0])
     polls = feeds.poll_feeds(spark, urls, every_s)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        good = batch.where(F.col("status").isin(200, 201))
-        (good.select("fetch_id", "url", "fetched_at", "body")
-         .write.mode("overwrite").parquet(f"{landing_path}/poll={batch_id}"))
+        feeds.land_snapshots(batch, landing_path)
 
     from spokes.streaming import run
     return run(polls.writeStream.foreachBatch(land), checkpoint, until_caught_up,
