@@ -2,24 +2,42 @@
 
 from __future__ import annotations
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
 def run(writer: DataStreamWriter, checkpoint: str, until_caught_up: bool = True,
-        processing_time: str | None = None) -> StreamingQuery:
+        processing_time: str | None = None, spark: SparkSession | None = None,
+        state_partitions: int | None = None) -> StreamingQuery:
     """Start a stream with its checkpoint.
 
     ``until_caught_up`` processes what is available (in as many micro-batches
     as the source's limits allow), then stops; otherwise the query keeps
     running on a processing-time trigger and is returned running.
+
+    A stateful query fixes its number of state partitions when it first
+    starts (the checkpoint keeps it afterwards). With ``spark`` given, that
+    number is ``state_partitions``, by default one per core of the cluster
+    (Spark's default parallelism), rather than the batch shuffle setting.
     """
     writer = writer.option("checkpointLocation", checkpoint)
+    previous = None
+    if spark is not None:
+        previous = spark.conf.get("spark.sql.shuffle.partitions")
+        partitions = state_partitions or spark.sparkContext.defaultParallelism
+        spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        if until_caught_up:
+            query = writer.trigger(availableNow=True).start()
+        else:
+            if processing_time:
+                writer = writer.trigger(processingTime=processing_time)
+            query = writer.start()
+    finally:
+        if previous is not None:
+            spark.conf.set("spark.sql.shuffle.partitions", previous)
     if until_caught_up:
-        query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
         if query.exception():
             raise RuntimeError(f"stream failed: {query.exception()}")
-        return query
-    if processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    return query

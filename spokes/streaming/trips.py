@@ -49,18 +49,21 @@ def _overwrite_each_batch(output: str):
 
 
 def generation_trend(messages: DataFrame, output: str, checkpoint: str,
-                     until_caught_up: bool = True):
+                     until_caught_up: bool = True, state_partitions: int | None = None):
     """Running trips per generation; the output folder holds the latest counts."""
     counts = trends.trips_by_generation(decoded_trips(messages))
     writer = counts.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(output))
-    return run(writer, checkpoint, until_caught_up)
+    return run(writer, checkpoint, until_caught_up, spark=messages.sparkSession,
+               state_partitions=state_partitions)
 
 
-def gender_trend(messages: DataFrame, output: str, checkpoint: str, until_caught_up: bool = True):
+def gender_trend(messages: DataFrame, output: str, checkpoint: str, until_caught_up: bool = True,
+                 state_partitions: int | None = None):
     """Running daily male and female counts, kept for days with both."""
     counts = trends.daily_gender_counts(decoded_trips(messages))
     writer = counts.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(output))
-    return run(writer, checkpoint, until_caught_up)
+    return run(writer, checkpoint, until_caught_up, spark=messages.sparkSession,
+               state_partitions=state_partitions)
 
 
 def window_counts(trips: DataFrame, delay: str = windows.WATERMARK_DELAY,
@@ -74,7 +77,8 @@ def window_counts(trips: DataFrame, delay: str = windows.WATERMARK_DELAY,
 def popular_stations(trips: DataFrame, output: str | None, checkpoint: str,
                      delay: str = windows.WATERMARK_DELAY,
                      min_count: int | None = windows.MIN_DEPARTURES,
-                     until_caught_up: bool = True, sink: str = "parquet"):
+                     until_caught_up: bool = True, sink: str = "parquet",
+                     state_partitions: int | None = None):
     """Emit each busy (station, window) once, when the watermark passes its end.
 
     Append mode. With the default parquet sink the file sink's log makes the
@@ -90,7 +94,8 @@ def popular_stations(trips: DataFrame, output: str | None, checkpoint: str,
         writer = writer.option("truncate", "false").option("numRows", 1000)
     elif sink == "memory":
         writer = writer.queryName(output)
-    return run(writer, checkpoint, until_caught_up)
+    return run(writer, checkpoint, until_caught_up, spark=trips.sparkSession,
+               state_partitions=state_partitions)
 
 
 def archive_trip_stream(trips: DataFrame, output: str, checkpoint: str,
