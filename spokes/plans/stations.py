@@ -102,3 +102,48 @@ FROM rides, range(1, 4) r(k) GROUP BY 1, 2"""
 POPULARITY_FILTER_SQL = f"SELECT * FROM ({STATION_WINDOW_COUNTS_SQL}) WHERE cnt >= 25"
 LOW_AVAILABILITY_SQL = """SELECT * FROM station_readings
 WHERE coalesce(available_bikes, 0) < 2 AND NOT coalesce(test_station, false)"""
+
+
+def _sql_text(col: str) -> str:
+    """DuckDB: text as is, or double-quoted when it holds , " or a line break."""
+    return (f"CASE WHEN regexp_matches({col}, '[,\"\\r\\n]') "
+            f"THEN '\"' || replace({col}, '\"', '\"\"') || '\"' ELSE coalesce({col}, '') END")
+
+
+def _sql_bool(col: str) -> str:
+    return f"CASE WHEN coalesce({col}, false) THEN 'true' ELSE 'false' END"
+
+
+def _sql_int(col: str) -> str:
+    return f"CAST(coalesce({col}, 0) AS VARCHAR)"
+
+
+ALERT_DOCUMENTS_SQL = f"""SELECT id, CAST(epoch_ms(last_communication_time) AS VARCHAR) AS time,
+       CAST(latitude AS VARCHAR) || ',' || CAST(longitude AS VARCHAR) AS location,
+       station_name AS name, {_sql_int("available_bikes")} AS cnt
+FROM ({LOW_AVAILABILITY_SQL})"""
+ALERT_INDEX_SQL = f"""SELECT DISTINCT ON (doc_id) doc_id, time, location, name, cnt FROM (
+  SELECT CAST(id AS VARCHAR) || '_' || coalesce(CAST(epoch_ms(last_communication_time) AS VARCHAR), '')
+           AS doc_id,
+         CAST(epoch_ms(last_communication_time) AS VARCHAR) AS time,
+         CAST(latitude AS VARCHAR) || ',' || CAST(longitude AS VARCHAR) AS location,
+         station_name AS name, {_sql_int("available_bikes")} AS cnt,
+         execution_time, available_bikes
+  FROM ({LOW_AVAILABILITY_SQL}))
+ORDER BY doc_id, execution_time DESC, available_bikes DESC NULLS LAST"""
+STATION_TEXT_SQL = (f"concat_ws(',', {_sql_int('id')}, {_sql_text('station_name')}, "
+                    f"{_sql_int('available_bikes')}, {_sql_int('available_docks')}, "
+                    f"{_sql_bool('land_mark')}, {_sql_bool('test_station')})")
+STATION_ENCODE_SQL = f"SELECT {STATION_TEXT_SQL} AS value FROM station_readings"
+STATION_ENCODE_FULL_SQL = f"""SELECT concat_ws(',', {_sql_int('id')}, {_sql_text('station_name')},
+  {_sql_int('available_docks')}, {_sql_int('total_docks')},
+  coalesce(CAST(latitude AS VARCHAR), '0.0'), coalesce(CAST(longitude AS VARCHAR), '0.0'),
+  {_sql_text('status_value')}, {_sql_int('status_key')}, {_sql_int('available_bikes')},
+  {_sql_text('st_address1')}, {_sql_text('st_address2')}, {_sql_text('city')},
+  {_sql_text('location')}, {_sql_text('postal_code')}, {_sql_text('altitude')},
+  {_sql_bool('test_station')},
+  coalesce(strftime(last_communication_time, '%Y-%m-%d %I:%M:%S %p'), ''),
+  {_sql_bool('land_mark')}) AS value
+FROM station_readings"""
+STATION_TOPIC_SINK_SQL = f"""SELECT 'station_feed' AS topic, encode({STATION_TEXT_SQL}) AS value
+FROM station_readings"""
