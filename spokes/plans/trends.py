@@ -92,13 +92,13 @@ def report_csv_sink(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 # DuckDB SQL over the tables as views, stating what each query returns.
-_GENERATION_CASE = """CASE WHEN birth_year BETWEEN 1945 AND 1954 THEN 'Boomers I'
+GENERATION_CASE_SQL = """CASE WHEN birth_year BETWEEN 1945 AND 1954 THEN 'Boomers I'
        WHEN birth_year BETWEEN 1955 AND 1965 THEN 'Boomers II'
        WHEN birth_year BETWEEN 1966 AND 1976 THEN 'Gen X'
        WHEN birth_year BETWEEN 1977 AND 1994 THEN 'Gen Y'
        WHEN birth_year >= 1995 THEN 'Gen Z'
        ELSE 'invalid' END"""
-GENERATION_LABEL_SQL = f"SELECT birth_year, {_GENERATION_CASE} AS generation FROM rides"
+GENERATION_LABEL_SQL = f"SELECT birth_year, {GENERATION_CASE_SQL} AS generation FROM rides"
 VALID_GENERATION_SQL = f"""SELECT * FROM ({GENERATION_LABEL_SQL}) WHERE generation <> 'invalid'"""
 COUNT_BY_GENERATION_SQL = f"""SELECT generation, count(*) AS trips
 FROM ({VALID_GENERATION_SQL}) GROUP BY generation"""
