@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokes.llm import decontamination, exact_dedup, quality, secret_scan, token_counts, trie_encoding, url_filter
+from spokes.llm import decontamination, exact_dedup, near_copies, quality, secret_scan, token_counts, trie_encoding, url_filter
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -47,6 +47,11 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return decided
 
 
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by a Jaccard similarity of at least 0.75 on five-word shingles."""
+    return near_copies.link_near_copies(table(spark, data_dir, "documents"))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, by rule or by the character models."""
     return url_filter.judge_urls(table(spark, data_dir, "pages"))

@@ -18,6 +18,8 @@ ASSIGNED = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["'
 #: Kinds in the order in which spans with one start are listed: pattern, group measured, least length.
 KINDS = {"assign": (ASSIGNED, 2, 12), "access": ("AKIA[A-Z0-9]+", 0, 18), "hex": ("[0-9a-f]{16,}", 0, 16),
          "random": (r"[A-Za-z0-9+/_=-]{16,}", 0, 16)}
+#: Finds every two neighbouring characters.
+PAIRS = "(?=(..))"
 ALPHABET = string.ascii_letters + string.digits + "+/_=-"
 #: Log-likelihood ratio per pair of characters from which a token counts as random.
 LEAST_RATIO = 0.7
@@ -61,8 +63,7 @@ def train(docs: DataFrame) -> list[float]:
         F.transform(F.filter(taken, lambda x: F.length(x) >= 12), lambda x: F.struct(F.lit(True).alias("random"), x.alias("sample"))),
         F.transform(F.filter(words, lambda x: ~x.rlike("[0-9]")), lambda x: F.struct(F.lit(False).alias("random"), x.alias("sample"))),
     )).alias("s")).select("s.*")
-    pairs = samples.select("random", F.explode(F.transform(
-        F.sequence(F.lit(1), F.length("sample") - 1), lambda i: F.substring("sample", i, F.lit(2)))).alias("pair"))
+    pairs = samples.select("random", F.explode(F.regexp_extract_all("sample", F.lit(PAIRS), F.lit(1))).alias("pair"))
     counts = {(r.random, r.pair): r["count"] for r in pairs.groupBy("random", "pair").count().collect()}
 
     def chances(random: bool) -> list[float]:
@@ -79,11 +80,11 @@ def ratio(token: Column, model: list[float]) -> Column:
     """Mean log-likelihood ratio per pair of characters of a token."""
     table = F.split(F.lit(",".join(f"{x:.5f}" for x in model)), ",").cast("array<double>")
 
-    def code(i: Column) -> Column:
-        return F.call_function("instr", F.lit(ALPHABET), F.substring(token, i, F.lit(1))) - 1
+    def code(pair: Column, place: int) -> Column:
+        return F.call_function("instr", F.lit(ALPHABET), F.substring(pair, place, 1)) - 1
 
-    total = F.aggregate(F.sequence(F.lit(1), F.length(token) - 1), F.lit(0.0),
-                        lambda s, i: s + F.get(table, code(i) * len(ALPHABET) + code(i + 1)))
+    total = F.aggregate(F.regexp_extract_all(token, F.lit(PAIRS), F.lit(1)), F.lit(0.0),
+                        lambda s, pair: s + F.get(table, code(pair, 1) * len(ALPHABET) + code(pair, 2)))
     return total / (F.length(token) - 1)
 
 

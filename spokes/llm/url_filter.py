@@ -77,8 +77,8 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES) -> D
         F.count_if(F.col("ruling.verdict") == "allow").alias("allow"),
         F.count_if(F.col("ruling.verdict") == "block").alias("block")), "addresses")
     padded = F.concat(F.lit(START * ORDER), F.col("address"), F.lit(END))
-    runs = addresses.select("address", "allow", "block", F.explode(F.transform(
-        F.sequence(F.lit(1), F.length("address") + 1), lambda i: F.substring(padded, i, F.lit(ORDER + 1)))).alias("gram"))
+    runs = addresses.select("address", "allow", "block", F.explode(F.regexp_extract_all(
+        padded, F.lit(f"(?s)(?=(.{{{ORDER + 1}}}))"), F.lit(1))).alias("gram"))
     gains = staged(gram_scores(runs.groupBy("gram").agg(F.sum("allow").alias("allow"), F.sum("block").alias("block"))), "url-model")
     scores = staged(runs.join(broadcast_if_small(gains, BROADCAST_ROWS), "gram")
                     .groupBy("address").agg(F.avg("gain").alias("score"), F.max("allow").alias("allow"),
