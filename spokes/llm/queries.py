@@ -8,7 +8,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokes.llm import decontamination, exact_dedup, near_copies, quality, secret_scan, token_counts, trie_encoding, url_filter
+from spokes.llm import (decontamination, exact_dedup, near_copies, packing, quality, secret_scan, surrogates, token_counts,
+                        trie_encoding, url_filter)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -75,6 +76,16 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"), "score", "predicted")
 
 
+def packed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents' token ids packed into training rows of 2,048 tokens."""
+    return packing.pack_documents(table(spark, data_dir, "documents"), tokenizer("byte_bpe_50k.json"))
+
+
+def without_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with personal data replaced by surrogates, under a key made for this run."""
+    return surrogates.replace_personal_data(table(spark, data_dir, "documents"), uuid.uuid4().hex)
+
+
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     coded = trie_encoding.encode_documents(table(spark, data_dir, "documents"), tokenizer("word_bpe_49k.json"))
