@@ -5,10 +5,12 @@ each, under every order of all tokens. The first order puts tokens that many
 documents hold last, so few documents meet at a token; those that do must share
 a first token under the other orders as well before their sets are compared.
 
-Documents with equal sets are joined first and go on as one. Where many
-documents meet at one token, each is compared with a few neighbours; since near
-copies link up into one component quickly, only documents outside the largest
-component are then compared with all others they can meet, in blocks.
+Documents with equal sets are joined first and go on as one. Bit maps of the
+sets, which bound how much two of them share, rule out most pairs that merely
+have a passage in common. Where very many documents meet at one token, each is
+compared with a few neighbours; since near copies link up into one component
+quickly, only documents outside the largest component are then compared with
+all others they can meet, in blocks.
 """
 
 from __future__ import annotations
@@ -25,14 +27,17 @@ from pyspark.sql import Window
 
 from spokes.llm.components import components
 from spokes.llm.text import SHINGLE_WORDS, broadcast_if_small
+from spokes.llm.token_counts import chunks
 from spokes.session import staged
 
 #: Two sets are linked when the shared part is at least this share, in percent, of their union.
 PERCENT = 75
 #: Counters of the frequency sketch, and the rows in which tasks pass theirs on.
-COUNTERS, SKETCH_ROWS = 1 << 20, 16
-#: Documents before it with which each one is compared at a shared token.
-NEIGHBOURS = 4
+COUNTERS, SKETCH_ROWS = 1 << 22, 64
+#: Up to this many documents at one token are all compared; of more, each with some neighbours.
+COMPANY, NEIGHBOURS = 64, 4
+#: Bits of the map by which most pairs are ruled out before their texts are fetched.
+MAP_BITS = 2048
 #: Documents in a block of the comparison of the rest: outside the largest component, and all.
 REST_BLOCK, MEMBER_BLOCK = 128, 512
 #: Most ids that are sent to every task; beyond that the join shuffles.
@@ -67,7 +72,8 @@ def shingle_set(text: str) -> np.ndarray:
     powers, inverse = _powers(1 << len(raw).bit_length())
     sums = np.r_[np.uint64(0), np.cumsum(_BYTE_CODES[raw] * powers[:len(raw)])]
     words = _mix((sums[ends] - sums[starts]) * inverse[starts])
-    size, total = min(SHINGLE_WORDS, len(words)), np.uint64(len(words) if len(words) < SHINGLE_WORDS else 0)
+    size = min(SHINGLE_WORDS, len(words))
+    total = np.full(len(words) - size + 1, size, np.uint64)
     for i in range(size):
         total = total * np.uint64(_BASE) + words[i:len(words) - size + 1 + i]
     return np.unique(_mix(total))
@@ -91,15 +97,36 @@ def is_near(a: np.ndarray, b: np.ndarray) -> bool:
 
 
 def set_profile(text: Column) -> Column:
-    """The size of a text's shingle set, and a digest that equal sets share."""
-    @F.pandas_udf("n_shingles long, set_digest binary")
+    """The size of a text's shingle set, a digest that equal sets share, and the set's bit map."""
+    def bit_map(tokens: np.ndarray) -> bytes:
+        bits = np.zeros(MAP_BITS, bool)
+        bits[(tokens >> np.uint64(20)) % np.uint64(MAP_BITS)] = True
+        return np.packbits(bits).tobytes()
+
+    @F.pandas_udf("n_shingles long, set_digest binary, bits binary")
     def compute(texts: pd.Series) -> pd.DataFrame:
         sets = [shingle_set(t) for t in texts]
         return pd.DataFrame({"n_shingles": pd.Series(map(len, sets), dtype="int64"),
-                             "set_digest": pd.Series([blake2b(s.tobytes(), digest_size=16).digest() for s in sets], dtype=object)})
+                             "set_digest": pd.Series([blake2b(s.tobytes(), digest_size=16).digest() for s in sets], dtype=object),
+                             "bits": pd.Series(map(bit_map, sets), dtype=object)})
     return compute(text)
 
 
+def may_be_near(a: Column, b: Column) -> Column:
+    """False only for sets whose bit maps differ more than similar sets can.
+
+    Both are structs of ``n_shingles`` and ``bits``. Every bit of one map that
+    the other lacks stands for a token that the other set lacks.
+    """
+    @F.pandas_udf("boolean")
+    def compute(left: pd.DataFrame, right: pd.DataFrame) -> pd.Series:
+        maps = [np.frombuffer(b"".join(x["bits"]), np.uint8).reshape(len(x), -1) for x in (left, right)]
+        sizes = [x["n_shingles"].to_numpy() for x in (left, right)]
+        shared = -(-PERCENT * (sizes[0] + sizes[1]) // (100 + PERCENT))
+        return pd.Series(np.logical_and(*(np.bitwise_count(maps[i] & ~maps[1 - i]).sum(1, dtype=np.int64) <= sizes[i] - shared for i in (0, 1))))
+    return compute(a, b)
+
+
 def frequency_levels(docs: DataFrame) -> np.ndarray:
     """How common the tokens of each counter are: 0 for most, more for each doubling.
 
@@ -112,8 +139,9 @@ def frequency_levels(docs: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            for text in batch["text"]:
-                counts += 0 if not text else np.bincount((shingle_set(text) % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+            for texts in chunks(batch["text"]):
+                tokens = np.concatenate([shingle_set(t) for t in texts])
+                counts += np.bincount((tokens % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
         yield pd.DataFrame({"part": range(SKETCH_ROWS), "counts": [c.tobytes() for c in counts.reshape(-1, width)]})
 
     def add(rows: pd.DataFrame) -> pd.DataFrame:
@@ -215,7 +243,7 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
     profile = staged(docs.select("doc_id", set_profile(F.col("text")).alias("p")).select("doc_id", "p.*"), "shingle-sets")
     same = profile.where("n_shingles > 0").groupBy("set_digest").agg(F.min("doc_id").alias("first_id"))
     alike = staged(profile.join(same, "set_digest", "left").select(
-        "doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id")), "equal-sets")
+        "doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id"), "bits"), "equal-sets")
     copies = alike.where("doc_id <> first_id").select("doc_id").distinct().join(
         alike.where("doc_id = first_id").select("doc_id"), "doc_id", "left_anti")
     singles = docs.where("doc_id is not null").join(broadcast_if_small(staged(copies, "copies"), BROADCAST_ROWS), "doc_id", "left_anti")
@@ -225,19 +253,24 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
     at_token = Window.partitionBy("token")
     in_order = at_token.orderBy("size", "doc_id")
     met = staged(tokens.withColumn("company", F.count(F.lit(1)).over(at_token)).where("company > 1").select(
-        "token", "doc_id", "company", F.collect_list(F.struct("doc_id", "size")).over(in_order.rowsBetween(-NEIGHBOURS, -1)).alias("before"), "size"), "meetings")
-    pairs = staged(met.select("doc_id", "size", F.explode("before").alias("other"))
+        "token", "doc_id", "company", "size", F.when(F.col("company") <= COMPANY, F.collect_list(F.struct("doc_id", "size")).over(in_order.rowsBetween(1 - COMPANY, -1)))
+        .otherwise(F.collect_list(F.struct("doc_id", "size")).over(in_order.rowsBetween(-NEIGHBOURS, -1))).alias("before")), "meetings")
+    pairs = (met.select("doc_id", "size", F.explode("before").alias("other"))
                    .where(f"100 * other.size >= {PERCENT} * size and other.doc_id <> doc_id")
-                   .select(F.least("doc_id", "other.doc_id").alias("a"), F.greatest("doc_id", "other.doc_id").alias("b")).distinct(), "pairs")
+                   .select(F.least("doc_id", "other.doc_id").alias("a"), F.greatest("doc_id", "other.doc_id").alias("b")).distinct())
+    maps = alike.where("doc_id = first_id").select("doc_id", F.struct("n_shingles", "bits").alias("map"))
+    pairs = staged(pairs.join(maps.select(F.col("doc_id").alias("a"), F.col("map").alias("map_a")), "a")
+                   .join(maps.select(F.col("doc_id").alias("b"), F.col("map").alias("map_b")), "b")
+                   .where(may_be_near(F.col("map_a"), F.col("map_b"))).select("a", "b").distinct(), "pairs")
 
     wanted = staged(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).union(
-        met.where(f"company > {NEIGHBOURS + 1}").select("doc_id")).distinct(), "candidates")
+        met.where(f"company > {COMPANY}").select("doc_id")).distinct(), "candidates")
     texts = staged(singles.join(broadcast_if_small(wanted, BROADCAST_ROWS), "doc_id", "left_semi"), "candidate-texts")
     compared = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").join(
         texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
     links = staged(compared.where(near(F.col("text_a"), F.col("text_b"))).select("a", "b"), "links")
     grouped = components(links)
-    more = links_of_the_rest(met.where(f"company > {NEIGHBOURS + 1}").select("token", "doc_id"), grouped, texts)
+    more = links_of_the_rest(met.where(f"company > {COMPANY}").select("token", "doc_id"), grouped, texts)
     if more is not None:
         grouped = components(grouped.select(F.col("node").alias("a"), F.col("component").alias("b")).union(staged(more, "further-links")))
     return alike.join(grouped, alike["first_id"] == grouped["node"], "left").select(

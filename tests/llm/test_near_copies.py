@@ -50,6 +50,7 @@ def _corpus(seed):
 def test_groups_equal_a_comparison_of_all_pairs(spark, seed, monkeypatch):
     monkeypatch.setattr(near_copies, "REST_BLOCK", 16)
     monkeypatch.setattr(near_copies, "MEMBER_BLOCK", 32)
+    monkeypatch.setattr(near_copies, "COMPANY", 8)
     texts = _corpus(seed)
     sets = {i: _set(t) for i, t in texts.items()}
     rows = near_copies.link_near_copies(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
