@@ -29,7 +29,7 @@ def _with_corrupt(schema: T.StructType) -> T.StructType:
 
 def _typed_property(raw: Column, kind: T.DataType) -> Column:
     if isinstance(kind, T.IntegerType):
-        return F.coalesce(raw.try_cast("int"), F.lit(0))
+        return F.coalesce(raw.try_cast("int"), raw.try_cast("decimal(20,4)").try_cast("int"), F.lit(0))
     if isinstance(kind, T.FloatType):
         return F.coalesce(raw.try_cast("float"), F.lit(0.0).cast("float"))
     if isinstance(kind, T.BooleanType):

@@ -204,7 +204,11 @@ def poll_station_feeds(spark: SparkSession, urls: list[str], landing_path: str,
     polls = feeds.poll_feeds(spark, urls, every_s)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        feeds.land_snapshots(batch, landing_path)
+        batch.persist()  # a second pass over the batch would fetch every URL again
+        try:
+            feeds.land_snapshots(batch, landing_path)
+        finally:
+            batch.unpersist()
 
     from spokes.streaming import run
     return run(polls.writeStream.foreachBatch(land), checkpoint, until_caught_up,

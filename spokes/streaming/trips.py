@@ -91,7 +91,7 @@ def popular_stations(trips: DataFrame, output: str | None, checkpoint: str,
     if sink == "parquet":
         writer = writer.option("path", output)
     elif sink == "console":
-        writer = writer.option("truncate", "false").option("numRows", 1000)
+        writer = writer.option("truncate", "false").option("numRows", 2**31 - 1)
     elif sink == "memory":
         writer = writer.queryName(output)
     return run(writer, checkpoint, until_caught_up, spark=trips.sparkSession,
