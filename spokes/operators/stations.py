@@ -3,7 +3,8 @@
 A feed snapshot is one JSON document ``{executionTime, stationBeanList}``.
 Station properties are bound leniently: a missing or blank number is 0, a
 missing or blank boolean is false, unknown properties are ignored, and a body
-that is not one complete JSON object is set aside as corrupt.
+that is not one complete JSON object, or whose station list is no list of
+objects, is set aside as corrupt.
 """
 
 from __future__ import annotations
@@ -55,25 +56,38 @@ def decode_feeds(fetches: DataFrame, body: str = "body",
     """
     parsed = F.from_json(F.col(body), _with_corrupt(RAW_FEED_SCHEMA),
                          {"columnNameOfCorruptRecord": CORRUPT})
-    staged = fetches.select(*keep, parsed.alias("_doc"))
+    staged = fetches.select(*keep, parsed.alias("_doc"), one_object(F.col(body)).alias("_whole"))
     doc = F.col("_doc")
-    corrupt = doc.isNull() | doc[CORRUPT].isNotNull()
+    corrupt = ~F.col("_whole") | doc[CORRUPT].isNotNull()
     return staged.select(
         *keep, corrupt.alias("corrupt"),
         F.when(~corrupt, times.parse_feed_time(doc["executionTime"])).alias("execution_time"),
         F.when(~corrupt, F.coalesce(doc["stationBeanList"], F.array())).alias("stations"))
 
 
+def one_object(text: Column) -> Column:
+    """True when a text is one complete JSON object and nothing else.
+
+    The JSON parser stops after the first value. So the text is read as an
+    array element in front of a known last one, which is only reached when
+    exactly one object stands before it.
+    """
+    mark = "end of text"
+    read = F.from_json(F.concat(F.lit("["), text, F.lit(f'\n,{{"{mark}":1}}]')),
+                       T.ArrayType(T.StructType([T.StructField(mark, T.StringType())])))
+    kinds = F.transform(read, lambda x: F.when(x.isNull(), "null").when(x[mark].isNull(), "object").otherwise("end"))
+    return F.coalesce(F.array_join(kinds, ",") == "object,end", F.lit(False))
+
+
 def corrupt_body(body: Column) -> Column:
-    """True when a body is not one complete JSON object.
+    """True for the bodies that :func:`decode_feeds` marks as corrupt.
 
-    Parsed against a one-field schema: the parser still reads to the end of
-    the document (so a cut-short body is caught) but builds no station rows.
+    Parsed against a schema with one station property, which is enough to find
+    a station list of the wrong type.
     """
-    schema = T.StructType([T.StructField("executionTime", T.StringType()),
-                           T.StructField(CORRUPT, T.StringType())])
-    doc = F.from_json(body, schema, {"columnNameOfCorruptRecord": CORRUPT})
-    return doc.isNull() | doc[CORRUPT].isNotNull()
+    schema = T.StructType.fromDDL("executionTime string, stationBeanList array<struct<id string>>")
+    doc = F.from_json(body, _with_corrupt(schema), {"columnNameOfCorruptRecord": CORRUPT})
+    return ~one_object(body) | doc[CORRUPT].isNotNull()
 
 
 def explode_feeds(decoded: DataFrame, keep: Sequence[str] = ("fetch_id",)) -> DataFrame:
@@ -120,9 +134,9 @@ def decode_station_messages(messages: DataFrame,
     valid_text = F.when(F.is_valid_utf8(text), text)
     parsed = F.from_json(valid_text, _with_corrupt(RAW_STATION_SCHEMA),
                          {"columnNameOfCorruptRecord": CORRUPT})
-    staged = messages.select(*keep, parsed.alias("_doc"))
+    staged = messages.select(*keep, parsed.alias("_doc"), one_object(valid_text).alias("_whole"))
     doc = F.col("_doc")
-    corrupt = doc.isNull() | doc[CORRUPT].isNotNull()
+    corrupt = ~F.col("_whole") | doc[CORRUPT].isNotNull()
     typed = typed_station(doc)
     return staged.select(*keep, corrupt.alias("corrupt"),
                          *[F.when(~corrupt, typed[c]).alias(c) for c in STATION_COLUMNS])
