@@ -21,24 +21,22 @@ TRIP_TOPICS = (WINDOW_TOPIC, TABLE_TOPIC)
 
 
 def trip_zip_scan(spark: SparkSession, data_dir: str, staging: str | None = None) -> DataFrame:
-    """Typed trips of every archive entry, rejects dropped.
+    """Typed trips of every archive entry, rejected lines set aside.
 
-    With ``staging``, the archives are unpacked once into that folder split by
-    outcome (its reject side is the quarantine) and the trips are read from it.
+    The archives are unpacked once into ``staging`` split by outcome (its
+    reject side is the quarantine) and the trips are read from there.
     """
-    archives_df = table(spark, data_dir, "trip_archives")
-    if staging:
-        decoded = trip_ops.decode_trips(archive_lines(archives_df))
-        trips, _ = stage_outcomes(decoded, staging, reject_keep=("path", "entry", "line_no", "line"))
-        return trips
-    return zip_trips(archives_df)
+    decoded = trip_ops.decode_trips(archive_lines(table(spark, data_dir, "trip_archives")))
+    trips, _ = stage_outcomes(decoded, staging or workspace(spark, "zip-scan"),
+                              reject_keep=("path", "entry", "line_no", "line"))
+    return trips
 
 
 def trips_by_generation_from_zip(spark: SparkSession, data_dir: str,
                                  output: str | None = None) -> DataFrame:
     """Generation trend straight from the archives, written as a CSV report."""
     output = output or workspace(spark, "generation-from-zip")
-    result = trends.trips_by_generation(trip_zip_scan(spark, data_dir))
+    result = trends.trips_by_generation(zip_trips(table(spark, data_dir, "trip_archives")))
     write_report(result, output)
     return read_report(spark, output, "generation string, trips bigint")
 

@@ -13,6 +13,7 @@ read whole without passing through the driver.
 from __future__ import annotations
 
 import io
+import re
 import sys
 import zipfile
 
@@ -43,6 +44,8 @@ def list_archives(spark: SparkSession, path: str, name_glob: str = ARCHIVE_GLOB,
 def _open_archive(path: str):
     from pyarrow import fs
 
+    # Hadoop's names for the S3 scheme, which Arrow knows as s3 only.
+    path = re.sub("^s3[an]:", "s3:", path)
     if path.startswith("file:"):
         local = "/" + path[len("file:"):].lstrip("/")
         return fs.LocalFileSystem().open_input_file(local)
@@ -50,10 +53,13 @@ def _open_archive(path: str):
     return filesystem.open_input_file(inner)
 
 
-def _entry_lines(archive: zipfile.ZipFile, path: str, only: str | None = None):
-    """Yield (path, entry, line_no, line) for every line of every entry (or one)."""
-    for info in archive.infolist():
-        if info.is_dir() or (only is not None and info.filename != only):
+def _entry_lines(archive: zipfile.ZipFile, path: str, only: int | None = None):
+    """Yield (path, entry, line_no, line) for every line of every entry, or of the one at a position.
+
+    Names don't tell entries apart: an archive may hold several of one name.
+    """
+    for info in archive.infolist() if only is None else [archive.infolist()[only]]:
+        if info.is_dir():
             continue
         with archive.open(info) as raw:
             line_no = 0
@@ -94,16 +100,16 @@ def _list_entries(batches):
         rows = []
         for path in pdf["path"]:
             with zipfile.ZipFile(_open_archive(path)) as archive:
-                rows += [(path, i.filename, i.file_size) for i in archive.infolist() if not i.is_dir()]
-        yield pd.DataFrame(rows, columns=["path", "entry", "size"])
+                rows += [(path, n) for n, i in enumerate(archive.infolist()) if not i.is_dir()]
+        yield pd.DataFrame(rows, columns=["path", "position"])
 
 
 def _unpack_entries(batches):
     rows = []
     for pdf in batches:
-        for path, entry in zip(pdf["path"], pdf["entry"]):
+        for path, position in zip(pdf["path"], pdf["position"]):
             with zipfile.ZipFile(_open_archive(path)) as archive:
-                for row in _entry_lines(archive, path, only=entry):
+                for row in _entry_lines(archive, path, only=position):
                     rows.append(row)
                     if len(rows) >= _BATCH_ROWS:
                         yield pd.DataFrame(rows, columns=["path", "entry", "line_no", "line"])
@@ -128,8 +134,8 @@ def archive_lines(archives: DataFrame) -> DataFrame:
     """
     if "content" in archives.columns:
         return archives.select("path", "content").mapInPandas(_unpack, LINE_SCHEMA)
-    entries = archives.select("path").mapInPandas(_list_entries, "path string, entry string, size bigint")
-    spread = entries.repartition(F.col("path"), F.col("entry"))
+    entries = archives.select("path").mapInPandas(_list_entries, "path string, position int")
+    spread = entries.repartition("path", "position")
     return spread.mapInPandas(_unpack_entries, LINE_SCHEMA)
 
 

@@ -82,3 +82,15 @@ def test_archives_listed_by_path_spread_by_entry(spark, scratch):
     assert len(lines) == 1 + 2 + 3 + 4 + 1
     assert {r.entry for r in lines} == {e for e, _ in entries} | {"x-tripdata.csv"}
     assert zip_trips(listing).count() == len(lines)
+
+
+def test_entries_of_one_name_each_count_once(spark, tmp_path):
+    import warnings
+    from spokes.sources.archives import list_archives
+    with warnings.catch_warnings():
+        warnings.simplefilter("ignore")  # zipfile warns of the repeated name
+        content = _zip([("tripdata.csv", LINE), ("tripdata.csv", LINE.replace('"600"', '"601"') + "\n" + LINE)])
+    (tmp_path / "one.zip").write_bytes(content)
+    for with_content in (False, True):
+        trips = zip_trips(list_archives(spark, str(tmp_path), with_content=with_content)).collect()
+        assert sorted(r.trip_duration for r in trips) == [600, 600, 601]
