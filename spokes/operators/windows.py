@@ -74,28 +74,27 @@ def replayed_window_counts(trips: DataFrame, arrival_col: str = "timestamp",
     still count in open ones. The result holds the windows closed by the
     watermark after the last batch: (station_name, window_end_ms, cnt).
 
-    The watermark table has one row per arrival second: its size is bounded
-    by the replayed time span (a year at 600x replay is 52,560 rows of three
-    numbers), not by the number of trips, so it is broadcast to the trips and
-    a burst of arrivals in one second never concentrates in one task. The
-    running maximum over that table is the only unpartitioned step.
+    The watermark table has one row per arrival second. Its running maximum is
+    taken within each day, then over the days' maxima, so only one row a day
+    goes through a single task.
     """
     from pyspark.sql import Window
 
     staged = trips.select(F.floor(F.unix_micros(F.col(arrival_col)) / F.lit(1_000_000)).alias("batch"),
                           F.col("start_station_name").alias("station_name"),
                           F.col("start_time"))
-    per_batch = staged.groupBy("batch").agg(F.max("start_time").alias("batch_max"))
-    earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_batch.select(
-        "batch",
-        (F.unix_micros(F.max("batch_max").over(earlier)) - F.lit(delay_seconds * 1_000_000))
-        .alias("watermark_us"),
-        "batch_max")
-    final_mark = F.unix_micros(F.max("batch_max").over(Window.partitionBy())) - F.lit(delay_seconds * 1_000_000)
-    marks = marks.select("batch", "watermark_us", final_mark.alias("final_us"))
+    delay_us = delay_seconds * 1_000_000
+    per_batch = (staged.groupBy("batch").agg((F.unix_micros(F.max("start_time")) - delay_us).alias("mark_us"))
+                 .withColumn("day", F.floor(F.col("batch") / 86400)))
+    earlier_days = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = per_batch.groupBy("day").agg(F.max("mark_us").alias("day_us")).select(
+        "day", F.max("day_us").over(earlier_days).alias("before_us"),
+        F.max("day_us").over(Window.partitionBy()).alias("final_us"))
+    earlier = Window.partitionBy("day").orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
+    marks = (per_batch.withColumn("same_day_us", F.max("mark_us").over(earlier)).join(days, "day")
+             .select("batch", F.greatest("same_day_us", "before_us").alias("watermark_us"), "final_us"))
     w = F.window("start_time", size, slide)
-    placed = staged.join(F.broadcast(marks), "batch").select(
+    placed = staged.join(marks, "batch").select(
         "station_name", F.unix_micros(w.end).alias("end_us"), "watermark_us", "final_us")
     counted = placed.where(F.col("watermark_us").isNull() | (F.col("end_us") > F.col("watermark_us")))
     return (counted.where(F.col("end_us") <= F.col("final_us"))

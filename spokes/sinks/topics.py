@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 
 def fan_out(df: DataFrame, value: Column, topics: Sequence[str]) -> DataFrame:
-    """(topic, value) for every row and every topic, from a single pass."""
-    return df.select(F.explode(F.array(*[F.lit(t) for t in topics])).alias("topic"),
-                     value.alias("value"))
+    """(topic, value) for every row and every topic; each value is made once."""
+    return df.select(value.alias("value")).select(
+        F.explode(F.array(*[F.lit(t) for t in topics])).alias("topic"), "value")
 
 
 def as_messages(df: DataFrame) -> DataFrame:
