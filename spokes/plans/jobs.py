@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from spokes.operators import trends, windows
 from spokes.operators import trips as trip_ops
 from spokes.schemas import TABLE_TOPIC, TRIP_COLUMNS, WINDOW_TOPIC
-from spokes.session import build_session, path_exists, use_utc, workspace
+from spokes.session import build_session, path_exists, staged, use_utc, workspace
 from spokes.sinks.csv_files import read_report, read_trip_archive, write_report
 from spokes.sinks.quarantine import set_aside, stage_outcomes
 from spokes.sinks.search_index import AlertIndex
@@ -24,12 +24,14 @@ from spokes.sinks.topics import fan_out, publish
 from spokes.sources import feeds
 from spokes.sources.archives import archive_lines, list_archives
 from spokes.sources.topics import read_topic
-from spokes.sources.trip_files import TRIP_FILE_GLOB, read_trip_lines, stream_trip_lines
+from spokes.sources.trip_files import TRIP_FILE_GLOB, new_trip_files, read_trip_lines, stream_trip_lines
 from spokes.streaming import alerts as alert_streams
 from spokes.streaming import trips as trip_streams
 
 GENERATION_REPORT = "generation string, trips bigint"
 GENDER_REPORT = "trip_date date, male bigint, female bigint"
+#: Most broker messages in one micro-batch, so that a backlog is not one batch.
+BATCH_OFFSETS = 10_000_000
 
 
 def trips_by_generation(spark: SparkSession, input_path: str, output_path: str,
@@ -77,22 +79,24 @@ def load_trip_history(spark: SparkSession, input_path: str, root: str,
 
     One pass over the lines writes both, partitioned by outcome and source file:
     ``root/outcome=trip`` is the trip table, ``root/outcome=reject`` the
-    quarantine (file_name, line, reason). Files already present under ``root``
-    are skipped, so loading the same files again adds nothing; the append is
-    committed as one job, so an interrupted load leaves no partial file behind.
+    quarantine (file_name, line, reason). Files already present under ``root``,
+    told apart by their full path, are not read again, so loading the same files
+    twice adds nothing; the append is committed as one job, so an interrupted
+    load leaves no partial file behind.
     """
     use_utc(spark)
-    lines = read_trip_lines(spark, input_path, name_glob)
+    source = input_path
     if path_exists(spark, root):
-        done = spark.read.parquet(root).select("file_name").distinct()
-        lines = lines.join(done, "file_name", "left_anti")
-    decoded = trip_ops.decode_trips(lines)
+        source = new_trip_files(spark, input_path, spark.read.parquet(root).select("file_path").distinct(), name_glob)
+        if not source:
+            return loaded_trips(spark, root)
+    decoded = trip_ops.decode_trips(read_trip_lines(spark, source, name_glob, blank=True))
     outcome = F.when(F.col("reason").isNull(), F.lit("trip")).otherwise(F.lit("reject"))
-    staged = decoded.select(
-        "file_name", *TRIP_COLUMNS,
+    rows = decoded.select(
+        "file_path", "file_name", *TRIP_COLUMNS,
         F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"), "reason",
         outcome.alias("outcome"))
-    staged.write.mode("append").partitionBy("outcome", "file_name").parquet(root)
+    rows.write.mode("append").partitionBy("outcome", "file_name").parquet(root)
     return loaded_trips(spark, root)
 
 
@@ -131,11 +135,15 @@ def publish_trips(spark: SparkSession, archive_path: str, servers: str | None =
 def archive_trips(spark: SparkSession, output_path: str, checkpoint: str, quarantine_path: str,
                   servers: str | None = None, topic_folder: str | None = None,
                   topic: str = TABLE_TOPIC, max_files_per_trigger: int | None = None,
-                  until_caught_up: bool = True):
-    """Stream the trip table topic into a CSV archive folder."""
+                  until_caught_up: bool = True, max_offsets_per_trigger: int = BATCH_OFFSETS):
+    """Stream the trip table topic into a CSV archive folder.
+
+    A broker's backlog is taken in batches of ``max_offsets_per_trigger`` messages.
+    """
     use_utc(spark)
     messages = read_topic(spark, topic, servers=servers, folder=topic_folder, stream=True,
-                          max_files_per_trigger=max_files_per_trigger)
+                          max_files_per_trigger=max_files_per_trigger,
+                          max_offsets_per_trigger=max_offsets_per_trigger)
     return trip_streams.archive_trips(messages, output_path, quarantine_path, checkpoint,
                                       until_caught_up)
 
@@ -146,18 +154,31 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return read_trip_archive(spark, path)
 
 
+def archived_trips_by_generation(spark: SparkSession, archive_path: str, output_path: str) -> DataFrame:
+    """Trips per rider generation from a CSV archive folder, as a CSV report."""
+    write_report(trends.trips_by_generation(read_archive(spark, archive_path)), output_path)
+    return read_report(spark, output_path, GENERATION_REPORT)
+
+
 def popular_stations(spark: SparkSession, output_path: str | None, checkpoint: str,
                      servers: str | None = None, topic_folder: str | None = None,
                      topic: str = WINDOW_TOPIC, min_count: int = windows.MIN_DEPARTURES,
                      max_files_per_trigger: int | None = None, until_caught_up: bool = True,
-                     sink: str = "parquet"):
-    """Busy (station, window) pairs from the window topic, in append mode."""
+                     sink: str = "parquet", max_offsets_per_trigger: int = BATCH_OFFSETS,
+                     state_partitions: int | None = None):
+    """Busy (station, window) pairs from the window topic, in append mode.
+
+    ``state_partitions`` is fixed when the stream first starts; by default it
+    is ``spark.sql.shuffle.partitions``.
+    """
     use_utc(spark)
     messages = read_topic(spark, topic, servers=servers, folder=topic_folder, stream=True,
-                          max_files_per_trigger=max_files_per_trigger)
+                          max_files_per_trigger=max_files_per_trigger,
+                          max_offsets_per_trigger=max_offsets_per_trigger)
     return trip_streams.popular_stations(trip_streams.decoded_trips(messages), output_path,
                                          checkpoint, min_count=min_count,
-                                         until_caught_up=until_caught_up, sink=sink)
+                                         until_caught_up=until_caught_up, sink=sink,
+                                         state_partitions=state_partitions)
 
 
 def popular_stations_from_files(spark: SparkSession, input_path: str, output_path: str,
@@ -169,23 +190,36 @@ def popular_stations_from_files(spark: SparkSession, input_path: str, output_pat
     return trip_streams.popular_stations(trips, output_path, checkpoint)
 
 
-def availability_alerts(spark: SparkSession, urls: list[str], index: AlertIndex) -> DataFrame:
+def _fetch_once(spark: SparkSession, urls: list[str], quarantine: str | None) -> DataFrame:
+    """Good fetches of the feed URLs; failed and corrupt ones go to ``quarantine``.
+
+    Raises ``ConnectionError`` when no URL gave a good status.
+    """
+    log = staged(feeds.fetch_feeds(spark, urls), "fetches")
+    quarantine = set_aside(feeds.feed_rejects(log), quarantine or workspace(spark, "feed-rejects"))
+    good = feeds.successful_fetches(log)
+    if good.isEmpty():
+        raise ConnectionError(f"no feed URL could be fetched; the answers are in {quarantine}")
+    return good
+
+
+def availability_alerts(spark: SparkSession, urls: list[str], index: AlertIndex,
+                        quarantine: str | None = None) -> DataFrame:
     """Fetch the feed URLs once and index the alerts of good snapshots."""
     use_utc(spark)
-    fetched = feeds.fetch_feeds(spark, urls)
-    alert_streams.index_alerts(feeds.successful_fetches(fetched), index)
+    fetched = _fetch_once(spark, urls, quarantine)
+    alert_streams.index_alerts(fetched, index)
     return index.content(spark) if index.folder else fetched
 
 
 def publish_stations(spark: SparkSession, urls: list[str], servers: str | None = None,
                      topic_folder: str | None = None, topic: str = "station_feed",
-                     fmt: str = "csv") -> None:
+                     fmt: str = "csv", quarantine: str | None = None) -> None:
     """Fetch the feed URLs and publish every station to the station topic."""
     from spokes.operators import stations
 
     use_utc(spark)
-    fetched = feeds.fetch_feeds(spark, urls)
-    rows = stations.explode_feeds(stations.decode_feeds(feeds.successful_fetches(fetched)))
+    rows = stations.explode_feeds(stations.decode_feeds(_fetch_once(spark, urls, quarantine)))
     value = stations.station_text() if fmt == "csv" else stations.station_json()
     publish(rows.select(F.lit(topic).alias("topic"), value.alias("value")),
             servers=servers, folder=topic_folder)
@@ -239,11 +273,17 @@ def _parse(argv: list[str]) -> argparse.Namespace:
         p.add_argument("--topic-folder")
         p.add_argument("--quarantine")
         p.add_argument("--continuous", action="store_true")
+        p.add_argument("--batch-offsets", type=int, default=BATCH_OFFSETS,
+                       help="most broker messages in a micro-batch")
+        if name == "popular-stations":
+            p.add_argument("--state-partitions", type=int, help="fixed when the stream first starts")
     for name in ("availability-alerts", "publish-stations", "poll-station-feeds"):
         p = sub.add_parser(name)
         p.add_argument("--input", nargs="+", required=True, help="feed URLs")
         p.add_argument("--endpoint")
         p.add_argument("--folder")
+        p.add_argument("--quarantine", help="folder for failed fetches and corrupt bodies")
+        p.add_argument("--format", choices=("csv", "json"), default="csv", help="of published stations")
         p.add_argument("--servers")
         p.add_argument("--checkpoint")
     return parser.parse_args(argv)
@@ -266,16 +306,20 @@ def main(argv: list[str] | None = None) -> None:
                       sub_day=args.sub_day)
     elif job == "archive-trips":
         archive_trips(spark, args.output, args.checkpoint, args.quarantine or f"{args.output}.rejects",
-                      args.servers, args.topic_folder, until_caught_up=not args.continuous)
+                      args.servers, args.topic_folder, until_caught_up=not args.continuous,
+                      max_offsets_per_trigger=args.batch_offsets)
     elif job == "popular-stations":
         console = args.output == "-"
         popular_stations(spark, None if console else args.output, args.checkpoint, args.servers,
                          args.topic_folder, until_caught_up=not args.continuous,
-                         sink="console" if console else "parquet")
+                         sink="console" if console else "parquet",
+                         max_offsets_per_trigger=args.batch_offsets, state_partitions=args.state_partitions)
     elif job == "availability-alerts":
-        availability_alerts(spark, args.input, AlertIndex(endpoint=args.endpoint, folder=args.folder))
+        availability_alerts(spark, args.input, AlertIndex(endpoint=args.endpoint, folder=args.folder),
+                            args.quarantine)
     elif job == "publish-stations":
-        publish_stations(spark, args.input, args.servers, args.folder)
+        publish_stations(spark, args.input, args.servers, args.folder, fmt=args.format,
+                         quarantine=args.quarantine)
     elif job == "poll-station-feeds":
         query = poll_station_feeds(spark, args.input, args.folder, args.checkpoint)
         query.awaitTermination()

@@ -103,10 +103,11 @@ def any_file_matches(spark: SparkSession, path: str, name_glob: str | None) -> b
     if not fs.exists(hpath):
         return False
     files = fs.listFiles(hpath, True)
+    root = fs.resolvePath(hpath).toUri()
     while files.hasNext():
-        name = files.next().getPath().getName()
-        if name.startswith(("_", ".")):
+        found = files.next().getPath()
+        if any(part.startswith(("_", ".")) for part in root.relativize(found.toUri()).getPath().split("/")):
             continue
-        if name_glob is None or fnmatch.fnmatchcase(name, name_glob):
+        if name_glob is None or fnmatch.fnmatchcase(found.getName(), name_glob):
             return True
     return False

@@ -70,11 +70,12 @@ def read_trip_archive(spark: SparkSession, path: str) -> DataFrame:
     """Read a trip archive folder back into typed trips.
 
     Unlike the strict trip decoder, an empty id reads back as null (the typed
-    table allows a missing end station); empty text stays ''.
+    table allows a missing end station); empty text stays ''. A station name
+    may hold a line break, so the files are read as CSV, not line by line.
     """
     df = (spark.read.schema(TRIP_SCHEMA)
           .options(**dict(CSV_READ_OPTIONS, timestampFormat=TRIP_TIME_PARSE,
-                          pathGlobFilter="*.csv"))
+                          pathGlobFilter="*.csv", multiLine="true"))
           .csv(path))
     text = {"start_station_name", "end_station_name", "user_type", "gender"}
     return df.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) if c in text else F.col(c)

@@ -4,12 +4,14 @@ Lines are read with Spark's CSV reader set up as a plain line reader: one
 string column, no quoting, an unlikely separator, ``header`` on. The reader
 then drops exactly the first line of every file (also when the file is split
 across tasks), while a header repeated mid-file stays a line and is rejected
-later by the decoder. Files are selected by name with ``pathGlobFilter``.
+later by the decoder. That reader passes over blank lines; where every line
+must be accounted for, they are read with the text source and added. Files are
+selected by name with ``pathGlobFilter``, in subfolders too.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokes.operators import trips as trip_ops
@@ -27,26 +29,51 @@ _LINE_OPTIONS = {
     "columnNameOfCorruptRecord": "_corrupt_record",
     "encoding": "UTF-8",
 }
+#: What the CSV reader passes over: nothing but spaces and control characters.
+_BLANK = r"\A[\x00-\x20]*\z"
 
 
-def _lines(reader, path: str, name_glob: str | None, header: bool) -> DataFrame:
-    options = dict(_LINE_OPTIONS, header=str(header).lower())
-    if name_glob:
-        options["pathGlobFilter"] = name_glob
+def _choice(name_glob: str | None) -> dict[str, str]:
+    return {"recursiveFileLookup": "true"} | ({"pathGlobFilter": name_glob} if name_glob else {})
+
+
+def _of_file(line: Column) -> list[Column]:
+    return [F.col("_metadata.file_path").alias("file_path"),
+            F.col("_metadata.file_name").alias("file_name"), line.alias("line")]
+
+
+def _lines(reader, path: str | list[str], name_glob: str | None, header: bool) -> DataFrame:
+    options = _LINE_OPTIONS | _choice(name_glob) | {"header": str(header).lower()}
     df = reader.schema(_LINE_SCHEMA).options(**options).csv(path)
-    return df.select(F.col("_metadata.file_name").alias("file_name"),
-                     F.coalesce(F.col("_corrupt_record"), F.col("line")).alias("line"))
+    return df.select(_of_file(F.coalesce(F.col("_corrupt_record"), F.col("line"))))
 
 
-def read_trip_lines(spark: SparkSession, path: str, name_glob: str | None = TRIP_FILE_GLOB,
-                    header: bool = True) -> DataFrame:
-    """(file_name, line) for every line of the matching files but the first.
+def read_trip_lines(spark: SparkSession, path: str | list[str], name_glob: str | None = TRIP_FILE_GLOB,
+                    header: bool = True, blank: bool = False) -> DataFrame:
+    """(file_path, file_name, line) for every line of the matching files but the first.
 
-    Raises ``FileNotFoundError`` when no file name matches.
+    ``blank`` adds the blank lines, at the price of a second scan; they never
+    give a trip. A blank line on top of a file does not count as its first.
+    Raises ``FileNotFoundError`` when no file name below a folder matches; a list
+    is taken for files known to exist.
     """
-    if not any_file_matches(spark, path, name_glob):
+    if isinstance(path, str) and not any_file_matches(spark, path, name_glob):
         raise FileNotFoundError(f"no file matching {name_glob!r} under {path}")
-    return _lines(spark.read, path, name_glob, header)
+    lines = _lines(spark.read, path, name_glob, header)
+    if blank:
+        text = spark.read.options(**_choice(name_glob)).text(path)
+        lines = lines.union(text.select(_of_file(F.col("value"))).where(F.col("line").rlike(_BLANK)))
+    return lines
+
+
+def new_trip_files(spark: SparkSession, path: str, loaded: DataFrame,
+                   name_glob: str | None = TRIP_FILE_GLOB) -> list[str]:
+    """The matching files whose ``file_path`` is not in ``loaded``, as paths to read."""
+    listing = spark.read.format("binaryFile").options(**_choice(name_glob)).load(path).select(
+        "path", F.col("_metadata.file_path").alias("file_path"))
+    # Spark takes paths for patterns, so characters with a meaning there are escaped.
+    literal = F.regexp_replace("path", r"([\\{}\[\]*?])", r"\\$1")
+    return [r[0] for r in listing.join(loaded, "file_path", "left_anti").select(literal).collect()]
 
 
 def stream_trip_lines(spark: SparkSession, path: str, files_per_trigger: int | None = 1,
@@ -71,7 +98,7 @@ def read_trip_csv(spark: SparkSession, path: str, name_glob: str | None = TRIP_F
     outcome (its reject side, with file, line and reason, is the quarantine)
     and the trips are read from it; without, the scan stays lazy.
     """
-    lines = read_trip_lines(spark, path, name_glob)
+    lines = read_trip_lines(spark, path, name_glob, blank=staging is not None)
     if staging:
         trips, _ = stage_outcomes(trip_ops.decode_trips(lines), staging,
                                   reject_keep=("file_name", "line"))

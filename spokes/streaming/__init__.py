@@ -16,16 +16,15 @@ def run(writer: DataStreamWriter, checkpoint: str, until_caught_up: bool = True,
     running on a processing-time trigger and is returned running.
 
     A stateful query fixes its number of state partitions when it first
-    starts (the checkpoint keeps it afterwards). With ``spark`` given, that
-    number is ``state_partitions``, by default one per core of the cluster
-    (Spark's default parallelism), rather than the batch shuffle setting.
+    starts (the checkpoint keeps it afterwards): ``state_partitions`` with
+    ``spark`` given, else ``spark.sql.shuffle.partitions``. Choose it for the
+    largest state the stream will ever hold.
     """
     writer = writer.option("checkpointLocation", checkpoint)
     previous = None
-    if spark is not None:
+    if spark is not None and state_partitions:
         previous = spark.conf.get("spark.sql.shuffle.partitions")
-        partitions = state_partitions or spark.sparkContext.defaultParallelism
-        spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
     try:
         if until_caught_up:
             query = writer.trigger(availableNow=True).start()

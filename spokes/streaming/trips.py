@@ -6,7 +6,8 @@ source (broker, topic folder, landed files) is chosen by the caller.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spokes.operators import trends, windows
 from spokes.operators import trips as trip_ops
@@ -42,26 +43,33 @@ def archive_trips(messages: DataFrame, output: str, quarantine: str, checkpoint:
     return run(messages.writeStream.foreachBatch(write_batch), checkpoint, until_caught_up)
 
 
-def _overwrite_each_batch(output: str):
+def _write_each_batch(output: str):
+    """Each micro-batch's whole trend, a single small file, gets a folder of its own."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+        batch.coalesce(1).write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
     return write
 
 
+def latest_trend(spark: SparkSession, output: str) -> DataFrame:
+    """The newest counts that a running trend has written; readable while it runs."""
+    written = spark.read.parquet(output)
+    return written.where(F.col("batch") == written.agg(F.max("batch")).first()[0]).drop("batch")
+
+
 def generation_trend(messages: DataFrame, output: str, checkpoint: str,
                      until_caught_up: bool = True, state_partitions: int | None = None):
-    """Running trips per generation; the output folder holds the latest counts."""
+    """Running trips per generation, read with :func:`latest_trend`."""
     counts = trends.trips_by_generation(decoded_trips(messages))
-    writer = counts.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(output))
+    writer = counts.writeStream.outputMode("complete").foreachBatch(_write_each_batch(output))
     return run(writer, checkpoint, until_caught_up, spark=messages.sparkSession,
                state_partitions=state_partitions)
 
 
 def gender_trend(messages: DataFrame, output: str, checkpoint: str, until_caught_up: bool = True,
                  state_partitions: int | None = None):
-    """Running daily male and female counts, kept for days with both."""
+    """Running daily male and female counts, kept for days with both; see :func:`latest_trend`."""
     counts = trends.daily_gender_counts(decoded_trips(messages))
-    writer = counts.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(output))
+    writer = counts.writeStream.outputMode("complete").foreachBatch(_write_each_batch(output))
     return run(writer, checkpoint, until_caught_up, spark=messages.sparkSession,
                state_partitions=state_partitions)
 

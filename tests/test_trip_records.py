@@ -117,3 +117,21 @@ def test_gender_join_forms_agree(spark, data_root):
     joined = trends.gender_join(trends.gender_slice(counts, "Male"), trends.gender_slice(counts, "Female"))
     assert Counter(tuple(r) for r in joined.collect()) == Counter(
         tuple(r) for r in trend_plans.gender_join(spark, d).collect())
+
+
+def test_station_name_with_a_line_break_survives_the_archive(spark, scratch):
+    from spokes.operators.trips import trip_text
+    from spokes.plans import jobs
+    from spokes.schemas import TABLE_TOPIC, TRIP_COLUMNS, TRIP_SCHEMA
+    from spokes.sinks.topics import fan_out, publish
+    at = dt.datetime(2016, 9, 2, 7, 5, 9)
+    # Made-up trips for the test.
+    rows = [(600, at, at, 1, name, 40.5, -74.0, 2, "Elm St", 40.5, -74.0, 77, "Customer", 1980, "1")
+            for name in ("Oak St", "Oak\nSt", 'Oak "St"\n, north')]
+    trips = spark.createDataFrame(rows, TRIP_SCHEMA)
+    publish(fan_out(trips, trip_text(), [TABLE_TOPIC]), folder=f"{scratch}/topic")
+    jobs.archive_trips(spark, f"{scratch}/out", f"{scratch}/ck", f"{scratch}/rejects", topic_folder=f"{scratch}/topic")
+    back = jobs.read_archive(spark, f"{scratch}/out").select(TRIP_COLUMNS)
+    assert sorted(map(tuple, back.collect())) == sorted(rows)
+    report = jobs.archived_trips_by_generation(spark, f"{scratch}/out", f"{scratch}/report")
+    assert report.agg(F.sum("trips")).first()[0] == 3
