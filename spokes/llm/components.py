@@ -9,8 +9,14 @@ from spokes.session import staged
 
 
 def _to_smallest(edges: DataFrame) -> DataFrame:
-    """Edges (``u``, ``v``) with ``m``, the smallest of ``u`` and its neighbours."""
-    return edges.join(edges.groupBy("u").agg(F.min("v").alias("least")), "u").withColumn("m", F.least("u", "least"))
+    """Edges (``u``, ``v``) with ``m``, the smallest of ``u`` and its neighbours.
+
+    The minima are keyed by the complement of ``u``, so Spark shuffles them once
+    more for the join. Only between two shuffled sides does it split the edges of
+    a node that has very many of them over several tasks.
+    """
+    minima = edges.groupBy("u").agg(F.min("v").alias("least")).select(F.bitwise_not("u").alias("key"), "least")
+    return edges.join(minima, F.col("u") == F.bitwise_not("key")).select("u", "v", F.least("u", "least").alias("m"))
 
 
 def components(edges: DataFrame) -> DataFrame:
