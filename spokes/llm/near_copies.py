@@ -44,13 +44,15 @@ REST_BLOCK, MEMBER_BLOCK = 128, 512
 BROADCAST_ROWS = 1_000_000
 
 _BASE = 0x9E3779B97F4A7C15
+#: Bytes of a text for which the powers of the base are kept once made; longer texts make their own.
+USUAL_BYTES = 1 << 20
 _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
 _BYTE_CODES = np.random.default_rng(5).integers(1, 2 ** 63, 256, np.uint64)
 #: Multipliers that put the tokens in further orders.
 _OTHER_ORDERS = [np.uint64(0xD6E8FEB86659FD93), np.uint64(0xA0761D6478BD642F)]
 
 
-@lru_cache(maxsize=1)
+@lru_cache(maxsize=2)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse, modulo 2**64."""
     return tuple(np.cumprod(np.r_[np.uint64(1), np.full(size, b, np.uint64)])
@@ -69,14 +71,15 @@ def shingle_set(text: str) -> np.ndarray:
     starts, ends = edges[::2], edges[1::2]
     if not len(starts):
         return np.zeros(0, np.uint64)
-    powers, inverse = _powers(1 << len(raw).bit_length())
+    powers, inverse = _powers(max(USUAL_BYTES, 1 << len(raw).bit_length()))
     sums = np.r_[np.uint64(0), np.cumsum(_BYTE_CODES[raw] * powers[:len(raw)])]
     words = _mix((sums[ends] - sums[starts]) * inverse[starts])
     size = min(SHINGLE_WORDS, len(words))
     total = np.full(len(words) - size + 1, size, np.uint64)
     for i in range(size):
         total = total * np.uint64(_BASE) + words[i:len(words) - size + 1 + i]
-    return np.unique(_mix(total))
+    tokens = np.sort(_mix(total))
+    return tokens[np.r_[True, tokens[1:] != tokens[:-1]]]
 
 
 def prefix(tokens: np.ndarray, order: np.ndarray) -> np.ndarray:
@@ -167,10 +170,11 @@ def first_tokens(text: Column, levels: np.ndarray) -> Column:
 
 
 def near(a: Column, b: Column) -> Column:
-    """``is_near`` for two texts."""
+    """``is_near`` for two texts. Pairs that follow each other often share a text, so the last sets are kept."""
     @F.pandas_udf("boolean")
     def compute(left: pd.Series, right: pd.Series) -> pd.Series:
-        return pd.Series([is_near(shingle_set(x), shingle_set(y)) for x, y in zip(left, right)], dtype=bool)
+        set_of = lru_cache(maxsize=8)(shingle_set)
+        return pd.Series([is_near(set_of(x), set_of(y)) for x, y in zip(left, right)], dtype=bool)
     return compute(a, b)
 
 
