@@ -31,8 +31,8 @@ SYLLABLES = {"latin": "ba be bi bo da de do fa fe ga go ka ke ko la le li lo ma
 GIVEN = {("latin", "f"): "Anna Clara Emma Eva Julia Laura Maria Nina".split(), ("latin", "m"): "Adam Daniel David Felix Martin Oscar Paul Simon".split(),
          ("cyrillic", "f"): "Анна Вера Дарья Елена Ирина Мария Нина Ольга".split(), ("cyrillic", "m"): "Антон Борис Иван Игорь Максим Олег Павел Пётр".split()}
 FEMALE = ["Mrs", "Ms", "Frau", "Madame", "Señora", "Госпожа"]
-#: Tries after which a kind is taken to have no free surrogates left.
-MOST_TRIES = 50
+#: Draws with as many digits as the original; further ones are longer.
+SAME_LENGTH_DRAWS = 4
 
 
 def kind_of(found: Column) -> Column:
@@ -77,24 +77,38 @@ def with_check_digit(digits: Column) -> Column:
     return F.concat(F.regexp_replace(digits, ".$", ""), F.pmod(-F.aggregate(parts, F.lit(0), add), F.lit(10)).cast("string"))
 
 
-def surrogate(kind: Column, entity: Column, digest: Column) -> Column:
+def ip_address(digest: Column, tries: int) -> Column:
+    """An address of a private network; later draws use the reserved range, then IPv6 addresses for examples."""
+    if tries < SAME_LENGTH_DRAWS:
+        return F.concat_ws(".", F.lit("10"), *(number(digest, i, 256) for i in range(3)))
+    if tries < 2 * SAME_LENGTH_DRAWS:
+        return F.concat_ws(".", number(digest, 3, 15) + 240, *(number(digest, i, 256) for i in range(3)))
+    return F.concat_ws(":", F.lit("2001:db8"), *(F.substring(digest, 4 * i + 1, 4) for i in range(6)))
+
+
+def surrogate(kind: Column, entity: Column, digest: Column, tries: int) -> Column:
     """A replacement in canonical form: digits for numbers, the full text otherwise.
 
     Addresses lie in the ranges kept free for examples and private networks.
+    ``tries`` counts the draws before this one. Later draws are longer, so
+    that no kind runs out of surrogates.
     """
     value = F.regexp_replace(entity, r"^\w+:", "")
+    more = F.sha2(digest, 256)
+    letters = F.translate(F.substring(more, 1, tries), "0123456789", "ghijklmnop")
+    digits = F.translate(F.substring(more, 1, max(0, tries + 1 - SAME_LENGTH_DRAWS)), "abcdef", "012345")
     words = F.split(value, " ")
     name = F.lit(None).cast("string")
     for script, syllables in SYLLABLES.items():
-        family = F.initcap(F.concat(*(pick(syllables, digest, i) for i in range(4))))
+        family = F.initcap(F.concat(*(pick(syllables, digest, i) for i in range(4 + tries))))
         title = F.regexp_replace(words[0], r"\.$", "")
         given = F.when(title.isin([t.lower() for t in FEMALE]), pick(GIVEN[script, "f"], digest, 5)).otherwise(pick(GIVEN[script, "m"], digest, 5))
         full = F.when(F.size(words) > 2, F.concat_ws(" ", given, family)).otherwise(family)
         name = F.when(value.rlike(r"\p{IsCyrillic}") == F.lit(script == "cyrillic"), full).otherwise(name)
-    return (F.when(kind == "email", F.concat(disguise(F.substring_index(value, "@", 1), digest), F.lit("@example.org")))
-            .when(kind == "ip", F.concat_ws(".", F.lit("10"), *(number(digest, i, 256) for i in range(3))))
-            .when(kind == "card", with_check_digit(disguise(value, digest)))
-            .when(kind == "phone", disguise(value, digest)).otherwise(name))
+    return (F.when(kind == "email", F.concat(disguise(F.substring_index(value, "@", 1), digest), letters, F.lit("@example.org")))
+            .when(kind == "ip", ip_address(digest, tries))
+            .when(kind == "card", with_check_digit(F.concat(disguise(value, digest), digits)))
+            .when(kind == "phone", F.concat(disguise(value, digest), digits)).otherwise(name))
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
@@ -106,10 +120,8 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     waiting, done, tries = staged(entities, "entities"), None, 0
     real = waiting.select(F.regexp_replace("entity", r"^\w+:", "").alias("drawn"), "kind")
     while not waiting.isEmpty():
-        if tries == MOST_TRIES:
-            raise RuntimeError("no free surrogates are left for some kind of entity")
         digest = F.sha2(F.concat_ws("|", F.lit(key), F.lit(tries), "entity"), 256)
-        drawn = waiting.withColumn("digest", digest).withColumn("drawn", surrogate(F.col("kind"), F.col("entity"), F.col("digest")))
+        drawn = waiting.withColumn("digest", digest).withColumn("drawn", surrogate(F.col("kind"), F.col("entity"), F.col("digest"), tries))
         taken = real if done is None else real.union(done.select(F.col("surrogate").alias("drawn"), "kind"))
         free = drawn.join(taken.distinct().withColumn("taken", F.lit(True)), ["drawn", "kind"], "left").withColumn(
             "turn", F.row_number().over(Window.partitionBy("kind", "drawn").orderBy("entity")))
@@ -125,7 +137,7 @@ def laid_out(found: Column, kind: Column, new: Column) -> Column:
     def step(acc: Column, c: Column) -> Column:
         digit = c.rlike("[0-9]")
         return F.struct((acc["i"] + digit.cast("int")).alias("i"), F.concat(acc["text"], F.when(digit, F.substring(new, acc["i"], F.lit(1))).otherwise(c)).alias("text"))
-    digits = F.aggregate(F.regexp_extract_all(found, F.lit("(?s)."), F.lit(0)), F.struct(F.lit(1).alias("i"), F.lit("").alias("text")), step, lambda acc: acc["text"])
+    digits = F.aggregate(F.regexp_extract_all(found, F.lit("(?s)."), F.lit(0)), F.struct(F.lit(1).alias("i"), F.lit("").alias("text")), step, lambda acc: F.concat(acc["text"], F.substring(new, acc["i"], F.length(new))))
     return F.when(kind.isin("card", "phone"), digits).when(kind == "name", F.concat_ws(" ", F.substring_index(found, " ", 1), new)).otherwise(new)
 
 

@@ -37,6 +37,19 @@ def test_entities_never_share_a_surrogate(spark):
     assert not {r.surrogate for r in rows} & {e.split(":")[1] for _, e in many}
 
 
+def test_short_addresses_do_not_run_out(spark):
+    """100 made-up one-letter addresses, more than there are letters."""
+    texts = [f"{chr(97 + i % 26)}@host{i}.example.com" for i in range(100)]
+    got = replace_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "k").collect()
+    assert len(got) == len({r.text for r in got}) == 100 and all(re.fullmatch(r"[a-z]+@example\.org", r.text) for r in got)
+
+
+def test_short_numbers_do_not_run_out(spark):
+    """Every made-up number of two digits, so that none of that length is free."""
+    rows = assign_surrogates(spark.createDataFrame([("phone", f"phone:{i:02d}") for i in range(100)], "kind string, entity string"), "k").collect()
+    assert len(rows) == len({r.surrogate for r in rows}) == 100 and all(len(r.surrogate) > 2 for r in rows)
+
+
 def test_odd_rows(odd_docs, no_docs):
     got = replace_personal_data(odd_docs, "k").collect()
     assert sorted(map(str, ((r.doc_id, r.text) for r in got))) == sorted(map(str, ((r.doc_id, r.text) for r in odd_docs.collect())))
