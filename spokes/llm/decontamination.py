@@ -60,10 +60,11 @@ def windows(docs: DataFrame, items: DataFrame) -> DataFrame:
     end = F.least(start + F.col("length"), F.size("passage"))
     run_begins = ~F.get("passage", F.col("place") - 1).eqNullSafe(F.col("before")) | F.col("before").isNull()
     found = placed.join(broadcast_if_small(marks, BROADCAST_ROWS), "shingle").where(run_begins)
+    # Windows cut at the document's beginning share their start, but not their end.
     return found.select(
-        "doc_id", "length", F.greatest(start, F.lit(0)).alias("start"),
+        "doc_id", "length", F.greatest(start, F.lit(0)).alias("start"), end.alias("end"),
         F.slice("passage", F.greatest(start, F.lit(0)) + 1, end - F.greatest(start, F.lit(0))).alias("window"),
-    ).dropDuplicates(["doc_id", "length", "start"])
+    ).dropDuplicates(["doc_id", "length", "start", "end"]).drop("end")
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, least: float = NEAR, radius: int = RADIUS) -> DataFrame:

@@ -3,7 +3,10 @@
 import random
 from collections import Counter
 
-from spokes.llm.decontamination import find_passages
+from pyspark.sql import functions as F
+
+from spokes.llm.decontamination import find_passages, windows
+from spokes.llm.text import shingles
 
 WORDS = [a + b for a in "bdfgklmnprst" for b in ("a", "e", "i", "o", "u", "ar", "en", "il")]
 
@@ -43,6 +46,17 @@ def test_planted_passages_are_found(spark):
     assert found == {k: v for k, v in best.items() if v >= 0.75} and len(found) == 11
 
 
+def test_windows_cut_at_the_beginning_stay_apart(spark):
+    """An item opens the document, and its first words stand later in another item of its length."""
+    rng = random.Random(3)
+    prose = lambda n: [rng.choice(WORDS) for _ in range(n)]
+    item = prose(30)
+    passages = lambda *texts: spark.createDataFrame([(" ".join(t),) for t in texts], "text string").select(shingles(F.col("text")).alias("passage"))
+    found = windows(spark.createDataFrame([(1, " ".join(item + prose(50)))], "doc_id long, text string"),
+                    passages(item, prose(10) + item[:20]).withColumn("length", F.size("passage")))
+    assert sorted((r.start, len(r.window)) for r in found.collect()) == [(0, 16), (0, 26)]
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     items = spark.createDataFrame([(1, None), (2, ""), (3, "WORD"), (4, "same text here."), (4, "same text here."), (None, "no id")],
                                   "item_id long, text string")
