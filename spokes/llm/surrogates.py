@@ -4,7 +4,9 @@ E-mail addresses, card and phone numbers, IP addresses and titled names get a
 replacement derived from a secret key: the same entity gets the same one
 everywhere, and different entities get different ones. Digits stay digits and
 signs stay in place; a card number keeps a valid check digit; a name keeps its
-title, so its gender, and its script.
+title, so its gender, and its script. Given and family names are entities of
+their own, and a name that stands with a title somewhere in a text is also
+replaced where it stands there without one.
 """
 
 from __future__ import annotations
@@ -16,20 +18,28 @@ from pyspark.sql import Window
 from spokes.session import staged
 
 TITLES = ["Mr", "Mrs", "Ms", "Herr", "Frau", "Monsieur", "Madame", "Señor", "Señora", "Господин", "Госпожа"]
-#: Kinds in the order in which they are tried.
+#: A capitalised word, and a title with one or two of them.
+NAME = r"\p{Lu}\p{L}*\p{Ll}(?!\p{L})"
+ANY_TITLE = "|".join(sorted(TITLES, key=len, reverse=True))
+TITLED = rf"(?<!\p{{L}})(?:{ANY_TITLE})\.? {NAME}(?: (?!(?:{ANY_TITLE})(?!\p{{L}})){NAME})?"
+#: Kinds other than names, in the order in which they are tried.
 KINDS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
     "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
     "phone": r"(?<![\d+])\+?(?:\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]?\d{3}[ .-]\d{4}(?!\d)",
-    "name": rf"(?<!\p{{L}})(?:{'|'.join(sorted(TITLES, key=len, reverse=True))})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
 }
 ANY = "|".join(f"(?:{p})" for p in KINDS.values())
+#: The same and every capitalised word that doesn't begin an e-mail address.
+ANY_OR_WORD = rf"{ANY}|(?<!\p{{L}}){NAME}(?![A-Za-z0-9._%+-]*+@)"
 #: Syllables of made-up names and given names, by script; given names also by gender.
 SYLLABLES = {"latin": "ba be bi bo da de do fa fe ga go ka ke ko la le li lo ma me mo na ne no ra re ro sa se ta te to".split(),
              "cyrillic": "ба бе би бо да де до фа фе га го ка ке ко ла ле ли ло ма ме мо на не но ра ре ро са се та те то".split()}
 GIVEN = {("latin", "f"): "Anna Clara Emma Eva Julia Laura Maria Nina".split(), ("latin", "m"): "Adam Daniel David Felix Martin Oscar Paul Simon".split(),
          ("cyrillic", "f"): "Анна Вера Дарья Елена Ирина Мария Нина Ольга".split(), ("cyrillic", "m"): "Антон Борис Иван Игорь Максим Олег Павел Пётр".split()}
+#: Endings of made-up given names.
+ENDINGS = {("latin", "f"): "lia na ria tta".split(), ("latin", "m"): "bert mar rik ton".split(),
+           ("cyrillic", "f"): "лия на рия сья".split(), ("cyrillic", "m"): "мир рий слав тон".split()}
 FEMALE = ["Mrs", "Ms", "Frau", "Madame", "Señora", "Госпожа"]
 #: Draws with as many digits as the original; further ones are longer.
 SAME_LENGTH_DRAWS = 4
@@ -97,14 +107,13 @@ def surrogate(kind: Column, entity: Column, digest: Column, tries: int) -> Colum
     more = F.sha2(digest, 256)
     letters = F.translate(F.substring(more, 1, tries), "0123456789", "ghijklmnop")
     digits = F.translate(F.substring(more, 1, max(0, tries + 1 - SAME_LENGTH_DRAWS)), "abcdef", "012345")
-    words = F.split(value, " ")
     name = F.lit(None).cast("string")
     for script, syllables in SYLLABLES.items():
-        family = F.initcap(F.concat(*(pick(syllables, digest, i) for i in range(4 + tries))))
-        title = F.regexp_replace(words[0], r"\.$", "")
-        given = F.when(title.isin([t.lower() for t in FEMALE]), pick(GIVEN[script, "f"], digest, 5)).otherwise(pick(GIVEN[script, "m"], digest, 5))
-        full = F.when(F.size(words) > 2, F.concat_ws(" ", given, family)).otherwise(family)
-        name = F.when(value.rlike(r"\p{IsCyrillic}") == F.lit(script == "cyrillic"), full).otherwise(name)
+        made_up = F.concat(*(pick(syllables, digest, i) for i in range(1 + tries)))
+        woman, man = (F.lower(pick(GIVEN[script, g], digest, 5)) if tries == 0 else F.concat(made_up, pick(ENDINGS[script, g], more, 5)) for g in "fm")
+        family = F.concat(made_up, *(pick(syllables, more, i) for i in range(3)))
+        name = F.when(value.rlike(r"\p{IsCyrillic}") == F.lit(script == "cyrillic"),
+                      F.when(kind == "woman", woman).when(kind == "man", man).otherwise(family)).otherwise(name)
     return (F.when(kind == "email", F.concat(disguise(F.substring_index(value, "@", 1), digest), letters, F.lit("@example.org")))
             .when(kind == "ip", ip_address(digest, tries))
             .when(kind == "card", with_check_digit(F.concat(disguise(value, digest), digits)))
@@ -138,7 +147,20 @@ def laid_out(found: Column, kind: Column, new: Column) -> Column:
         digit = c.rlike("[0-9]")
         return F.struct((acc["i"] + digit.cast("int")).alias("i"), F.concat(acc["text"], F.when(digit, F.substring(new, acc["i"], F.lit(1))).otherwise(c)).alias("text"))
     digits = F.aggregate(F.regexp_extract_all(found, F.lit("(?s)."), F.lit(0)), F.struct(F.lit(1).alias("i"), F.lit("").alias("text")), step, lambda acc: F.concat(acc["text"], F.substring(new, acc["i"], F.length(new))))
-    return F.when(kind.isin("card", "phone"), digits).when(kind == "name", F.concat_ws(" ", F.substring_index(found, " ", 1), new)).otherwise(new)
+    return F.when(kind.isin("card", "phone"), digits).when(kind.isin("family", "woman", "man"), F.initcap(new)).otherwise(new)
+
+
+def titled_names(texts: DataFrame) -> DataFrame:
+    """``text_key``, ``found``, ``name_kind`` and ``name`` of each word that is part of a titled name in a text.
+
+    A word that is both a family and a given name in one text counts as the family name.
+    """
+    split_names = F.transform(F.regexp_extract_all("text", F.lit(TITLED), F.lit(0)), lambda name: F.split(name, " "))
+    parts = texts.where("has_names").select("text_key", F.explode(split_names).alias("words"))
+    given = F.when(F.regexp_replace(F.col("words")[0], r"\.$", "").isin(FEMALE), "woman").otherwise("man")
+    named = parts.select("text_key", given.alias("given"), F.size("words").alias("n"), F.posexplode("words").alias("i", "found")).where("i > 0")
+    kinds = named.withColumn("name_kind", F.when(F.col("i") == F.col("n") - 1, "family").otherwise(F.col("given")))
+    return kinds.groupBy("text_key", "found").agg(F.min("name_kind").alias("name_kind")).withColumn("name", identity(F.col("name_kind"), F.col("found")))
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
@@ -149,14 +171,24 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     with it, surrogates can be recomputed from the originals.
     """
     docs = docs.select("doc_id", "text")
-    has_any = F.coalesce(F.col("text").rlike(ANY), F.lit(False))
-    hit = staged(docs.where(has_any).withColumn("text_key", F.sha2("text", 256)), "personal-data")
-    found = hit.groupBy("text_key").agg(F.first("text").alias("text")).select(
-        "text_key", F.posexplode(F.regexp_extract_all("text", F.lit(ANY), F.lit(0))).alias("place", "found"))
-    found = staged(found.withColumn("kind", kind_of(F.col("found"))).withColumn("entity", identity(F.col("kind"), F.col("found"))), "matches")
-    chosen = assign_surrogates(found.select("kind", "entity").distinct(), key)
-    new = found.join(chosen, "entity").groupBy("text_key").agg(F.array_sort(F.collect_list(F.struct(
-        "place", laid_out(F.col("found"), F.col("kind"), F.col("surrogate")).alias("new")))).alias("new"))
-    pieces = F.zip_with(F.split("text", ANY), F.transform("new", lambda x: x["new"]), lambda gap, x: F.concat(gap, F.coalesce(x, F.lit(""))))
-    changed = hit.join(new, "text_key").select("doc_id", F.array_join(pieces, "").alias("text"), F.size("new").cast("long").alias("n_replaced"))
+    has_any = F.coalesce(F.col("text").rlike(f"{ANY}|{TITLED}"), F.lit(False))
+    hit = staged(docs.where(has_any).withColumns({"text_key": F.sha2("text", 256), "has_names": F.col("text").rlike(TITLED)}), "personal-data")
+    matches = F.when(F.col("has_names"), F.regexp_extract_all("text", F.lit(ANY_OR_WORD), F.lit(0))).otherwise(F.regexp_extract_all("text", F.lit(ANY), F.lit(0)))
+    found = hit.groupBy("text_key").agg(F.first("text").alias("text"), F.first("has_names").alias("has_names")).select(
+        "text_key", F.posexplode(matches).alias("place", "found")).withColumn("kind", kind_of(F.col("found")))
+    found = staged(found.join(titled_names(hit), ["text_key", "found"], "left").select(
+        "text_key", "place", "found", F.coalesce("kind", "name_kind").alias("kind"),
+        F.when(F.col("kind").isNull(), F.col("name")).otherwise(identity(F.col("kind"), F.col("found"))).alias("entity")), "matches")
+    chosen = assign_surrogates(found.where("kind is not null").select("kind", "entity").distinct(), key)
+    replaced = found.where("kind is not null").join(chosen, "entity").select(
+        "text_key", "place", "kind", laid_out(F.col("found"), F.col("kind"), F.col("surrogate")).alias("new"))
+    kept = found.where("kind is null").select("text_key", "place", "kind", F.col("found").alias("new"))
+    new = replaced.union(kept).groupBy("text_key").agg(F.array_sort(F.collect_list(F.struct("place", "kind", "new"))).alias("new"))
+    gaps = F.when(F.col("has_names"), F.split("text", ANY_OR_WORD)).otherwise(F.split("text", ANY))
+    pieces = F.zip_with("gaps", F.transform("new", lambda x: x["new"]), lambda gap, x: F.concat(gap, F.coalesce(x, F.lit(""))))
+    # A given name right before a family name counts as one name with it.
+    counted = F.filter("new", lambda x: x["kind"].isNotNull() & ~(x["kind"].isin("woman", "man") & (F.get("gaps", x["place"] + 1) == " ")
+                                                                  & F.get("new", x["place"] + 1)["kind"].eqNullSafe("family")))
+    changed = hit.join(new, "text_key").withColumn("gaps", gaps).select(
+        "doc_id", F.array_join(pieces, "").alias("text"), F.size(counted).cast("long").alias("n_replaced"))
     return changed.union(docs.where(~has_any).withColumn("n_replaced", F.lit(0).cast("long")))

@@ -37,6 +37,18 @@ def test_entities_never_share_a_surrogate(spark):
     assert not {r.surrogate for r in rows} & {e.split(":")[1] for _, e in many}
 
 
+def test_names_with_and_without_title_are_one_person(spark):
+    """Made-up people; the second text has the family name without any title, so it stays."""
+    texts = ["Mr. Miller, Mr Miller and Mr John Miller came. Later Miller left, John Miller stayed. Miller.x@mail.example.com Millerton",
+             "Miller alone", "Mrs Ann Miller and Mr McDonald"]
+    got = {r.doc_id: r for r in replace_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "k").collect()}
+    family, given = re.match(r"Mr\. (\w+), Mr \w+ and Mr (\w+) ", got[0].text).groups()
+    assert re.fullmatch(f"Mr. {family}, Mr {family} and Mr {given} {family} came. Later {family} left, {given} {family} stayed. "
+                        r"[a-z]+\.[a-z]+@example\.org Millerton", got[0].text) and got[0].n_replaced == 6
+    assert "Miller" != family != given != "John" and got[1].text == texts[1]
+    assert re.fullmatch(rf"Mrs (?!Ann )\w+ {family} and Mr (?!McDonald)\w+", got[2].text) and got[2].n_replaced == 2
+
+
 def test_short_addresses_do_not_run_out(spark):
     """100 made-up one-letter addresses, more than there are letters."""
     texts = [f"{chr(97 + i % 26)}@host{i}.example.com" for i in range(100)]
