@@ -1,7 +1,7 @@
 """URL filter: host and path rules, and a character model for all other URLs.
 
 The URLs that a rule allows and those that one blocks train a smoothed
-variable-order Markov model each. A URL that no rule fits is judged by the
+variable-order Markov model each, on their whole text. A URL that no rule fits is judged by the
 difference of its two log-likelihoods per character, against a threshold
 calibrated on the URLs with a rule.
 """
@@ -33,6 +33,13 @@ def url_parts(url: Column) -> tuple[Column, Column]:
             F.regexp_extract(rest, r"^[^/?#]*([^?#]*)", 1))
 
 
+def address(url: Column) -> Column:
+    """The whole URL, scheme and host in lower case; empty for null."""
+    url = F.coalesce(url, F.lit(""))
+    parts = r"(?s)^((?:.*?://)?[^/?#]*)(.*)$"
+    return F.concat(F.translate(F.regexp_extract(url, parts, 1), UPPER, LOWER), F.regexp_extract(url, parts, 2))
+
+
 def longest_rule(host: Column, path: Column, rules: list[tuple[str, str, str]]) -> Column:
     """The longest rule that fits, as a struct of ``rule`` and ``verdict``; null if none does."""
     found = F.lit(None)
@@ -64,15 +71,14 @@ def gram_scores(grams: DataFrame) -> DataFrame:
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``score`` of every page.
 
-    The score is the mean log-likelihood difference per character. Null URLs
-    and those without ``://`` have an empty host and path, and the model judges
-    them. Repeated rows are judged alike, further columns are ignored, and if
+    The score is the mean log-likelihood difference per character of the whole
+    URL. Null URLs and those without ``://`` have an empty host and path, and
+    the model judges them. Repeated rows are judged alike, further columns are ignored, and if
     rules allow or block nothing the threshold is 0.
     """
     host, path = url_parts(F.col("url"))
-    parsed = pages.select("page_id", host.alias("host"), path.alias("path"))
-    parsed = parsed.withColumns({"ruling": longest_rule(F.col("host"), F.col("path"), rules),
-                                 "address": F.concat("host", "path")})
+    parsed = pages.select("page_id", host.alias("host"), path.alias("path"), address(F.col("url")).alias("address"))
+    parsed = parsed.withColumn("ruling", longest_rule(F.col("host"), F.col("path"), rules))
     addresses = staged(parsed.groupBy("address").agg(
         F.count_if(F.col("ruling.verdict") == "allow").alias("allow"),
         F.count_if(F.col("ruling.verdict") == "block").alias("block")), "addresses")

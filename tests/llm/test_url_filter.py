@@ -42,5 +42,16 @@ def test_model_learns_from_the_rules(spark):
     assert sum((r.verdict == "block") == bool(r.page_id) for r in got) >= 190
 
 
+def test_model_reads_queries_and_urls_without_scheme(spark):
+    """Made-up URLs that differ only after the question mark, or have no scheme."""
+    rng = random.Random(5)
+    name = lambda bad: "".join(rng.choice(["casino", "pills", "win", "bet"] if bad else ["city", "library", "museum", "school"]) for _ in range(3))
+    ruled = [f"http://a.example.com/de/?q={name(True)}" for _ in range(300)] + [f"http://a.example.net/en/?q={name(False)}" for _ in range(300)]
+    free = [(bad, url) for bad in (True, False) for _ in range(50) for url in (f"http://b.info/x?q={name(bad)}", f"{name(bad)}.info/x")]
+    pages = [(-1, u) for u in ruled] + [(int(bad), u) for bad, u in free]
+    got = judge_urls(spark.createDataFrame(pages, "page_id long, url string")).where("page_id >= 0").collect()
+    assert sum((r.verdict == "block") == bool(r.page_id) for r in got) >= 190
+
+
 def test_no_pages(spark):
     assert judge_urls(spark.createDataFrame([], "page_id long, url string")).count() == 0
