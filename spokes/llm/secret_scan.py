@@ -4,16 +4,23 @@ Two Markov models over characters are trained on labelled samples from the same
 texts: strings that stand where a secret is assigned, or in an access key, are
 random strings; long words without digits are ordinary identifiers. Any other
 long token is a secret if the first model explains it better than the second.
+For tokens without digits, the margin is calibrated on held-out identifiers.
 """
 
 from __future__ import annotations
 
 import math
+import random
+import statistics
 import string
+from collections import Counter
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokes.session import staged
+
 ASSIGNED = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 #: Kinds in the order in which spans with one start are listed: pattern, group measured, least length.
 KINDS = {"assign": (ASSIGNED, 2, 12), "access": ("AKIA[A-Z0-9]+", 0, 18), "hex": ("[0-9a-f]{16,}", 0, 16),
@@ -21,8 +28,10 @@ KINDS = {"assign": (ASSIGNED, 2, 12), "access": ("AKIA[A-Z0-9]+", 0, 18), "hex":
 #: Finds every two neighbouring characters.
 PAIRS = "(?=(..))"
 ALPHABET = string.ascii_letters + string.digits + "+/_=-"
-#: Log-likelihood ratio per pair of characters from which a token counts as random.
+#: Log-likelihood ratio per pair of characters from which a token with digits counts as random.
 LEAST_RATIO = 0.7
+#: One in so many distinct samples is held out for the calibration, and so many random strings are drawn for it.
+HELD_OUT, DRAWN = 5, 1000
 #: How many observations the overall frequency of a character counts for.
 LEAN = 5.0
 
@@ -50,22 +59,37 @@ def spans(text: Column, kind: str) -> Column:
     return F.when(text.rlike(pattern), found).otherwise(none)
 
 
-def train(docs: DataFrame) -> list[float]:
-    """Log-likelihood ratio of each pair of characters, random strings against identifiers.
+class Model(NamedTuple):
+    """Log-likelihood ratio of each pair of characters, and the mean ratio from which a token without digits counts as random."""
+
+    ratios: list[float]
+    least_without_digits: float
+
 
-    Counts the pairs of every labelled sample in ``docs``. The result has
-    ``len(ALPHABET) ** 2`` numbers, whatever the size of the corpus.
+def train(docs: DataFrame) -> Model:
+    """Learn to tell random strings from identifiers by the labelled samples in ``docs``.
+
+    The result has ``len(ALPHABET) ** 2`` ratios, whatever the size of the corpus.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     taken = F.concat(F.regexp_extract_all(text, F.lit(ASSIGNED), F.lit(2)), F.regexp_extract_all(text, F.lit(KINDS["access"][0]), F.lit(0)))
     words = F.regexp_extract_all(text, F.lit(r"[A-Za-z0-9+/_=-]{12,}"), F.lit(0))
-    samples = docs.select(F.explode(F.concat(
+    samples = staged(docs.select(F.explode(F.concat(
         F.transform(F.filter(taken, lambda x: F.length(x) >= 12), lambda x: F.struct(F.lit(True).alias("random"), x.alias("sample"))),
         F.transform(F.filter(words, lambda x: ~x.rlike("[0-9]")), lambda x: F.struct(F.lit(False).alias("random"), x.alias("sample"))),
-    )).alias("s")).select("s.*")
-    pairs = samples.select("random", F.explode(F.regexp_extract_all("sample", F.lit(PAIRS), F.lit(1))).alias("pair"))
-    counts = {(r.random, r.pair): r["count"] for r in pairs.groupBy("random", "pair").count().collect()}
-
+    )).alias("s")).select("s.*"), "samples")
+    held_out = F.pmod(F.xxhash64("sample"), F.lit(HELD_OUT)) == 0
+    pairs = samples.select("random", held_out.alias("held_out"), F.explode(F.regexp_extract_all("sample", F.lit(PAIRS), F.lit(1))).alias("pair"))
+    rows = pairs.groupBy("random", "held_out", "pair").count().collect()
+    kept = pair_ratios(Counter({(r.random, r.pair): r["count"] for r in rows if not r.held_out}))
+    every = Counter()
+    for r in rows:
+        every[r.random, r.pair] += r["count"]
+    return Model(pair_ratios(every), calibrate(samples.where(held_out), kept))
+
+
+def pair_ratios(counts: Counter) -> list[float]:
+    """Log-likelihood ratio of each pair of characters, from its ``counts`` in random strings and in identifiers."""
     def chances(random: bool) -> list[float]:
         """Chance of each character after each; rare pairs lean on how common the character is."""
         after = {a: sum(counts.get((random, a + b), 0) for b in ALPHABET) for a in ALPHABET}
@@ -76,9 +100,25 @@ def train(docs: DataFrame) -> list[float]:
     return [math.log(x / y) for x, y in zip(chances(True), chances(False))]
 
 
-def ratio(token: Column, model: list[float]) -> Column:
+def calibrate(samples: DataFrame, ratios: list[float]) -> float:
+    """Least ratio of a random string without digits, from held-out identifiers and drawn strings of small letters.
+
+    Nearly all of the drawn strings reach it. Where they overlap with the
+    identifiers, it lies as many standard deviations from either mean.
+    """
+    rng, n = random.Random(0), KINDS["random"][2]
+    drawn = ["".join(rng.choices(string.ascii_lowercase, k=n)) for _ in range(DRAWN)]
+    place = {c: i for i, c in enumerate(ALPHABET)}
+    reached = sorted(sum(ratios[place[a] * len(ALPHABET) + place[b]] for a, b in zip(s, s[1:])) / (n - 1) for s in drawn)
+    lowest, mean, sd = reached[DRAWN // 50], statistics.fmean(reached), statistics.pstdev(reached)
+    words = samples.where(~F.col("random") & (F.length("sample") >= n)).select("sample").distinct().select(ratio(F.col("sample"), ratios).alias("ratio"))
+    word_mean, word_sd = words.agg(F.avg("ratio"), F.stddev_pop("ratio")).head()
+    return lowest if word_mean is None or not sd + word_sd else max(lowest, (mean * word_sd + word_mean * sd) / (sd + word_sd))
+
+
+def ratio(token: Column, ratios: list[float]) -> Column:
     """Mean log-likelihood ratio per pair of characters of a token."""
-    table = F.split(F.lit(",".join(f"{x:.5f}" for x in model)), ",").cast("array<double>")
+    table = F.split(F.lit(",".join(f"{x:.5f}" for x in ratios)), ",").cast("array<double>")
 
     def code(pair: Column, place: int) -> Column:
         return F.call_function("instr", F.lit(ALPHABET), F.substring(pair, place, 1)) - 1
@@ -88,7 +128,7 @@ def ratio(token: Column, model: list[float]) -> Column:
     return total / (F.length(token) - 1)
 
 
-def scan(docs: DataFrame, model: list[float] | None = None, least_ratio: float = LEAST_RATIO) -> DataFrame:
+def scan(docs: DataFrame, model: Model | None = None) -> DataFrame:
     """``doc_id`` and the sorted ``secrets`` of every document: kind, start and end in code points.
 
     ``model`` comes from ``train`` and is trained on ``docs`` by default. The
@@ -102,7 +142,7 @@ def scan(docs: DataFrame, model: list[float] | None = None, least_ratio: float =
     scanned = docs.select("doc_id", F.coalesce(text, F.lit("")).alias("text")).select(
         "doc_id", base.alias("base"), spans(text, "random").alias("tokens"))
     apart = F.filter("tokens", lambda t: ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"]))
-                     & t["found"].rlike("[0-9]") & (ratio(t["found"], model) >= least_ratio))
+                     & (ratio(t["found"], model.ratios) >= F.when(t["found"].rlike("[0-9]"), LEAST_RATIO).otherwise(model.least_without_digits)))
     names = F.array(*map(F.lit, KINDS))
     return scanned.select("doc_id", F.transform(F.array_sort(F.concat("base", apart)), lambda s: F.struct(
         F.get(names, s["kind_no"]).alias("kind"), s["start"].alias("start"), s["end"].alias("end"))).alias("secrets"))
