@@ -8,8 +8,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokes.llm import (decontamination, exact_dedup, near_copies, packing, quality, secret_scan, surrogates, token_counts,
-                        trie_encoding, url_filter)
+from spokes.llm import (decontamination, exact_dedup, near_copies, packing, piece_encoding, quality, secret_scan, surrogates,
+                        token_alignment, token_counts, trie_encoding, url_filter, whitening)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -91,3 +91,22 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     coded = trie_encoding.encode_documents(table(spark, data_dir, "documents"), tokenizer("word_bpe_49k.json"))
     return coded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's piece ids and of the text decoded from them."""
+    coded = piece_encoding.encode_documents(table(spark, data_dir, "documents"), tokenizer("piece_bpe_32k.model"))
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def white_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coordinates of every embedding on the 16 strongest components, with variance one."""
+    return whitening.whiten(table(spark, data_dir, "embeddings"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece vocabulary stand for each other in every document."""
+    found = token_alignment.align_documents(table(spark, data_dir, "documents"), tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.withColumn("groups_sha256", digest).drop("groups")

@@ -1,7 +1,12 @@
-"""Words and shingles of texts as Spark expressions, and joins with small tables."""
+"""Words and shingles of texts as Spark expressions, batches of texts, and joins with small tables."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +14,8 @@ from pyspark.sql import functions as F
 SPACES = r"[ \x09-\x0D]+"
 #: Words in a shingle, and the similarity from which texts count as near copies.
 SHINGLE_WORDS, NEAR = 5, 0.75
+#: Bytes of text that a task works on at a time: a bound on memory only.
+BYTES_AT_ONCE = 1_000_000
 
 
 def words(text: Column) -> Column:
@@ -38,3 +45,15 @@ def broadcast_if_small(table: DataFrame, most_rows: int) -> DataFrame:
     Above that it is returned as it is, and Spark joins by shuffling.
     """
     return F.broadcast(table) if len(table.select(F.lit(1)).head(most_rows + 1)) <= most_rows else table
+
+
+def row_groups(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in slices with about ``BYTES_AT_ONCE`` bytes of ``column`` each."""
+    for batch in batches:
+        sizes = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy(zero_copy_only=False))
+        start = 0
+        while start < batch.num_rows:
+            done = sizes[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(sizes, done + BYTES_AT_ONCE)))
+            yield batch.slice(start, end - start)
+            start = end
