@@ -8,24 +8,29 @@ words works each shared prefix out once.
 
 from __future__ import annotations
 
-import unicodedata
 from collections.abc import Iterable, Iterator
 from struct import pack
+from unicodedata import category
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+from tokenizers import Regex, normalizers, pre_tokenizers
 
+from spokes.llm.text import row_groups
 from spokes.llm.token_counts import added_pattern, chunks
 from spokes.llm.vocabulary import Vocabulary, read_vocabulary
 
 #: How vocabularies with word ends cut a lower-case text; white space falls away.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 #: Words and pairs of tokens remembered by a task: bounds on memory only.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 NEVER = 1 << 60
+#: Versions of Unicode differ on new characters; these follow the one that vocabularies of this kind are used with.
+COMPOSE, LOWER_CASE = normalizers.NFC(), normalizers.Lowercase()
+NEW_CHARACTER_WORDS = pre_tokenizers.Split(Regex(WORDS.pattern), "removed", invert=True)
 
 
 class TrieEncoder:
@@ -123,7 +128,9 @@ class TrieEncoder:
         """The words of a text, normalised: composed letters, lower case."""
         if not text.isascii():
             # Lower case letter by letter: a capital sigma never becomes a final one.
-            text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
+            text = COMPOSE.normalize_str(text).replace("Σ", "σ")
+            if any(category(letter) == "Cn" for letter in set(text)):
+                return [word for word, _ in NEW_CHARACTER_WORDS.pre_tokenize_str(LOWER_CASE.normalize_str(text))]
         return WORDS.findall(text.lower())
 
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
@@ -143,45 +150,32 @@ class TrieEncoder:
 _ENCODERS: dict[str, TrieEncoder] = {}
 
 
-def encode(text: Column, tokenizer: str) -> Column:
-    """The token ids of ``text`` as packed little-endian unsigned 32-bit integers.
-
-    ``tokenizer`` is the path of a ``tokenizer.json`` with word ends; it is
-    read here once and sent to the tasks. Null counts as empty, which has no
-    ids. Special strings inside a text become their own id; none is added.
-    """
-    vocabulary = read_vocabulary(tokenizer)
-    if not vocabulary.word_ends:
-        raise ValueError(f"{tokenizer} has no word ends")
-
-    @F.pandas_udf("binary")
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        if vocabulary.key not in _ENCODERS:
-            _ENCODERS[vocabulary.key] = TrieEncoder(vocabulary)
-        for batch in batches:
-            yield pd.Series(list(_ENCODERS[vocabulary.key].encode(batch)), dtype=object)
-
-    return ids(F.coalesce(text, F.lit("")))
-
-
-def decode(ids: Column, tokenizer: str) -> Column:
+def decode(ids: bytes, texts: list[str]) -> str:
     """The tokens of packed ids, as the vocabulary spells them, joined by spaces."""
-    texts = read_vocabulary(tokenizer).texts
-
-    @F.pandas_udf("string")
-    def text(batch: pd.Series) -> pd.Series:
-        return pd.Series([" ".join(map(texts.__getitem__, np.frombuffer(x, "<u4").tolist()))
-                          for x in batch], dtype=object)
-
-    return text(ids)
+    return " ".join(map(texts.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
 def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     """``doc_id``, ``n_tokens``, packed ``ids`` and the text ``decoded`` from them.
 
+    ``tokenizer`` is the path of a ``tokenizer.json`` with word ends; it is read
+    here once and sent to the tasks. The ids are little-endian unsigned 32-bit
+    integers. Special strings inside a text become their own id; none is added.
     Null and empty texts have no ids and decode to an empty text. Repeated rows
     are encoded each, and further columns are ignored.
     """
-    coded = docs.select("doc_id", encode(F.col("text"), tokenizer).alias("ids"))
-    return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids",
-                        decode(F.col("ids"), tokenizer).alias("decoded"))
+    vocabulary = read_vocabulary(tokenizer)
+    if not vocabulary.word_ends:
+        raise ValueError(f"{tokenizer} has no word ends")
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if vocabulary.key not in _ENCODERS:
+            _ENCODERS[vocabulary.key] = TrieEncoder(vocabulary)
+        for rows in row_groups(batches):
+            coded = list(_ENCODERS[vocabulary.key].encode(text or "" for text in rows["text"].to_pylist()))
+            yield pa.RecordBatch.from_arrays([
+                rows["doc_id"], pa.array([len(ids) // 4 for ids in coded], pa.int64()), pa.array(coded, pa.binary()),
+                pa.array([decode(ids, vocabulary.texts) for ids in coded], pa.string())], schema.names)
+
+    schema = T.StructType([docs.schema["doc_id"], *T.StructType.fromDDL("n_tokens long, ids binary, decoded string")])
+    return docs.select("doc_id", "text").mapInArrow(code, schema)

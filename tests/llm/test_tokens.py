@@ -35,9 +35,16 @@ def test_merged_symbols_are_the_ids():
     assert ids.tolist() == [i for w in words for i in library.encode(w).ids]
 
 
+def _rare_letters(seed=7, n=2000):
+    """Letters, signs and marks from all over Unicode, new and unassigned ones included."""
+    rng = random.Random(seed)
+    blocks = [(32, 126), (160, 0x24F), (0x300, 0x36F), (0x370, 0x1FFF), (0x1DF0, 0xD7FF), (0xE000, 0x1E8FF)]
+    return ["".join(chr(rng.randint(*rng.choice(blocks))) for _ in range(rng.randint(1, 40))) for _ in range(n)]
+
+
 def test_encodings_of_random_texts():
     path = tokenizer("word_bpe_49k.json")
-    texts = _random_texts(4)
+    texts = _random_texts(4) + _rare_letters()
     library = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
     got = trie_encoding.TrieEncoder(read_vocabulary(path)).encode(texts)
     assert [np.frombuffer(x, "<u4").tolist() for x in got] == [e.ids for e in library]
