@@ -2,8 +2,9 @@
 
 Two sets with a similarity of 0.75 share a token among the first quarter of
 each, under every order of all tokens. The first order puts tokens that many
-documents hold last, so few documents meet at a token; those that do must share
-a first token under the other orders as well before their sets are compared.
+documents hold last, so few documents meet at a token. Those that do must share
+a first token under every other order as well; only then are their sets fetched
+and compared.
 
 Documents with equal sets are joined first and go on as one. Bit maps of the
 sets, which bound how much two of them share, rule out most pairs that merely
@@ -15,28 +16,27 @@ all others they can meet, in blocks.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from hashlib import blake2b
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from spokes.llm.components import components
-from spokes.llm.text import SHINGLE_WORDS, broadcast_if_small
-from spokes.llm.token_counts import chunks
+from spokes.llm.text import SHINGLE_WORDS, broadcast_if_small, row_groups
 from spokes.session import staged
 
 #: Two sets are linked when the shared part is at least this share, in percent, of their union.
 PERCENT = 75
 #: Counters of the frequency sketch, and the rows in which tasks pass theirs on.
-COUNTERS, SKETCH_ROWS = 1 << 22, 64
+COUNTERS, SKETCH_ROWS = 1 << 21, 64
 #: Up to this many documents at one token are all compared; of more, each with some neighbours.
 COMPANY, NEIGHBOURS = 64, 4
-#: Bits of the map by which most pairs are ruled out before their texts are fetched.
+#: Bits of the map by which most pairs are ruled out before their sets are fetched.
 MAP_BITS = 2048
 #: Documents in a block of the comparison of the rest: outside the largest component, and all.
 REST_BLOCK, MEMBER_BLOCK = 128, 512
@@ -88,46 +88,87 @@ def prefix(tokens: np.ndarray, order: np.ndarray) -> np.ndarray:
     return tokens if size >= len(tokens) else tokens[np.argpartition(order, size - 1)[:size]]
 
 
+def first_under_others(tokens: np.ndarray) -> list[np.ndarray]:
+    """A set's first tokens under each further order."""
+    return [np.sort(prefix(tokens, tokens * order)) for order in _OTHER_ORDERS]
+
+
 def is_near(a: np.ndarray, b: np.ndarray) -> bool:
-    """Whether two sets share a first token under each further order, and are similar."""
+    """Whether two sets are similar."""
     if not len(a) or not len(b) or 100 * min(len(a), len(b)) < PERCENT * max(len(a), len(b)):
         return False
-    for order in _OTHER_ORDERS:
-        if not np.intersect1d(prefix(a, a * order), prefix(b, b * order), assume_unique=True).size:
-            return False
     shared = np.intersect1d(a, b, assume_unique=True).size
     return 100 * shared >= PERCENT * (len(a) + len(b) - shared)
 
 
-def set_profile(text: Column) -> Column:
-    """The size of a text's shingle set, a digest that equal sets share, and the set's bit map."""
-    def bit_map(tokens: np.ndarray) -> bytes:
+def by_text(docs: DataFrame, derive: Callable[[list[np.ndarray]], dict], schema: str) -> DataFrame:
+    """``doc_id`` and what ``derive`` makes of the shingle sets, a few texts at a time."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in row_groups(batches):
+            yield pa.RecordBatch.from_pydict({"doc_id": rows["doc_id"], **derive([shingle_set(t) for t in rows["text"].to_pylist()])})
+
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {schema}")
+
+
+def packed(arrays: list[np.ndarray]) -> pa.Array:
+    return pa.array([a.tobytes() for a in arrays], pa.binary())
+
+
+def unpacked(column: pa.Array) -> list[np.ndarray]:
+    return [np.frombuffer(x, np.uint64) for x in column.to_pylist()]
+
+
+def set_profiles(docs: DataFrame) -> DataFrame:
+    """The size of each text's shingle set, a digest that equal sets share, and the set's bit map."""
+    def bit_map(tokens: np.ndarray) -> np.ndarray:
         bits = np.zeros(MAP_BITS, bool)
         bits[(tokens >> np.uint64(20)) % np.uint64(MAP_BITS)] = True
-        return np.packbits(bits).tobytes()
+        return np.packbits(bits)
+
+    def derive(sets: list[np.ndarray]) -> dict:
+        return {"n_shingles": pa.array(map(len, sets), pa.int64()), "set_digest": [blake2b(s.tobytes(), digest_size=16).digest() for s in sets],
+                "bits": packed([bit_map(s) for s in sets])}
+
+    return by_text(docs, derive, "n_shingles long, set_digest binary, bits binary")
+
+
+def kept_pairs(pairs: DataFrame, keep: Callable[[pa.RecordBatch], np.ndarray], column: str) -> DataFrame:
+    """The pairs ``a``, ``b`` that ``keep`` lets pass; ``column`` holds most of their bytes."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in row_groups(batches, column):
+            yield rows.select(["a", "b"]).filter(pa.array(keep(rows), pa.bool_()))
+
+    return pairs.mapInArrow(run, "a long, b long")
+
 
-    @F.pandas_udf("n_shingles long, set_digest binary, bits binary")
-    def compute(texts: pd.Series) -> pd.DataFrame:
-        sets = [shingle_set(t) for t in texts]
-        return pd.DataFrame({"n_shingles": pd.Series(map(len, sets), dtype="int64"),
-                             "set_digest": pd.Series([blake2b(s.tobytes(), digest_size=16).digest() for s in sets], dtype=object),
-                             "bits": pd.Series(map(bit_map, sets), dtype=object)})
-    return compute(text)
+def with_both(pairs: DataFrame, docs: DataFrame, *columns: str) -> DataFrame:
+    """Pairs with the ``columns`` of both documents, named ``<column>_a`` and ``<column>_b``."""
+    for side in "ab":
+        pairs = pairs.join(docs.select(F.col("doc_id").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in columns)), side)
+    return pairs
 
 
-def may_be_near(a: Column, b: Column) -> Column:
+def may_be_near(rows: pa.RecordBatch) -> np.ndarray:
     """False only for sets whose bit maps differ more than similar sets can.
 
-    Both are structs of ``n_shingles`` and ``bits``. Every bit of one map that
-    the other lacks stands for a token that the other set lacks.
+    Every bit of one map that the other lacks stands for a token that the other set lacks.
     """
-    @F.pandas_udf("boolean")
-    def compute(left: pd.DataFrame, right: pd.DataFrame) -> pd.Series:
-        maps = [np.frombuffer(b"".join(x["bits"]), np.uint8).reshape(len(x), -1) for x in (left, right)]
-        sizes = [x["n_shingles"].to_numpy() for x in (left, right)]
-        shared = -(-PERCENT * (sizes[0] + sizes[1]) // (100 + PERCENT))
-        return pd.Series(np.logical_and(*(np.bitwise_count(maps[i] & ~maps[1 - i]).sum(1, dtype=np.int64) <= sizes[i] - shared for i in (0, 1))))
-    return compute(a, b)
+    maps = [np.frombuffer(b"".join(rows[f"bits_{side}"].to_pylist()), np.uint8).reshape(rows.num_rows, -1) for side in "ab"]
+    sizes = [rows[f"n_shingles_{side}"].to_numpy() for side in "ab"]
+    shared = -(-PERCENT * (sizes[0] + sizes[1]) // (100 + PERCENT))
+    return np.logical_and(*(np.bitwise_count(maps[i] & ~maps[1 - i]).sum(1, dtype=np.int64) <= sizes[i] - shared for i in (0, 1)))
+
+
+def meet_under_others(rows: pa.RecordBatch) -> np.ndarray:
+    """Whether both documents of a pair share a first token under each further order."""
+    met = np.ones(rows.num_rows, bool)
+    for k in range(len(_OTHER_ORDERS)):
+        met &= [np.intersect1d(a, b, assume_unique=True).size > 0 for a, b in zip(*(unpacked(rows[f"first{k}_{side}"]) for side in "ab"))]
+    return met
+
+
+def similar(rows: pa.RecordBatch) -> np.ndarray:
+    return np.array([is_near(a, b) for a, b in zip(*(unpacked(rows[f"tokens_{side}"]) for side in "ab"))], bool)
 
 
 def frequency_levels(docs: DataFrame) -> np.ndarray:
@@ -139,66 +180,85 @@ def frequency_levels(docs: DataFrame) -> np.ndarray:
     """
     width = COUNTERS // SKETCH_ROWS
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.int64)
-        for batch in batches:
-            for texts in chunks(batch["text"]):
-                tokens = np.concatenate([shingle_set(t) for t in texts])
-                counts += np.bincount((tokens % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
-        yield pd.DataFrame({"part": range(SKETCH_ROWS), "counts": [c.tobytes() for c in counts.reshape(-1, width)]})
-
-    def add(rows: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(c, np.int64) for c in rows["counts"])
-        return pd.DataFrame({"part": rows["part"][:1], "counts": [total.tobytes()]})
-
-    summed = docs.select("text").mapInPandas(count, "part int, counts binary").groupBy("part").applyInPandas(add, "part int, counts binary")
+        for rows in row_groups(batches):
+            for text in rows["text"].to_pylist():
+                np.add.at(counts, (shingle_set(text) % np.uint64(COUNTERS)).astype(np.int64), 1)
+        for part in range(SKETCH_ROWS):
+            yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "counts": [counts[part * width:(part + 1) * width].tobytes()]})
+
+    def add(rows: pa.Table) -> pa.Table:
+        total = np.zeros(width, np.int64)
+        for counts in rows["counts"]:
+            total += np.frombuffer(counts.as_py(), np.int64)
+        return pa.table({"part": rows["part"][:1], "counts": [total.tobytes()]})
+
+    summed = docs.select("text").mapInArrow(count, "part int, counts binary").groupBy("part").applyInArrow(add, "part int, counts binary")
     rows = sorted(summed.collect())
     counts = np.concatenate([np.frombuffer(r.counts, np.int64) for r in rows]) if rows else np.zeros(COUNTERS, np.int64)
     usual = counts.mean() + 4 * np.sqrt(counts.mean()) + 4
     return np.ceil(np.log2(np.maximum(counts / usual, 1))).astype(np.uint8)
 
 
-def first_tokens(text: Column, levels: np.ndarray) -> Column:
-    """A document's ``size`` and its first ``tokens`` when common ones come last."""
-    @F.pandas_udf("size int, tokens array<long>")
-    def compute(texts: pd.Series) -> pd.DataFrame:
-        sets = [shingle_set(t) for t in texts]
+def first_tokens(docs: DataFrame, levels: np.ndarray) -> DataFrame:
+    """Each document's ``size`` and its first ``tokens`` when common ones come last."""
+    def derive(sets: list[np.ndarray]) -> dict:
         keys = [(levels[s % np.uint64(COUNTERS)].astype(np.uint64) << np.uint64(56)) | (s >> np.uint64(8)) for s in sets]
-        return pd.DataFrame({"size": pd.Series(map(len, sets), dtype="int32"),
-                             "tokens": pd.Series([prefix(s, k).view(np.int64) if len(s) else [] for s, k in zip(sets, keys)], dtype=object)})
-    return compute(text)
+        firsts = [prefix(s, k).view(np.int64) if len(s) else s.view(np.int64) for s, k in zip(sets, keys)]
+        starts = np.cumsum([0, *map(len, firsts)], dtype=np.int32)
+        return {"size": pa.array(map(len, sets), pa.int32()), "tokens": pa.ListArray.from_arrays(starts, np.concatenate(firsts))}
 
+    return by_text(docs, derive, "size int, tokens array<long>")
 
-def near(a: Column, b: Column) -> Column:
-    """``is_near`` for two texts. Pairs that follow each other often share a text, so the last sets are kept."""
-    @F.pandas_udf("boolean")
-    def compute(left: pd.Series, right: pd.Series) -> pd.Series:
-        set_of = lru_cache(maxsize=8)(shingle_set)
-        return pd.Series([is_near(set_of(x), set_of(y)) for x, y in zip(left, right)], dtype=bool)
-    return compute(a, b)
 
+def candidate_sets(docs: DataFrame) -> DataFrame:
+    """Each document's ``tokens``, packed, and its first ones under the further orders: ``first0``, ``first1``."""
+    def derive(sets: list[np.ndarray]) -> dict:
+        firsts = [first_under_others(s) if len(s) else [s] * len(_OTHER_ORDERS) for s in sets]
+        return {"tokens": packed(sets), **{f"first{k}": packed([f[k] for f in firsts]) for k in range(len(_OTHER_ORDERS))}}
 
-def links_between_blocks(rest: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
-    """For each document of ``rest``, one link to each other component among ``members``."""
-    found, sets = [], [shingle_set(t) for t in members["text"]]
-    if len(rest) and sets:
-        sizes = np.array([len(s) for s in sets])
-        tokens, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+    return by_text(docs, derive, "tokens binary, " + ", ".join(f"first{k} binary" for k in range(len(_OTHER_ORDERS))))
+
+
+class TokenIndex:
+    """Which of some sets hold a token."""
+
+    def __init__(self, sets: list[np.ndarray]):
+        self.count = len(sets)
+        tokens, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), list(map(len, sets)))
         order = np.argsort(tokens, kind="stable")
-        tokens, owner = tokens[order], owner[order]
+        self.tokens, self.owner = tokens[order], owner[order]
+
+    def shared(self, own: np.ndarray) -> np.ndarray:
+        """How many tokens of ``own`` each set holds."""
+        low, high = np.searchsorted(self.tokens, own, "left"), np.searchsorted(self.tokens, own, "right")
+        runs = high - low
+        at = np.repeat(low - np.cumsum(runs) + runs, runs) + np.arange(runs.sum())
+        return np.bincount(self.owner[at], minlength=self.count)
+
+
+def links_between_blocks(rest: pa.Table, members: pa.Table) -> pa.Table:
+    """For each document of ``rest``, one link to each other component among ``members``."""
+    found = []
+    if rest.num_rows and members.num_rows:
+        names = ["tokens", *(f"first{k}" for k in range(len(_OTHER_ORDERS)))]
+        sets = unpacked(members["tokens"])
+        sizes, (whole, *firsts) = np.array(list(map(len, sets))), [TokenIndex(unpacked(members[name])) for name in names]
         ids, groups = members["doc_id"].to_numpy(), members["component"].to_numpy()
-        for doc, group, text in zip(rest["doc_id"], rest["component"], rest["text"]):
-            own = shingle_set(text)
-            low, high = np.searchsorted(tokens, own, "left"), np.searchsorted(tokens, own, "right")
-            runs = high - low
-            at = np.repeat(low - np.cumsum(runs) + runs, runs) + np.arange(runs.sum())
-            shared = np.bincount(owner[at], minlength=len(sets))
-            hits = np.flatnonzero((100 * shared >= PERCENT * (len(own) + sizes - shared)) & (groups != group))
-            found += [(doc, ids[hits[i]]) for i in np.unique(groups[hits], return_index=True)[1]]
-    return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
-
-
-def links_of_the_rest(meetings: DataFrame, grouped: DataFrame, texts: DataFrame) -> DataFrame | None:
+        for doc, group, own, *own_firsts in zip(rest["doc_id"].to_pylist(), rest["component"].to_pylist(), *(unpacked(rest[name]) for name in names)):
+            met = groups != group
+            for index, first in zip(firsts, own_firsts):
+                met &= index.shared(first) > 0
+            if met.any():
+                shared = whole.shared(own)
+                hits = np.flatnonzero(met & (100 * shared >= PERCENT * (len(own) + sizes - shared)))
+                found += [(doc, ids[hits[i]]) for i in np.unique(groups[hits], return_index=True)[1]]
+    a, b = zip(*found) if found else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def links_of_the_rest(meetings: DataFrame, grouped: DataFrame, sets: DataFrame) -> DataFrame | None:
     """Links that the comparison with neighbours has left open; none if nothing is open.
 
     ``meetings`` (``token``, ``doc_id``) are the tokens at which a document had
@@ -218,7 +278,7 @@ def links_of_the_rest(meetings: DataFrame, grouped: DataFrame, texts: DataFrame)
     shape = sizes.groupBy("cluster").agg(F.max(F.struct("n", "component")).alias("largest"), F.sum("n").alias("all")).select(
         "cluster", F.col("largest.component").alias("largest"), F.ceil(F.col("all") / MEMBER_BLOCK).alias("member_blocks"),
         F.ceil((F.col("all") - F.col("largest.n")) / REST_BLOCK).alias("rest_blocks"))
-    placed = staged(members.join(shape, "cluster").join(texts, "doc_id"), "clusters")
+    placed = staged(members.join(shape, "cluster").join(sets, "doc_id"), "clusters")
 
     def blocks(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
@@ -226,11 +286,11 @@ def links_of_the_rest(meetings: DataFrame, grouped: DataFrame, texts: DataFrame)
     def own_block(count: str) -> Column:
         return F.pmod(F.xxhash64("doc_id"), F.col(count))
 
-    columns = ["cluster", "rest_block", "member_block", "doc_id", "component", "text"]
+    columns = ["cluster", "rest_block", "member_block", "component", *sets.columns]
     rest = placed.where("component <> largest").withColumns({"rest_block": own_block("rest_blocks"), "member_block": blocks("member_blocks")})
     everyone = placed.withColumns({"member_block": own_block("member_blocks"), "rest_block": blocks("rest_blocks")})
     keys = columns[:3]
-    return rest.select(columns).groupBy(keys).cogroup(everyone.select(columns).groupBy(keys)).applyInPandas(
+    return rest.select(columns).groupBy(keys).cogroup(everyone.select(columns).groupBy(keys)).applyInArrow(
         links_between_blocks, "a long, b long")
 
 
@@ -244,7 +304,7 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
     documents with the same shingles. Further columns are ignored.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    profile = staged(docs.select("doc_id", set_profile(F.col("text")).alias("p")).select("doc_id", "p.*"), "shingle-sets")
+    profile = staged(set_profiles(docs), "shingle-sets")
     same = profile.where("n_shingles > 0").groupBy("set_digest").agg(F.min("doc_id").alias("first_id"))
     alike = staged(profile.join(same, "set_digest", "left").select(
         "doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id"), "bits"), "equal-sets")
@@ -252,8 +312,7 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
         alike.where("doc_id = first_id").select("doc_id"), "doc_id", "left_anti")
     singles = docs.where("doc_id is not null").join(broadcast_if_small(staged(copies, "copies"), BROADCAST_ROWS), "doc_id", "left_anti")
 
-    tokens = singles.select("doc_id", first_tokens(F.col("text"), frequency_levels(docs)).alias("first")).select(
-        "doc_id", "first.size", F.explode("first.tokens").alias("token"))
+    tokens = first_tokens(singles, frequency_levels(docs)).select("doc_id", "size", F.explode("tokens").alias("token"))
     at_token = Window.partitionBy("token")
     in_order = at_token.orderBy("size", "doc_id")
     met = staged(tokens.withColumn("company", F.count(F.lit(1)).over(at_token)).where("company > 1").select(
@@ -262,19 +321,17 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
     pairs = (met.select("doc_id", "size", F.explode("before").alias("other"))
                    .where(f"100 * other.size >= {PERCENT} * size and other.doc_id <> doc_id")
                    .select(F.least("doc_id", "other.doc_id").alias("a"), F.greatest("doc_id", "other.doc_id").alias("b")).distinct())
-    maps = alike.where("doc_id = first_id").select("doc_id", F.struct("n_shingles", "bits").alias("map"))
-    pairs = staged(pairs.join(maps.select(F.col("doc_id").alias("a"), F.col("map").alias("map_a")), "a")
-                   .join(maps.select(F.col("doc_id").alias("b"), F.col("map").alias("map_b")), "b")
-                   .where(may_be_near(F.col("map_a"), F.col("map_b"))).select("a", "b").distinct(), "pairs")
+    maps = alike.where("doc_id = first_id").select("doc_id", "n_shingles", "bits")
+    pairs = staged(kept_pairs(with_both(pairs, maps, "n_shingles", "bits"), may_be_near, "bits_a").distinct(), "pairs")
 
     wanted = staged(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).union(
         met.where(f"company > {COMPANY}").select("doc_id")).distinct(), "candidates")
-    texts = staged(singles.join(broadcast_if_small(wanted, BROADCAST_ROWS), "doc_id", "left_semi"), "candidate-texts")
-    compared = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").join(
-        texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-    links = staged(compared.where(near(F.col("text_a"), F.col("text_b"))).select("a", "b"), "links")
+    sets = staged(candidate_sets(singles.join(broadcast_if_small(wanted, BROADCAST_ROWS), "doc_id", "left_semi")), "candidate-sets")
+    firsts = [f"first{k}" for k in range(len(_OTHER_ORDERS))]
+    met_everywhere = staged(kept_pairs(with_both(pairs, sets, *firsts), meet_under_others, "first0_a"), "pairs-under-all-orders")
+    links = staged(kept_pairs(with_both(met_everywhere, sets, "tokens"), similar, "tokens_a"), "links")
     grouped = components(links)
-    more = links_of_the_rest(met.where(f"company > {COMPANY}").select("token", "doc_id"), grouped, texts)
+    more = links_of_the_rest(met.where(f"company > {COMPANY}").select("token", "doc_id"), grouped, sets)
     if more is not None:
         grouped = components(grouped.select(F.col("node").alias("a"), F.col("component").alias("b")).union(staged(more, "further-links")))
     return alike.join(grouped, alike["first_id"] == grouped["node"], "left").select(

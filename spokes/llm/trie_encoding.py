@@ -26,7 +26,7 @@ from spokes.llm.vocabulary import Vocabulary, read_vocabulary
 #: How vocabularies with word ends cut a lower-case text; white space falls away.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 #: Words and pairs of tokens remembered by a task: bounds on memory only.
-REMEMBERED = 200_000
+REMEMBERED = 400_000
 NEVER = 1 << 60
 #: Versions of Unicode differ on new characters; these follow the one that vocabularies of this kind are used with.
 COMPOSE, LOWER_CASE = normalizers.NFC(), normalizers.Lowercase()
