@@ -17,7 +17,7 @@ all others they can meet, in blocks.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 from hashlib import blake2b
 
 import numpy as np
@@ -50,6 +50,8 @@ _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
 _BYTE_CODES = np.random.default_rng(5).integers(1, 2 ** 63, 256, np.uint64)
 #: Multipliers that put the tokens in further orders.
 _OTHER_ORDERS = [np.uint64(0xD6E8FEB86659FD93), np.uint64(0xA0761D6478BD642F)]
+#: Columns with a document's first tokens under these orders.
+FIRSTS = [f"first{k}" for k in range(len(_OTHER_ORDERS))]
 
 
 @lru_cache(maxsize=2)
@@ -89,8 +91,8 @@ def prefix(tokens: np.ndarray, order: np.ndarray) -> np.ndarray:
 
 
 def first_under_others(tokens: np.ndarray) -> list[np.ndarray]:
-    """A set's first tokens under each further order."""
-    return [np.sort(prefix(tokens, tokens * order)) for order in _OTHER_ORDERS]
+    """A set's first tokens under each further order, cut to 32 bits."""
+    return [np.unique((prefix(tokens, tokens * order) >> np.uint64(32)).astype(np.uint32)) for order in _OTHER_ORDERS]
 
 
 def is_near(a: np.ndarray, b: np.ndarray) -> bool:
@@ -114,8 +116,8 @@ def packed(arrays: list[np.ndarray]) -> pa.Array:
     return pa.array([a.tobytes() for a in arrays], pa.binary())
 
 
-def unpacked(column: pa.Array) -> list[np.ndarray]:
-    return [np.frombuffer(x, np.uint64) for x in column.to_pylist()]
+def unpacked(column: pa.Array, kind: type = np.uint64) -> list[np.ndarray]:
+    return [np.frombuffer(x, kind) for x in column.to_pylist()]
 
 
 def set_profiles(docs: DataFrame) -> DataFrame:
@@ -159,12 +161,10 @@ def may_be_near(rows: pa.RecordBatch) -> np.ndarray:
     return np.logical_and(*(np.bitwise_count(maps[i] & ~maps[1 - i]).sum(1, dtype=np.int64) <= sizes[i] - shared for i in (0, 1)))
 
 
-def meet_under_others(rows: pa.RecordBatch) -> np.ndarray:
-    """Whether both documents of a pair share a first token under each further order."""
-    met = np.ones(rows.num_rows, bool)
-    for k in range(len(_OTHER_ORDERS)):
-        met &= [np.intersect1d(a, b, assume_unique=True).size > 0 for a, b in zip(*(unpacked(rows[f"first{k}_{side}"]) for side in "ab"))]
-    return met
+def share_first_token(rows: pa.RecordBatch, name: str) -> np.ndarray:
+    """Whether both documents of a pair hold a common token among their first ones."""
+    firsts = (unpacked(rows[f"{name}_{side}"], np.uint32) for side in "ab")
+    return np.array([np.intersect1d(a, b, assume_unique=True).size > 0 for a, b in zip(*firsts)], bool)
 
 
 def similar(rows: pa.RecordBatch) -> np.ndarray:
@@ -213,12 +213,12 @@ def first_tokens(docs: DataFrame, levels: np.ndarray) -> DataFrame:
 
 
 def candidate_sets(docs: DataFrame) -> DataFrame:
-    """Each document's ``tokens``, packed, and its first ones under the further orders: ``first0``, ``first1``."""
+    """Each document's ``tokens``, packed, and its first ones under each further order."""
     def derive(sets: list[np.ndarray]) -> dict:
         firsts = [first_under_others(s) if len(s) else [s] * len(_OTHER_ORDERS) for s in sets]
-        return {"tokens": packed(sets), **{f"first{k}": packed([f[k] for f in firsts]) for k in range(len(_OTHER_ORDERS))}}
+        return {"tokens": packed(sets), **{name: packed([f[k] for f in firsts]) for k, name in enumerate(FIRSTS)}}
 
-    return by_text(docs, derive, "tokens binary, " + ", ".join(f"first{k} binary" for k in range(len(_OTHER_ORDERS))))
+    return by_text(docs, derive, "tokens binary, " + ", ".join(f"{name} binary" for name in FIRSTS))
 
 
 class TokenIndex:
@@ -242,11 +242,11 @@ def links_between_blocks(rest: pa.Table, members: pa.Table) -> pa.Table:
     """For each document of ``rest``, one link to each other component among ``members``."""
     found = []
     if rest.num_rows and members.num_rows:
-        names = ["tokens", *(f"first{k}" for k in range(len(_OTHER_ORDERS)))]
+        names = {"tokens": np.uint64, **dict.fromkeys(FIRSTS, np.uint32)}
         sets = unpacked(members["tokens"])
-        sizes, (whole, *firsts) = np.array(list(map(len, sets))), [TokenIndex(unpacked(members[name])) for name in names]
+        sizes, (whole, *firsts) = np.array(list(map(len, sets))), [TokenIndex(unpacked(members[name], kind)) for name, kind in names.items()]
         ids, groups = members["doc_id"].to_numpy(), members["component"].to_numpy()
-        for doc, group, own, *own_firsts in zip(rest["doc_id"].to_pylist(), rest["component"].to_pylist(), *(unpacked(rest[name]) for name in names)):
+        for doc, group, own, *own_firsts in zip(rest["doc_id"].to_pylist(), rest["component"].to_pylist(), *(unpacked(rest[name], kind) for name, kind in names.items())):
             met = groups != group
             for index, first in zip(firsts, own_firsts):
                 met &= index.shared(first) > 0
@@ -327,9 +327,9 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
     wanted = staged(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).union(
         met.where(f"company > {COMPANY}").select("doc_id")).distinct(), "candidates")
     sets = staged(candidate_sets(singles.join(broadcast_if_small(wanted, BROADCAST_ROWS), "doc_id", "left_semi")), "candidate-sets")
-    firsts = [f"first{k}" for k in range(len(_OTHER_ORDERS))]
-    met_everywhere = staged(kept_pairs(with_both(pairs, sets, *firsts), meet_under_others, "first0_a"), "pairs-under-all-orders")
-    links = staged(kept_pairs(with_both(met_everywhere, sets, "tokens"), similar, "tokens_a"), "links")
+    for name in FIRSTS:
+        pairs = kept_pairs(with_both(pairs, sets, name), partial(share_first_token, name=name), f"{name}_a")
+    links = staged(kept_pairs(with_both(pairs, sets, "tokens"), similar, "tokens_a"), "links")
     grouped = components(links)
     more = links_of_the_rest(met.where(f"company > {COMPANY}").select("token", "doc_id"), grouped, sets)
     if more is not None:
