@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -75,12 +76,18 @@ class Tokenizers:
 _ENCODERS: dict[str, tuple[tiktoken.Encoding, sentencepiece.SentencePieceProcessor]] = {}
 
 
+@lru_cache(maxsize=1)
+def _marked_ids(count: int) -> list[str]:
+    """The text of every id followed by each of the three marks."""
+    return [f"{i}{mark}" for mark in ",|;" for i in range(count)]
+
+
 class Alignment:
     """The aligned tokens of some documents, one after the other."""
 
     def __init__(self, a_ids: list[np.ndarray], b_ids: list[np.ndarray], sizes: tuple[np.ndarray, np.ndarray]):
         self.a, self.b = np.concatenate(a_ids).astype(np.int64), np.concatenate(b_ids).astype(np.int64)
-        self.width = len(sizes[1])
+        self.vocabulary, self.width = len(sizes[0]), len(sizes[1])
         self.n_a, self.n_b = np.array([len(x) for x in a_ids]), np.array([len(x) for x in b_ids])
         ends = np.cumsum(sizes[0][self.a]), np.cumsum(sizes[1][self.b])
         common = np.intersect1d(*ends, assume_unique=True)
@@ -89,9 +96,10 @@ class Alignment:
         #: The group at which each document ends.
         self.group_ends = np.r_[0, self.group_a + 1][np.cumsum(self.n_a)]
 
-    def per_document(self, values: np.ndarray) -> np.ndarray:
-        """Sums over each document's groups."""
-        return np.diff(np.r_[0, np.cumsum(values)][self.group_ends], prepend=0)
+    def per_document(self, values: np.ndarray, group: np.ndarray | None = None) -> np.ndarray:
+        """Sums over each document's groups; of several values a group, ``group`` tells whose they are, in order."""
+        ends = self.group_ends if group is None else np.searchsorted(group, self.group_ends)
+        return np.diff(np.r_[0, np.cumsum(values)][ends], prepend=0)
 
     def links(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The group, the pair and the number of all links; a pair is one integer made of both ids."""
@@ -112,8 +120,8 @@ class Alignment:
 
     def texts(self) -> list[str]:
         """Each document's groups: ``a1,a2|b1;a3|b2,b3``, ids in order."""
-        marks = [f"{i}{mark}" for mark in ",|;" for i in range(max(self.a.max(initial=0), self.b.max(initial=0)) + 1)]
-        step = len(marks) // 3
+        step = max(self.vocabulary, self.width)
+        marks = _marked_ids(step)
         codes = np.empty(len(self.a) + len(self.b), np.int64)
         last_a, last_b = (np.diff(g, append=-1) != 0 for g in (self.group_a, self.group_b))
         codes[np.arange(len(self.a)) + (np.cumsum(self.in_b) - self.in_b)[self.group_a]] = self.a + step * last_a
@@ -244,11 +252,8 @@ def align_documents(docs: DataFrame, byte_file: str, piece_file: str) -> DataFra
                 slots = table.slots(pairs, pairs // width % BUCKETS)
                 here = slots >= 0
                 group, pairs, times, found = group[here], pairs[here], times[here], known[slots[here]]
-                sums = []
-                for column, weights in (("n_best", times * (found == best[pairs // width])), ("count_sum", times * found)):
-                    total = np.zeros(len(alignment.in_a), np.int64)
-                    np.add.at(total, group, weights)
-                    sums.append(rows[column].to_numpy() + alignment.per_document(total))
+                sums = [rows[column].to_numpy() + alignment.per_document(weights, group) for column, weights in (
+                    ("n_best", times * (found == best[pairs // width])), ("count_sum", times * found))]
                 if last:
                     numbers = [alignment.n_a, alignment.n_b, np.diff(alignment.group_ends, prepend=0),
                                alignment.per_document(alignment.in_a * alignment.in_b), *sums]
