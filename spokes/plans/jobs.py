@@ -90,7 +90,7 @@ def load_trip_history(spark: SparkSession, input_path: str, root: str,
         source = new_trip_files(spark, input_path, spark.read.parquet(root).select("file_path").distinct(), name_glob)
         if not source:
             return loaded_trips(spark, root)
-    decoded = trip_ops.decode_trips(read_trip_lines(spark, source, name_glob, blank=True))
+    decoded = trip_ops.decode_trips(read_trip_lines(spark, source, name_glob))
     outcome = F.when(F.col("reason").isNull(), F.lit("trip")).otherwise(F.lit("reject"))
     rows = decoded.select(
         "file_path", "file_name", *TRIP_COLUMNS,

@@ -1,17 +1,20 @@
-"""Landed trip CSV files, read as raw lines with each file's header dropped.
-
-Lines are read with Spark's CSV reader set up as a plain line reader: one
-string column, no quoting, an unlikely separator, ``header`` on. The reader
-then drops exactly the first line of every file (also when the file is split
-across tasks), while a header repeated mid-file stays a line and is rejected
-later by the decoder. That reader passes over blank lines; where every line
-must be accounted for, they are read with the text source and added. Files are
-selected by name with ``pathGlobFilter``, in subfolders too.
+"""Landed trip CSV files, read as raw lines without each file's first one.
+
+The text source reads the lines, in subfolders too, and large files in several
+tasks. The part of a file that begins at its first byte holds the first line,
+which is dropped whatever it says, be it a header or blank. A header repeated
+further down stays a line and is rejected later by the decoder, as are blank
+lines. Files are selected by name with ``pathGlobFilter``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokes.operators import trips as trip_ops
@@ -20,50 +23,42 @@ from spokes.session import any_file_matches
 from spokes.sinks.quarantine import stage_outcomes
 
 TRIP_FILE_GLOB = "*tripdata.csv"
-_LINE_SCHEMA = "line string, _corrupt_record string"
-_LINE_OPTIONS = {
-    "header": "true",
-    "sep": "\u0001\u0002",
-    "quote": "",
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_corrupt_record",
-    "encoding": "UTF-8",
-}
-#: What the CSV reader passes over: nothing but spaces and control characters.
-_BLANK = r"\A[\x00-\x20]*\z"
+_LINES = "file_path string, file_name string, line string"
 
 
 def _choice(name_glob: str | None) -> dict[str, str]:
     return {"recursiveFileLookup": "true"} | ({"pathGlobFilter": name_glob} if name_glob else {})
 
 
-def _of_file(line: Column) -> list[Column]:
-    return [F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_name").alias("file_name"), line.alias("line")]
+def _without_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop the row at which each file's first part begins. A part's rows follow each other."""
+    before = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        paths = batch["file_path"]
+        changed = pc.not_equal(paths[1:], paths[:-1]).to_numpy(zero_copy_only=False)
+        begins = np.r_[paths[0].as_py() != before, changed] & (batch["start"].to_numpy() == 0)
+        before = paths[-1].as_py()
+        yield batch.select(["file_path", "file_name", "line"]).filter(pa.array(~begins))
 
 
-def _lines(reader, path: str | list[str], name_glob: str | None, header: bool) -> DataFrame:
-    options = _LINE_OPTIONS | _choice(name_glob) | {"header": str(header).lower()}
-    df = reader.schema(_LINE_SCHEMA).options(**options).csv(path)
-    return df.select(_of_file(F.coalesce(F.col("_corrupt_record"), F.col("line"))))
+def _lines(reader, path: str | list[str], name_glob: str | None) -> DataFrame:
+    rows = reader.options(**_choice(name_glob)).text(path).select(
+        F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_name").alias("file_name"),
+        F.col("value").alias("line"), F.col("_metadata.file_block_start").alias("start"))
+    return rows.mapInArrow(_without_first_lines, _LINES)
 
 
-def read_trip_lines(spark: SparkSession, path: str | list[str], name_glob: str | None = TRIP_FILE_GLOB,
-                    header: bool = True, blank: bool = False) -> DataFrame:
+def read_trip_lines(spark: SparkSession, path: str | list[str], name_glob: str | None = TRIP_FILE_GLOB) -> DataFrame:
     """(file_path, file_name, line) for every line of the matching files but the first.
 
-    ``blank`` adds the blank lines, at the price of a second scan; they never
-    give a trip. A blank line on top of a file does not count as its first.
     Raises ``FileNotFoundError`` when no file name below a folder matches; a list
     is taken for files known to exist.
     """
     if isinstance(path, str) and not any_file_matches(spark, path, name_glob):
         raise FileNotFoundError(f"no file matching {name_glob!r} under {path}")
-    lines = _lines(spark.read, path, name_glob, header)
-    if blank:
-        text = spark.read.options(**_choice(name_glob)).text(path)
-        lines = lines.union(text.select(_of_file(F.col("value"))).where(F.col("line").rlike(_BLANK)))
-    return lines
+    return _lines(spark.read, path, name_glob)
 
 
 def new_trip_files(spark: SparkSession, path: str, loaded: DataFrame,
@@ -77,12 +72,12 @@ def new_trip_files(spark: SparkSession, path: str, loaded: DataFrame,
 
 
 def stream_trip_lines(spark: SparkSession, path: str, files_per_trigger: int | None = 1,
-                      name_glob: str | None = TRIP_FILE_GLOB, header: bool = True) -> DataFrame:
+                      name_glob: str | None = TRIP_FILE_GLOB) -> DataFrame:
     """The same lines as a stream; each file arrives whole and once."""
     reader = spark.readStream
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return _lines(reader, path, name_glob, header)
+    return _lines(reader, path, name_glob)
 
 
 def scan_trips(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -98,7 +93,7 @@ def read_trip_csv(spark: SparkSession, path: str, name_glob: str | None = TRIP_F
     outcome (its reject side, with file, line and reason, is the quarantine)
     and the trips are read from it; without, the scan stays lazy.
     """
-    lines = read_trip_lines(spark, path, name_glob, blank=staging is not None)
+    lines = read_trip_lines(spark, path, name_glob)
     if staging:
         trips, _ = stage_outcomes(trip_ops.decode_trips(lines), staging,
                                   reject_keep=("file_name", "line"))
