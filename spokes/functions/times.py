@@ -1,4 +1,4 @@
-"""Parsing and rendering of the two time formats in the data. All UTC."""
+"""Parsing and rendering of the two time formats in the data. All UTC, unless a feed has a zone of its own."""
 
 from __future__ import annotations
 
@@ -27,10 +27,15 @@ def format_trip_time(ts: Column) -> Column:
     return F.date_format(ts, TRIP_TIME_FORMAT)
 
 
-def parse_feed_time(text: Column) -> Column:
-    """12-hour time with AM/PM honoured; an hour above 12 is taken as is."""
-    return F.coalesce(F.try_to_timestamp(text, F.lit(FEED_TIME_12H)),
-                      F.try_to_timestamp(text, F.lit(FEED_TIME_24H)))
+def parse_feed_time(text: Column, zone: str = "UTC") -> Column:
+    """12-hour time with AM/PM honoured; an hour above 12 is taken as is.
+
+    The text is a local time of ``zone``. Of a time that the clock shows twice
+    the earlier instant is meant; one that it skips moves forward by the gap.
+    """
+    shown = F.coalesce(F.try_to_timestamp(text, F.lit(FEED_TIME_12H)),
+                       F.try_to_timestamp(text, F.lit(FEED_TIME_24H)))
+    return shown if zone == "UTC" else F.to_utc_timestamp(shown, zone)
 
 
 def format_feed_time(ts: Column) -> Column:

@@ -28,7 +28,7 @@ def _with_corrupt(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
 
 
-def _typed_property(raw: Column, kind: T.DataType) -> Column:
+def _typed_property(raw: Column, kind: T.DataType, feed_tz: str = "UTC") -> Column:
     if isinstance(kind, T.IntegerType):
         return F.coalesce(raw.try_cast("int"), raw.try_cast("decimal(20,4)").try_cast("int"), F.lit(0))
     if isinstance(kind, T.FloatType):
@@ -36,7 +36,7 @@ def _typed_property(raw: Column, kind: T.DataType) -> Column:
     if isinstance(kind, T.BooleanType):
         return tx.lenient_bool(raw)
     if isinstance(kind, T.TimestampType):
-        return times.parse_feed_time(raw)
+        return times.parse_feed_time(raw, feed_tz)
     return raw
 
 
@@ -47,12 +47,13 @@ def typed_station(raw: Column) -> Column:
 
 
 def decode_feeds(fetches: DataFrame, body: str = "body",
-                 keep: Sequence[str] = ("fetch_id",)) -> DataFrame:
+                 keep: Sequence[str] = ("fetch_id",), feed_tz: str = "UTC") -> DataFrame:
     """Parse snapshot bodies: ``keep``, corrupt, execution_time, stations.
 
     ``stations`` is the array of raw station structs (every property as its
     JSON text) in list order; it is null for a corrupt body and empty for an
     empty list. Typing happens after exploding, as plain column expressions.
+    ``feed_tz`` is the zone of the feed's local times.
     """
     parsed = F.from_json(F.col(body), _with_corrupt(RAW_FEED_SCHEMA),
                          {"columnNameOfCorruptRecord": CORRUPT})
@@ -61,7 +62,7 @@ def decode_feeds(fetches: DataFrame, body: str = "body",
     corrupt = ~F.col("_whole") | doc[CORRUPT].isNotNull()
     return staged.select(
         *keep, corrupt.alias("corrupt"),
-        F.when(~corrupt, times.parse_feed_time(doc["executionTime"])).alias("execution_time"),
+        F.when(~corrupt, times.parse_feed_time(doc["executionTime"], feed_tz)).alias("execution_time"),
         F.when(~corrupt, F.coalesce(doc["stationBeanList"], F.array())).alias("stations"))
 
 
@@ -90,12 +91,21 @@ def corrupt_body(body: Column) -> Column:
     return ~one_object(body) | doc[CORRUPT].isNotNull()
 
 
-def explode_feeds(decoded: DataFrame, keep: Sequence[str] = ("fetch_id",)) -> DataFrame:
-    """One typed row per station of each decoded snapshot; an empty list adds nothing."""
-    raw = (decoded.where(~F.col("corrupt"))
-           .select(*keep, "execution_time", F.inline("stations")))
+def explode_feeds(decoded: DataFrame, keep: Sequence[str] = ("fetch_id",), feed_tz: str = "UTC",
+                  place: str | None = None) -> DataFrame:
+    """One typed row per station of each decoded snapshot; an empty list adds nothing.
+
+    ``place`` names a column for the station's place in its list, counted from 0.
+    """
+    good = decoded.where(~F.col("corrupt"))
+    if place:
+        raw = good.select(*keep, "execution_time", F.posexplode("stations").alias(place, "station")).select(
+            *keep, "execution_time", place, "station.*")
+        keep = (*keep, place)
+    else:
+        raw = good.select(*keep, "execution_time", F.inline("stations"))
     return raw.select(*keep, "execution_time",
-                      *[_typed_property(F.col(prop), kind).alias(col)
+                      *[_typed_property(F.col(prop), kind, feed_tz).alias(col)
                         for prop, col, kind in STATION_FIELDS])
 
 

@@ -26,6 +26,13 @@ def departure_events(trips: DataFrame) -> DataFrame:
                         F.col("start_time").alias("event_time"))
 
 
+def arrival_events(trips: DataFrame) -> DataFrame:
+    """An arrival per trip: end station name, the flag false, end time."""
+    return trips.select(F.col("end_station_name").alias("station_name"),
+                        F.lit(False).alias("is_start"),
+                        F.col("end_time").alias("event_time"))
+
+
 def sliding_windows(df: DataFrame, time_col: str = "start_time",
                     size: str = WINDOW_SIZE, slide: str = WINDOW_SLIDE) -> DataFrame:
     """One row per (row, window containing its time): time, window start, end."""
