@@ -36,8 +36,8 @@ PERCENT = 75
 COUNTERS, SKETCH_ROWS = 1 << 21, 64
 #: Up to this many documents at one token are all compared; of more, each with some neighbours.
 COMPANY, NEIGHBOURS = 64, 4
-#: Bits of the map by which most pairs are ruled out before their sets are fetched.
-MAP_BITS = 2048
+#: The maps by which most pairs are ruled out before their sets are fetched have at least so many bits, and so many a token.
+MAP_BITS, TOKEN_BITS = 1024, 4
 #: Documents in a block of the comparison of the rest: outside the largest component, and all.
 REST_BLOCK, MEMBER_BLOCK = 128, 512
 #: Most ids that are sent to every task; beyond that the join shuffles.
@@ -123,8 +123,8 @@ def unpacked(column: pa.Array, kind: type = np.uint64) -> list[np.ndarray]:
 def set_profiles(docs: DataFrame) -> DataFrame:
     """The size of each text's shingle set, a digest that equal sets share, and the set's bit map."""
     def bit_map(tokens: np.ndarray) -> np.ndarray:
-        bits = np.zeros(MAP_BITS, bool)
-        bits[(tokens >> np.uint64(20)) % np.uint64(MAP_BITS)] = True
+        bits = np.zeros(max(MAP_BITS, 1 << (TOKEN_BITS * len(tokens)).bit_length()), bool)
+        bits[(tokens >> np.uint64(20)) % np.uint64(len(bits))] = True
         return np.packbits(bits)
 
     def derive(sets: list[np.ndarray]) -> dict:
@@ -144,21 +144,31 @@ def kept_pairs(pairs: DataFrame, keep: Callable[[pa.RecordBatch], np.ndarray], c
 
 
 def with_both(pairs: DataFrame, docs: DataFrame, *columns: str) -> DataFrame:
-    """Pairs with the ``columns`` of both documents, named ``<column>_a`` and ``<column>_b``."""
-    for side in "ab":
-        pairs = pairs.join(docs.select(F.col("doc_id").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in columns)), side)
-    return pairs
+    """Pairs with the ``columns`` of both documents, named ``<column>_a`` and ``<column>_b``.
+
+    A small table of pairs goes to where the first documents lie, so that only
+    their rows, and the second documents', are shuffled.
+    """
+    def side(name: str) -> DataFrame:
+        return docs.select(F.col("doc_id").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in columns))
+
+    return side("a").join(broadcast_if_small(pairs, BROADCAST_ROWS), "a").join(side("b"), "b")
 
 
 def may_be_near(rows: pa.RecordBatch) -> np.ndarray:
     """False only for sets whose bit maps differ more than similar sets can.
 
-    Every bit of one map that the other lacks stands for a token that the other set lacks.
+    Every bit of one map that the other lacks stands for a token that the other
+    set lacks. Map lengths are powers of two; a longer map is folded to the shorter.
     """
-    maps = [np.frombuffer(b"".join(rows[f"bits_{side}"].to_pylist()), np.uint8).reshape(rows.num_rows, -1) for side in "ab"]
-    sizes = [rows[f"n_shingles_{side}"].to_numpy() for side in "ab"]
-    shared = -(-PERCENT * (sizes[0] + sizes[1]) // (100 + PERCENT))
-    return np.logical_and(*(np.bitwise_count(maps[i] & ~maps[1 - i]).sum(1, dtype=np.int64) <= sizes[i] - shared for i in (0, 1)))
+    def differ_little(a: np.ndarray, b: np.ndarray, size_a: int, size_b: int) -> bool:
+        width = min(len(a), len(b))
+        a, b = (np.bitwise_or.reduce(bits.reshape(-1, width)) for bits in (a, b))
+        shared = -(-PERCENT * (size_a + size_b) // (100 + PERCENT))
+        return np.bitwise_count(a & ~b).sum() <= size_a - shared and np.bitwise_count(b & ~a).sum() <= size_b - shared
+
+    maps = (unpacked(rows[f"bits_{side}"]) for side in "ab")
+    return np.array([differ_little(*pair) for pair in zip(*maps, *(rows[f"n_shingles_{side}"].to_pylist() for side in "ab"))], bool)
 
 
 def share_first_token(rows: pa.RecordBatch, name: str) -> np.ndarray:
@@ -258,6 +268,17 @@ def links_between_blocks(rest: pa.Table, members: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
+def linked(pairs: DataFrame, sets: DataFrame, grouped: DataFrame | None = None) -> DataFrame:
+    """The components that the similar ones among ``pairs`` form, together with those already ``grouped``."""
+    pairs = staged(pairs, "pairs-to-compare")
+    links = staged(kept_pairs(with_both(pairs, sets, "tokens"), similar, "tokens_a"), "links")
+    if grouped is not None:
+        if links.isEmpty():
+            return grouped
+        links = links.union(grouped.select(F.col("node").alias("a"), F.col("component").alias("b")))
+    return components(links)
+
+
 def links_of_the_rest(meetings: DataFrame, grouped: DataFrame, sets: DataFrame) -> DataFrame | None:
     """Links that the comparison with neighbours has left open; none if nothing is open.
 
@@ -321,6 +342,7 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
     pairs = (met.select("doc_id", "size", F.explode("before").alias("other"))
                    .where(f"100 * other.size >= {PERCENT} * size and other.doc_id <> doc_id")
                    .select(F.least("doc_id", "other.doc_id").alias("a"), F.greatest("doc_id", "other.doc_id").alias("b")).distinct())
+    pairs = staged(pairs, "met-pairs")
     maps = alike.where("doc_id = first_id").select("doc_id", "n_shingles", "bits")
     pairs = staged(kept_pairs(with_both(pairs, maps, "n_shingles", "bits"), may_be_near, "bits_a").distinct(), "pairs")
 
@@ -328,9 +350,13 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
         met.where(f"company > {COMPANY}").select("doc_id")).distinct(), "candidates")
     sets = staged(candidate_sets(singles.join(broadcast_if_small(wanted, BROADCAST_ROWS), "doc_id", "left_semi")), "candidate-sets")
     for name in FIRSTS:
-        pairs = kept_pairs(with_both(pairs, sets, name), partial(share_first_token, name=name), f"{name}_a")
-    links = staged(kept_pairs(with_both(pairs, sets, "tokens"), similar, "tokens_a"), "links")
-    grouped = components(links)
+        pairs = staged(kept_pairs(with_both(pairs, sets, name), partial(share_first_token, name=name), f"{name}_a"), "pairs-under-an-order")
+    # One pair a document links most near copies; after that only pairs between two components are open.
+    grouped = linked(pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), sets)
+    parts = [grouped.select(F.col("node").alias(side), F.col("component").alias(f"component_{side}")) for side in "ab"]
+    still_open = pairs.join(parts[0], "a", "left").join(parts[1], "b", "left").where(
+        "coalesce(component_a, a) <> coalesce(component_b, b)").select("a", "b")
+    grouped = linked(still_open, sets, grouped)
     more = links_of_the_rest(met.where(f"company > {COMPANY}").select("token", "doc_id"), grouped, sets)
     if more is not None:
         grouped = components(grouped.select(F.col("node").alias("a"), F.col("component").alias("b")).union(staged(more, "further-links")))
