@@ -17,17 +17,18 @@ from pyspark.sql import Window
 
 from spokes.session import staged
 
-TITLES = ["Mr", "Mrs", "Ms", "Herr", "Frau", "Monsieur", "Madame", "Señor", "Señora", "Господин", "Госпожа"]
+TITLES = ["Mr", "Mrs", "Ms", "Herr", "Frau", "Monsieur", "Madame", "Señor", "Señora", "Господин", "Госпожа", "Dr", "Prof"]
 #: A capitalised word, and a title with one or two of them.
 NAME = r"\p{Lu}\p{L}*\p{Ll}(?!\p{L})"
 ANY_TITLE = "|".join(sorted(TITLES, key=len, reverse=True))
-TITLED = rf"(?<!\p{{L}})(?:{ANY_TITLE})\.? {NAME}(?: (?!(?:{ANY_TITLE})(?!\p{{L}})){NAME})?"
+NO_TITLE = rf"(?!(?:{ANY_TITLE})(?!\p{{L}}))"
+TITLED = rf"(?<!\p{{L}})(?:{ANY_TITLE})\.? {NO_TITLE}{NAME}(?: {NO_TITLE}{NAME})?"
 #: Kinds other than names, in the order in which they are tried.
 KINDS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
-    "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
-    "phone": r"(?<![\d+])\+?(?:\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]?\d{3}[ .-]\d{4}(?!\d)",
+    "card": r"(?<![\d-])(?:[3-6]\d{12,18}|\d{4}(?: \d{4}){2,3} \d{1,7}|\d{4}(?:-\d{4}){2,3}-\d{1,7}|3\d{3}[ -]\d{6}[ -]\d{5})(?![\d-])",
+    "phone": r"(?<![\w+])\+\d(?:[ .()-]{0,2}\d){7,14}(?!\d)|(?<![\d+])\+?(?:\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]?\d{3}[ .-]\d{4}(?!\d)",
 }
 ANY = "|".join(f"(?:{p})" for p in KINDS.values())
 #: The same and every capitalised word that doesn't begin an e-mail address.
@@ -46,10 +47,11 @@ SAME_LENGTH_DRAWS = 4
 
 
 def kind_of(found: Column) -> Column:
-    """The first kind whose pattern fits a whole match."""
+    """The first kind whose pattern fits a whole match; of card numbers the check sum must hold too."""
     kind = F.lit(None).cast("string")
     for name, pattern in reversed(KINDS.items()):
-        kind = F.when(found.rlike(f"^(?:{pattern})$"), name).otherwise(kind)
+        fits = found.rlike(f"^(?:{pattern})$")
+        kind = F.when(fits & F.call_function("luhn_check", F.regexp_replace(found, r"\D", "")) if name == "card" else fits, name).otherwise(kind)
     return kind
 
 
@@ -154,10 +156,13 @@ def titled_names(texts: DataFrame) -> DataFrame:
     """``text_key``, ``found``, ``name_kind`` and ``name`` of each word that is part of a titled name in a text.
 
     A word that is both a family and a given name in one text counts as the family name.
+    After a title that both men and women have, common women's names tell the gender.
     """
     split_names = F.transform(F.regexp_extract_all("text", F.lit(TITLED), F.lit(0)), lambda name: F.split(name, " "))
     parts = texts.where("has_names").select("text_key", F.explode(split_names).alias("words"))
-    given = F.when(F.regexp_replace(F.col("words")[0], r"\.$", "").isin(FEMALE), "woman").otherwise("man")
+    women = [name for (_, gender), names in GIVEN.items() if gender == "f" for name in names]
+    is_woman = F.regexp_replace(F.col("words")[0], r"\.$", "").isin(FEMALE) | F.col("words")[1].isin(women)
+    given = F.when(is_woman, "woman").otherwise("man")
     named = parts.select("text_key", given.alias("given"), F.size("words").alias("n"), F.posexplode("words").alias("i", "found")).where("i > 0")
     kinds = named.withColumn("name_kind", F.when(F.col("i") == F.col("n") - 1, "family").otherwise(F.col("given")))
     return kinds.groupBy("text_key", "found").agg(F.min("name_kind").alias("name_kind")).withColumn("name", identity(F.col("name_kind"), F.col("found")))

@@ -62,6 +62,25 @@ def test_short_numbers_do_not_run_out(spark):
     assert len(rows) == len({r.surrogate for r in rows}) == 100 and all(len(r.surrogate) > 2 for r in rows)
 
 
+def test_dates_and_long_numbers_stay(spark):
+    """Made-up numbers that are no cards: dates, times in milliseconds, ids, and a card whose check sum fails."""
+    text = "open 2016-09-01 2016-09-02, at 1472688000000 ms, order 9000000000000007, 4111 1111 1111 1112, 12345678901234567890"
+    rows = replace_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string"), "k").collect()
+    assert [(r.text, r.n_replaced) for r in rows] == [(text, 0)]
+
+
+def test_cards_phones_and_academic_titles(spark):
+    """Made-up personal data in the forms of several countries."""
+    texts = ["5500005555555559", "3400 000000 00009", "+49 30 1234567", "+44 20 7946 0958", "Dr. Miller", "Prof. Dr. Anna Weber"]
+    got = {r.doc_id: r for r in replace_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "k").collect()}
+    shape = lambda t: re.sub(r"\d", "0", t)
+    for i in range(4):
+        assert got[i].text != texts[i] and shape(got[i].text) == shape(texts[i]) and got[i].n_replaced == 1
+    assert all(_luhn(re.sub(r"\D", "", got[i].text)) for i in (0, 1))
+    assert re.fullmatch(r"Dr\. (?!Miller)[A-Z]\w+", got[4].text)
+    assert re.fullmatch(r"Prof\. Dr\. (Clara|Emma|Eva|Julia|Laura|Maria|Nina|[A-Z]\w+(lia|na|ria|tta)) (?!Weber)[A-Z]\w+", got[5].text)
+
+
 def test_odd_rows(odd_docs, no_docs):
     got = replace_personal_data(odd_docs, "k").collect()
     assert sorted(map(str, ((r.doc_id, r.text) for r in got))) == sorted(map(str, ((r.doc_id, r.text) for r in odd_docs.collect())))
