@@ -26,6 +26,8 @@ from spokes.sources.archives import archive_lines, list_archives
 from spokes.sources.topics import read_topic
 from spokes.sources.trip_files import TRIP_FILE_GLOB, new_trip_files, read_trip_lines, stream_trip_lines
 from spokes.streaming import alerts as alert_streams
+from spokes.streaming import late_trips as late_stream
+from spokes.streaming import status as status_stream
 from spokes.streaming import trips as trip_streams
 
 GENERATION_REPORT = "generation string, trips bigint"
@@ -204,22 +206,23 @@ def _fetch_once(spark: SparkSession, urls: list[str], quarantine: str | None) ->
 
 
 def availability_alerts(spark: SparkSession, urls: list[str], index: AlertIndex,
-                        quarantine: str | None = None) -> DataFrame:
-    """Fetch the feed URLs once and index the alerts of good snapshots."""
+                        quarantine: str | None = None, feed_tz: str = "UTC") -> DataFrame:
+    """Fetch the feed URLs once and index the alerts of good snapshots, whose local times are of ``feed_tz``."""
     use_utc(spark)
     fetched = _fetch_once(spark, urls, quarantine)
-    alert_streams.index_alerts(fetched, index)
+    alert_streams.index_alerts(fetched, index, feed_tz)
     return index.content(spark) if index.folder else fetched
 
 
 def publish_stations(spark: SparkSession, urls: list[str], servers: str | None = None,
                      topic_folder: str | None = None, topic: str = "station_feed",
-                     fmt: str = "csv", quarantine: str | None = None) -> None:
-    """Fetch the feed URLs and publish every station to the station topic."""
+                     fmt: str = "csv", quarantine: str | None = None,
+                     feed_tz: str = "UTC") -> None:
+    """Fetch the feed URLs and publish every station to the station topic, with times in UTC."""
     from spokes.operators import stations
 
     use_utc(spark)
-    rows = stations.explode_feeds(stations.decode_feeds(_fetch_once(spark, urls, quarantine)))
+    rows = stations.explode_feeds(stations.decode_feeds(_fetch_once(spark, urls, quarantine), feed_tz=feed_tz), feed_tz=feed_tz)
     value = stations.station_text() if fmt == "csv" else stations.station_json()
     publish(rows.select(F.lit(topic).alias("topic"), value.alias("value")),
             servers=servers, folder=topic_folder)
@@ -249,6 +252,36 @@ def poll_station_feeds(spark: SparkSession, urls: list[str], landing_path: str,
                processing_time=None if until_caught_up else every)
 
 
+def live_station_status(spark: SparkSession, urls: list[str], output_path: str, checkpoint: str, feed_tz: str = "UTC",
+                        quarantine: str | None = None, every: str = "15 seconds", until_caught_up: bool = False):
+    """Poll the feed URLs and keep a table of every station's latest status.
+
+    ``feed_tz`` is the zone of the feed's local times. Read the table with
+    ``spokes.streaming.status.current_status``.
+    """
+    use_utc(spark)
+    polls = feeds.poll_feeds(spark, urls, float(every.split()[0]))
+    return status_stream.keep_status(polls, output_path, checkpoint, quarantine or f"{output_path}.rejects", feed_tz,
+                                     until_caught_up, None if until_caught_up else every)
+
+
+def late_trips(spark: SparkSession, output_path: str, checkpoint: str, servers: str | None = None, topic_folder: str | None = None,
+               topic: str = WINDOW_TOPIC, until_caught_up: bool = True, max_offsets_per_trigger: int = BATCH_OFFSETS):
+    """Set aside the trips that reach the window topic after some of their departure windows have closed."""
+    use_utc(spark)
+    messages = read_topic(spark, topic, servers=servers, folder=topic_folder, stream=True, max_offsets_per_trigger=max_offsets_per_trigger)
+    return late_stream.set_late_trips_aside(messages, output_path, checkpoint, until_caught_up=until_caught_up)
+
+
+def running_trend(spark: SparkSession, trend: str, output_path: str, checkpoint: str, servers: str | None = None,
+                  topic_folder: str | None = None, topic: str = TABLE_TOPIC, until_caught_up: bool = True):
+    """Running trips per ``generation``, or per day and ``gender``, over the trip table topic."""
+    use_utc(spark)
+    messages = read_topic(spark, topic, servers=servers, folder=topic_folder, stream=True, max_offsets_per_trigger=BATCH_OFFSETS)
+    start = {"generation": trip_streams.generation_trend, "gender": trip_streams.gender_trend}[trend]
+    return start(messages, output_path, checkpoint, until_caught_up)
+
+
 def _parse(argv: list[str]) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="spokes.plans.jobs")
     sub = parser.add_subparsers(dest="job", required=True)
@@ -265,7 +298,11 @@ def _parse(argv: list[str]) -> argparse.Namespace:
     p.add_argument("--topic-folder")
     p.add_argument("--quarantine")
     p.add_argument("--sub-day", action="store_true")
-    for name in ("archive-trips", "popular-stations"):
+    p = sub.add_parser("popular-stations-from-files")
+    p.add_argument("--input", required=True)
+    p.add_argument("--output", required=True)
+    p.add_argument("--checkpoint", required=True)
+    for name in ("archive-trips", "popular-stations", "late-trips", "generation-trend", "gender-trend"):
         p = sub.add_parser(name)
         p.add_argument("--output", required=True, help="output folder ('-' prints to the console)")
         p.add_argument("--checkpoint", required=True)
@@ -277,8 +314,15 @@ def _parse(argv: list[str]) -> argparse.Namespace:
                        help="most broker messages in a micro-batch")
         if name == "popular-stations":
             p.add_argument("--state-partitions", type=int, help="fixed when the stream first starts")
+    p = sub.add_parser("live-station-status")
+    p.add_argument("--input", nargs="+", required=True, help="feed URLs")
+    p.add_argument("--output", required=True, help="folder of the status table")
+    p.add_argument("--checkpoint", required=True)
+    p.add_argument("--feed-tz", default="UTC", help="zone of the feed's local times, such as America/New_York")
+    p.add_argument("--quarantine", help="folder for failed fetches and corrupt bodies")
     for name in ("availability-alerts", "publish-stations", "poll-station-feeds"):
         p = sub.add_parser(name)
+        p.add_argument("--feed-tz", default="UTC", help="zone of the feed's local times")
         p.add_argument("--input", nargs="+", required=True, help="feed URLs")
         p.add_argument("--endpoint")
         p.add_argument("--folder")
@@ -314,12 +358,22 @@ def main(argv: list[str] | None = None) -> None:
                          args.topic_folder, until_caught_up=not args.continuous,
                          sink="console" if console else "parquet",
                          max_offsets_per_trigger=args.batch_offsets, state_partitions=args.state_partitions)
+    elif job == "popular-stations-from-files":
+        popular_stations_from_files(spark, args.input, args.output, args.checkpoint)
+    elif job == "late-trips":
+        late_trips(spark, args.output, args.checkpoint, args.servers, args.topic_folder, until_caught_up=not args.continuous,
+                   max_offsets_per_trigger=args.batch_offsets).awaitTermination()
+    elif job in ("generation-trend", "gender-trend"):
+        running_trend(spark, job.removesuffix("-trend"), args.output, args.checkpoint, args.servers, args.topic_folder,
+                      until_caught_up=not args.continuous).awaitTermination()
+    elif job == "live-station-status":
+        live_station_status(spark, args.input, args.output, args.checkpoint, args.feed_tz, args.quarantine).awaitTermination()
     elif job == "availability-alerts":
         availability_alerts(spark, args.input, AlertIndex(endpoint=args.endpoint, folder=args.folder),
-                            args.quarantine)
+                            args.quarantine, args.feed_tz)
     elif job == "publish-stations":
         publish_stations(spark, args.input, args.servers, args.folder, fmt=args.format,
-                         quarantine=args.quarantine)
+                         quarantine=args.quarantine, feed_tz=args.feed_tz)
     elif job == "poll-station-feeds":
         query = poll_station_feeds(spark, args.input, args.folder, args.checkpoint)
         query.awaitTermination()

@@ -13,23 +13,23 @@ from spokes.streaming import run
 FETCH_ORDER = ("fetched_at", "fetch_id")
 
 
-def snapshot_alerts(snapshots: DataFrame, below: int = stations.LOW_BIKES) -> DataFrame:
+def snapshot_alerts(snapshots: DataFrame, below: int = stations.LOW_BIKES, feed_tz: str = "UTC") -> DataFrame:
     """Alert documents (doc_id, fields, fetched_at, fetch_id) of snapshots."""
-    decoded = stations.decode_feeds(snapshots, keep=("fetch_id", "fetched_at"))
-    readings = stations.explode_feeds(decoded, keep=("fetch_id", "fetched_at"))
+    decoded = stations.decode_feeds(snapshots, keep=("fetch_id", "fetched_at"), feed_tz=feed_tz)
+    readings = stations.explode_feeds(decoded, keep=("fetch_id", "fetched_at"), feed_tz=feed_tz)
     low = stations.low_availability(readings, below)
     docs = stations.alert_documents(low, keep=("id", "fetch_id", "fetched_at"))
     return docs.select(stations.doc_id().alias("doc_id"), *stations.DOC_FIELDS,
                        "fetched_at", "fetch_id")
 
 
-def index_alerts(snapshots: DataFrame, index: AlertIndex) -> None:
+def index_alerts(snapshots: DataFrame, index: AlertIndex, feed_tz: str = "UTC") -> None:
     """Batch form: index the alerts of a set of snapshots."""
-    index.upsert(snapshot_alerts(snapshots), FETCH_ORDER)
+    index.upsert(snapshot_alerts(snapshots, feed_tz=feed_tz), FETCH_ORDER)
 
 
 def alert_stream(snapshots: DataFrame, index: AlertIndex, checkpoint: str,
-                 quarantine: str | None = None, until_caught_up: bool = True):
+                 quarantine: str | None = None, until_caught_up: bool = True, feed_tz: str = "UTC"):
     """Decode, filter and index each micro-batch of snapshots as it arrives.
 
     Documents are upserted by doc_id with the fetch time as version, so a
@@ -43,7 +43,7 @@ def alert_stream(snapshots: DataFrame, index: AlertIndex, checkpoint: str,
             if quarantine:
                 corrupt_snapshots(batch).write.mode("overwrite").parquet(
                     f"{quarantine}/batch={batch_id}")
-            index_alerts(batch, index)
+            index_alerts(batch, index, feed_tz)
         finally:
             batch.unpersist()
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from spokes.operators import trends, windows
 from spokes.operators import trips as trip_ops
 from spokes.sinks.csv_files import CSV_WRITE_OPTIONS, trip_archive_rows
+from spokes.sinks.versions import VersionedTable
 from spokes.streaming import run
 
 
@@ -44,16 +45,17 @@ def archive_trips(messages: DataFrame, output: str, quarantine: str, checkpoint:
 
 
 def _write_each_batch(output: str):
-    """Each micro-batch's whole trend, a single small file, gets a folder of its own."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
-    return write
+    """Each micro-batch's whole trend, a single small file, becomes the newest version of a table."""
+    versions = VersionedTable(output)
+    return lambda batch, batch_id: versions.write(batch.coalesce(1), batch_id)
 
 
 def latest_trend(spark: SparkSession, output: str) -> DataFrame:
     """The newest counts that a running trend has written; readable while it runs."""
-    written = spark.read.parquet(output)
-    return written.where(F.col("batch") == written.agg(F.max("batch")).first()[0]).drop("batch")
+    trend = VersionedTable(output).read(spark)
+    if trend is None:
+        raise FileNotFoundError(f"no trend has been written to {output}")
+    return trend
 
 
 def generation_trend(messages: DataFrame, output: str, checkpoint: str,

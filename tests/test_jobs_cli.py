@@ -58,3 +58,35 @@ def test_no_matching_trip_file_is_an_error(spark, scratch):
         fh.write("not trips\n")
     with pytest.raises(FileNotFoundError):
         read_trip_lines(spark, f"{scratch}/only-readme")
+
+
+def test_trends_and_late_trips_of_a_topic_folder(spark, data_root, scratch):
+    from spokes.streaming.late_trips import late_trips
+    from spokes.streaming.trips import latest_trend
+
+    messages = spark.read.parquet(f"{data_root}/sf0.01/topic_messages.parquet")
+    messages.write.parquet(f"{scratch}/topic")
+    for job in ("generation-trend", "gender-trend", "late-trips"):
+        jobs.main([job, "--output", f"{scratch}/{job}", "--checkpoint", f"{scratch}/{job}.checkpoint", "--topic-folder", f"{scratch}/topic"])
+    assert {r.generation for r in latest_trend(spark, f"{scratch}/generation-trend").collect()} <= {"Boomers I", "Boomers II", "Gen X", "Gen Y", "Gen Z"}
+    assert latest_trend(spark, f"{scratch}/gender-trend").columns == ["trip_date", "male", "female"]
+    assert late_trips(spark, f"{scratch}/late-trips").count() > 0
+
+
+def test_live_status_of_a_feed_with_local_times(spark, tmp_path, scratch):
+    import json
+    import time
+
+    from spokes.streaming.status import current_status
+
+    # A made-up feed document.
+    station = {"id": 7, "stationName": "Oak St", "availableBikes": 3}
+    (tmp_path / "feed.json").write_text(json.dumps({"executionTime": "2016-09-01 08:00:00 AM", "stationBeanList": [station]}))
+    query = jobs.live_station_status(spark, [f"file://{tmp_path}/feed.json"], f"{scratch}/status", f"{scratch}/checkpoint", "America/New_York", every="1 seconds")
+    try:
+        deadline = time.time() + 60
+        while not os.path.exists(f"{scratch}/checkpoint/commits/0") and time.time() < deadline and not query.exception():
+            time.sleep(0.1)
+    finally:
+        query.stop()
+    assert [(r.id, r.available_bikes, str(r.execution_time)) for r in current_status(spark, f"{scratch}/status").collect()] == [(7, 3, "2016-09-01 12:00:00")]
