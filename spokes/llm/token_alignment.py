@@ -67,9 +67,11 @@ class Tokenizers:
         by_bytes, by_pieces = self.encoders()
         if text:
             source = f" {text}"
-            ids, pieces = by_bytes.encode_to_numpy(source, disallowed_special=()), by_pieces.encode(text)
-            if b"".join(map(self.surfaces.__getitem__, pieces)) == source.encode() == by_bytes.decode_bytes(ids):
-                return ids.astype(np.int32), np.array(pieces, np.int32)
+            ids, pieces = by_bytes.encode_to_numpy(source, disallowed_special=()).astype(np.int32), by_pieces.encode(text)
+            spelled = source.encode()
+            # Tokens made of a text's own bytes can only differ from it in length.
+            if self.sizes[0][ids].sum() == len(spelled) and b"".join(map(self.surfaces.__getitem__, pieces)) == spelled:
+                return ids, np.array(pieces, np.int32)
         return np.zeros(0, np.int32), np.zeros(0, np.int32)
 
 
@@ -150,11 +152,11 @@ def documents_with_pairs(tokens: DataFrame, tokenizers: Tokenizers) -> DataFrame
 
         for _, alignment in aligned(batches, sizes):
             group, pairs, _ = alignment.links()
-            document = np.searchsorted(alignment.group_ends, group, "right")
-            order = np.lexsort((document, pairs))
-            pairs, document = pairs[order], document[order]
-            pairs = pairs[np.r_[True, (pairs[1:] != pairs[:-1]) | (document[1:] != document[:-1])][:len(pairs)]]
-            new, times = np.unique(pairs, return_counts=True)
+            document, count = np.searchsorted(alignment.group_ends, group, "right"), len(alignment.n_a)
+            held = np.sort(pairs * count + document)
+            pairs = held[np.r_[True, held[1:] != held[:-1]][:len(held)]] // count
+            first = np.flatnonzero(np.r_[True, pairs[1:] != pairs[:-1]][:len(pairs)])
+            new, times = pairs[first], np.diff(first, append=len(pairs))
             keys, at = np.unique(np.concatenate((keys, new)), return_inverse=True)
             summed = np.zeros(len(keys), np.int64)
             np.add.at(summed, at, np.concatenate((counts, times)))
