@@ -5,7 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from spokes.llm.decontamination import find_passages, windows
+from spokes.llm.decontamination import counted, find_passages, similarity, windows
 from spokes.llm.text import shingles
 
 WORDS = [a + b for a in "bdfgklmnprst" for b in ("a", "e", "i", "o", "u", "ar", "en", "il")]
@@ -46,6 +46,27 @@ def test_planted_passages_are_found(spark):
     assert found == {k: v for k, v in best.items() if v >= 0.75} and len(found) == 11
 
 
+def test_similarity_counts_repeats(spark):
+    rng = random.Random(4)
+    rows = [([rng.randrange(k) for _ in range(rng.randint(1, 60))], [rng.randrange(k) for _ in range(rng.randint(1, 60))])
+            for k in (1, 3, 20, 500) for _ in range(25)]
+    for r in spark.createDataFrame(rows, "a array<long>, b array<long>").select(
+            "a", "b", similarity(counted(F.col("a")), counted(F.col("b"))).alias("got")).collect():
+        assert r.got == _similarity(Counter(r.a), Counter(r.b))
+
+
+def test_items_of_one_template(spark):
+    """Items of one length that begin alike, a text full of repeats, and documents that hold one of them each."""
+    rng = random.Random(5)
+    prose = lambda n: [rng.choice(WORDS) for _ in range(n)]
+    opening = prose(8)
+    items = [opening + prose(32) for _ in range(30)] + [prose(6) * 5]
+    texts = [" ".join(prose(20) + item + prose(20)) for item in items]
+    found = find_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                          spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id, r.first_word, r.similarity) for r in found.collect()) == [(i, i, 20, 1.0) for i in range(31)]
+
+
 def test_windows_cut_at_the_beginning_stay_apart(spark):
     """An item opens the document, and its first words stand later in another item of its length."""
     rng = random.Random(3)
