@@ -326,6 +326,7 @@ def _parse(argv: list[str]) -> argparse.Namespace:
         p.add_argument("--input", nargs="+", required=True, help="feed URLs")
         p.add_argument("--endpoint")
         p.add_argument("--folder")
+        p.add_argument("--doc-type", help="type of indexed documents, only for old servers that want one")
         p.add_argument("--quarantine", help="folder for failed fetches and corrupt bodies")
         p.add_argument("--format", choices=("csv", "json"), default="csv", help="of published stations")
         p.add_argument("--servers")
@@ -369,7 +370,7 @@ def main(argv: list[str] | None = None) -> None:
     elif job == "live-station-status":
         live_station_status(spark, args.input, args.output, args.checkpoint, args.feed_tz, args.quarantine).awaitTermination()
     elif job == "availability-alerts":
-        availability_alerts(spark, args.input, AlertIndex(endpoint=args.endpoint, folder=args.folder),
+        availability_alerts(spark, args.input, AlertIndex(endpoint=args.endpoint, folder=args.folder, doc_type=args.doc_type),
                             args.quarantine, args.feed_tz)
     elif job == "publish-stations":
         publish_stations(spark, args.input, args.servers, args.folder, fmt=args.format,

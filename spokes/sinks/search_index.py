@@ -29,7 +29,6 @@ from spokes.session import path_exists
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 INDEX = "station-alerts"
-DOC_TYPE = "bike-alerts"
 BULK_SIZE = 10
 SOURCE_SCHEMA = T.StructType(
     [T.StructField("doc_id", T.StringType())]
@@ -85,11 +84,12 @@ class AlertIndex:
     """A search index of alert documents, or its bulk files when offline.
 
     With both ``endpoint`` and ``folder``, documents go to the index when it
-    answers and to bulk files in ``folder`` when it does not.
+    answers and to bulk files in ``folder`` when it does not. ``doc_type`` is for
+    old servers that want a type with every document; current ones refuse it.
     """
 
     def __init__(self, endpoint: str | None = None, folder: str | None = None,
-                 index: str = INDEX, doc_type: str | None = DOC_TYPE,
+                 index: str = INDEX, doc_type: str | None = None,
                  bulk_size: int = BULK_SIZE, timeout: float = 30.0):
         if not endpoint and not folder:
             raise ValueError("give an index endpoint or a folder for bulk files")

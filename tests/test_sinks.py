@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from spokes.operators import stations
 from spokes.sinks.csv_files import read_report, write_report
-from spokes.sinks.search_index import AlertIndex
+from spokes.sinks.search_index import AlertIndex, latest_documents
 
 
 def test_report_round_trip_with_awkward_text(spark, scratch):
@@ -55,6 +55,20 @@ def test_index_upserts_latest_and_bulks_of_ten(spark, scratch):
                 json.loads(line)
 
 
+def test_bulk_request_text(spark, scratch):
+    """A version with every document, and a type only where one is asked for."""
+    at = dt.datetime(2016, 9, 1, tzinfo=dt.timezone.utc)
+    docs = _docs(spark, [(1, "1000", "40.7,-74.0", "S1", "0", at, 7)])
+    for doc_type in (None, "bike-alerts"):
+        index = AlertIndex(folder=scratch, index="alerts", doc_type=doc_type)
+        [request] = index.bulk_requests(latest_documents(docs, ("fetched_at", "fetch_id"))).collect()
+        action, source = map(json.loads, request.body.split("\n"))
+        micros = int(at.timestamp()) * 1_000_000
+        assert action == {"index": {"_index": "alerts", **({"_type": doc_type} if doc_type else {}), "_id": "1_1000",
+                                    "version": micros, "version_type": "external_gte"}}
+        assert source == {"doc_id": "1_1000", "time": "1000", "location": "40.7,-74.0", "name": "S1", "cnt": "0", "sort_key": [micros, 7]}
+
+
 def test_unreachable_index_falls_back_to_bulk_files(spark, scratch):
     t0 = dt.datetime(2016, 9, 1)
     docs = _docs(spark, [(1, "1000", "40.7,-74.0", "S1", "0", t0, 1)])

@@ -11,6 +11,7 @@ from spokes.operators import stations
 from spokes.plans import feeds, records
 from spokes.plans import stations as station_plans
 from spokes.schemas import STATION_FIELDS
+from spokes.sources import feeds as feed_source
 from tests import rules as ref
 
 INT_PROPS = {p for p, _, t in STATION_FIELDS if t.typeName() == "integer"}
@@ -66,6 +67,15 @@ def test_feed_explode_matches_json_rules(spark, data_root):
     assert Counter(tuple(row) for row in got) == want
 
 
+def test_fetches_are_split_in_one_pass(spark, data_root, scratch):
+    log = spark.read.parquet(f"{data_root}/sf0.01/feed_fetches.parquet")
+    snapshots, rejects = feed_source.split_fetches(log, scratch)
+    wanted = feed_source.feed_rejects(log)
+    assert sorted(map(tuple, rejects.collect())) == sorted(map(tuple, wanted.collect()))
+    good = [r.fetch_id for r in snapshots.collect()]
+    assert sorted(good + [r.fetch_id for r in rejects.collect()]) == sorted(r.fetch_id for r in log.select("fetch_id").distinct().collect())
+
+
 def test_feed_rejects_and_decode_partition_every_fetch(spark, data_root):
     d = f"{data_root}/sf0.1"
     rejects = {r.fetch_id: r.reason for r in feeds.feed_rejects(spark, d).collect()}
