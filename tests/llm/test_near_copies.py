@@ -58,6 +58,19 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, seed, monkeypatch):
     assert {r.doc_id: r.component_id for r in rows} == _groups(sets)
 
 
+def test_documents_that_share_a_few_shingles_are_not_compared(spark):
+    """Long texts with some passages in common by chance are told apart before anything is fetched for a pair."""
+    rng = random.Random(3)
+    prose = lambda n: [f"w{rng.randrange(5000)}" for _ in range(n)]
+    passages = [prose(5) for _ in range(26)]
+    texts = [sum((prose(60) + p for p in passages[i:i + 6]), []) for i in range(20)]
+    texts.append(texts[4][:-30] + prose(30))
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    met = near_copies.meetings(near_copies.first_tokens(docs, near_copies.frequency_levels(docs)))
+    assert met.where("size(before) > 0 and doc_id not in (4, 20)").count() > 0
+    assert [tuple(r) for r in near_copies.pairs_that_meet(met).collect()] == [(4, 20)]
+
+
 def test_odd_rows(odd_docs, no_docs):
     rows = near_copies.link_near_copies(odd_docs).collect()
     texts = {(r.doc_id, len(_set(r.text))) for r in odd_docs.collect()}
