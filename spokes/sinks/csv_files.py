@@ -28,6 +28,8 @@ CSV_WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": REPORT_DATE_FORMAT,
 }
+# A file whose values may hold line breaks is read by one task, so an archive's files are kept short.
+ARCHIVE_WRITE_OPTIONS = {**CSV_WRITE_OPTIONS, "maxRecordsPerFile": 250_000}
 CSV_READ_OPTIONS = {
     "header": "true",
     "quote": '"',

@@ -7,8 +7,11 @@ import os
 from pyspark.sql import functions as F
 
 from spokes.operators import stations
+from spokes.schemas import TRIP_SCHEMA
+from spokes.sinks import csv_files
 from spokes.sinks.csv_files import read_report, write_report
 from spokes.sinks.search_index import AlertIndex, latest_documents
+from spokes.streaming.trips import archive_trip_stream
 
 
 def test_report_round_trip_with_awkward_text(spark, scratch):
@@ -29,6 +32,18 @@ def test_report_writes_dates_month_day_year(spark, scratch):
     assert "9/2/2016,1,2" in text
 
 
+def test_trip_archive_is_cut_into_short_files(spark, scratch, monkeypatch):
+    """Each file has its header, and together they hold every trip once."""
+    monkeypatch.setitem(csv_files.ARCHIVE_WRITE_OPTIONS, "maxRecordsPerFile", 4)
+    at = dt.datetime(2016, 9, 1, 8, 30)
+    rows = [(60, at, at, 1, "A\nB", 40.5, -74.0, 2, "C", 40.5, -74.0, i, "Subscriber", 1980, "1") for i in range(10)]
+    spark.createDataFrame(rows, TRIP_SCHEMA).coalesce(1).write.parquet(f"{scratch}/in")
+    archive_trip_stream(spark.readStream.schema(TRIP_SCHEMA).parquet(f"{scratch}/in"), f"{scratch}/out", f"{scratch}/checkpoint")
+    assert len([f for f in os.listdir(f"{scratch}/out") if f.endswith(".csv")]) == 3
+    back = csv_files.read_trip_archive(spark, f"{scratch}/out").collect()
+    assert sorted(r.bike_id for r in back) == list(range(10)) and {r.start_station_name for r in back} == {"A\nB"}
+
+
 def _docs(spark, rows):
     df = spark.createDataFrame(rows, "id int, time string, location string, name string, cnt string, "
                                      "fetched_at timestamp, fetch_id long")
