@@ -229,16 +229,19 @@ def publish_stations(spark: SparkSession, urls: list[str], servers: str | None =
 
 
 def poll_station_feeds(spark: SparkSession, urls: list[str], landing_path: str, checkpoint: str,
-                       every: str = "15 seconds", until_caught_up: bool = False):
+                       every: str = "15 seconds", until_caught_up: bool = False, polls: int | None = None):
     """Poll the feed URLs every ``every`` until stopped, landing each good body once.
 
+    With ``polls`` the query fetches nothing more after so many polls, and can
+    be stopped without cutting one off, however long each takes.
+
     Each micro-batch's successful fetches go to the snapshot landing folder
     (partitioned by fetch date) that the alert stream reads; a replayed batch
     lands nothing twice.
     """
     use_utc(spark)
     every_s = float(every.split()[0])
-    polls = feeds.poll_feeds(spark, urls, every_s)
+    fetches = feeds.poll_feeds(spark, urls, every_s, polls=polls)
 
     def land(batch: DataFrame, batch_id: int) -> None:
         batch.persist()  # a second pass over the batch would fetch every URL again
@@ -248,7 +251,7 @@ def poll_station_feeds(spark: SparkSession, urls: list[str], landing_path: str,
             batch.unpersist()
 
     from spokes.streaming import run
-    return run(polls.writeStream.foreachBatch(land), checkpoint, until_caught_up,
+    return run(fetches.writeStream.foreachBatch(land), checkpoint, until_caught_up,
                processing_time=None if until_caught_up else every)
 
 

@@ -1,5 +1,8 @@
 """Fetching feed URLs: every URL once per poll, whatever its name and however many there are."""
 
+import os
+import time
+
 from spokes.operators.stations import decode_feeds, explode_feeds
 from spokes.plans.jobs import poll_station_feeds
 from spokes.sources import feeds
@@ -28,6 +31,21 @@ def test_two_pollers_share_a_landing_folder(spark, tmp_path):
     assert {r.url.rsplit("/", 1)[1] for r in landed} == {"one", "two"} and len({r.fetch_id for r in landed}) == len(landed)
 
 
+def test_polls_that_outlast_their_cadence_end(spark, tmp_path):
+    """After the polls asked for, the query idles, so that it can be stopped between two of them."""
+    for i in range(40):
+        (tmp_path / f"{i}.json").write_text("{}")
+    query = poll_station_feeds(spark, [f"file://{tmp_path}/{i}.json" for i in range(40)], f"{tmp_path}/landed", f"{tmp_path}/ck",
+                               every="0.1 seconds", polls=2)
+    deadline = time.time() + 90
+    while not (os.path.exists(f"{tmp_path}/ck/commits/1") and not query.status["isTriggerActive"]) and time.time() < deadline:
+        time.sleep(0.05)
+    idle = not query.status["isTriggerActive"]
+    query.stop()
+    assert idle and query.exception() is None
+    assert feeds.read_snapshots(spark, f"{tmp_path}/landed").count() == 80
+
+
 def test_counts_with_a_decimal_point(spark):
     body = '{"executionTime": "2016-09-02 03:17:52 PM", "stationBeanList": [{"id": 7, "availableBikes": 5.0}]}'
     row = explode_feeds(decode_feeds(spark.createDataFrame([(1, body)], "fetch_id long, body string"))).head()
