@@ -11,12 +11,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokes.llm.token_counts import PRE_TOKENS, REMEMBERED, Counter, chunks
-from spokes.llm.vocabulary import Vocabulary, read_vocabulary
+from spokes.llm.token_counts import PRE_TOKENS
+from spokes.llm.vocabulary import Vocabulary, read_vocabulary, token_bytes
 
 ROW_TOKENS = 2048
 #: Tokens packed together: a bound on a task's memory.
@@ -25,26 +26,6 @@ SCHEMA = ("pack_id long, n_tokens int, doc_ids array<long>, starts array<long>,
           "ids binary, positions binary")
 
 
-class Encoder(Counter):
-    """Encodes texts, remembering the ids of the pre-tokens it has met."""
-
-    def learn(self, texts: list[list[str]]) -> None:
-        new = list(set().union(*texts).difference(self.known))
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known, new = {}, list(set().union(*texts))
-        if new:
-            counts, ids = self.merger.tokens([w.encode() for w in new])
-            packed, ends = ids.astype("<u4").tobytes(), (4 * np.cumsum(counts)).tolist()
-            self.known.update((w, packed[a:b]) for w, a, b in zip(new, [0, *ends], ends))
-
-    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        """Each text's ids; a special string spelt out in a text is ordinary text."""
-        for group in chunks(texts):
-            cut = list(map(PRE_TOKENS.findall, group))
-            self.learn(cut)
-            yield from (np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4") for words in cut)
-
-
 class FreeSpace:
     """A segment tree that finds the row with the least free space that still fits a piece.
 
@@ -106,12 +87,14 @@ def pack(docs: list[tuple[int | None, np.ndarray]], length: int) -> Iterator[tup
                np.concatenate([np.arange(n) for n in sizes]).astype("<u4").tobytes())
 
 
-_ENCODERS: dict[str, Encoder] = {}
+_ENCODERS: dict[str, tiktoken.Encoding] = {}
 
 
-def _encoder(vocabulary: Vocabulary) -> Encoder:
+def _encoder(vocabulary: Vocabulary) -> tiktoken.Encoding:
+    """The task's encoder, made once per worker; a special string spelt out in a text is ordinary text."""
     if vocabulary.key not in _ENCODERS:
-        _ENCODERS[vocabulary.key] = Encoder(vocabulary)
+        _ENCODERS[vocabulary.key] = tiktoken.Encoding(
+            "bytes", pat_str=PRE_TOKENS.pattern, mergeable_ranks=token_bytes(vocabulary), special_tokens={})
     return _ENCODERS[vocabulary.key]
 
 
@@ -140,7 +123,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = ROW_TOKENS) ->
 
         for batch in batches:
             ids = [None if pd.isna(i) else int(i) for i in batch["doc_id"]]
-            for doc, coded in zip(ids, _encoder(vocabulary).encode(batch["text"])):
+            for doc, text in zip(ids, batch["text"]):
+                coded = _encoder(vocabulary).encode_to_numpy(text, disallowed_special=())
                 waiting.append((doc, coded))
                 tokens += len(coded)
                 if tokens >= TOKENS_AT_ONCE:

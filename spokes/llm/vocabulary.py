@@ -42,6 +42,12 @@ class Vocabulary:
 BYTE_TABLE = dict(enumerate(byte_symbols()))
 
 
+def token_bytes(vocabulary: Vocabulary) -> dict[bytes, int]:
+    """The ids of a byte-level vocabulary's tokens by the bytes that they stand for."""
+    byte_of = {symbol: byte for byte, symbol in BYTE_TABLE.items()}
+    return {bytes(byte_of[s] for s in token): i for token, i in vocabulary.tokens.items()}
+
+
 def read_vocabulary(path: str) -> Vocabulary:
     """Read a byte-level BPE ``tokenizer.json``, with or without word ends."""
     with open(path, encoding="utf-8") as file:

@@ -45,6 +45,20 @@ def test_documents_come_back_whole(odd_docs, monkeypatch):
     assert len({r.pack_id for r in rows}) == len(rows)
 
 
+def test_words_that_never_repeat(spark):
+    """Made-up words, each in one text only, are encoded as the library does."""
+    rng = np.random.default_rng(2)
+    texts = [" ".join("".join(map(chr, rng.integers(97, 123, n))) for n in rng.integers(1, 30, 400)) for _ in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    library = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
+    got = {}
+    packed = packing.pack_documents(docs, tokenizer("byte_bpe_50k.json"), 20_000).collect()
+    for row in packed:
+        ids, ends = np.frombuffer(row.ids, "<u4"), [0, *row.segment_ends]
+        got |= {doc: ids[start:end].tolist() for doc, start, end in zip(row.doc_ids, ends, ends[1:])}
+    assert got == {i: library.encode(t).ids for i, t in enumerate(texts)}
+
+
 def test_odd_rows(odd_docs, no_docs):
     packed = packing.pack_documents(odd_docs, tokenizer("byte_bpe_50k.json")).collect()
     assert {d for r in packed for d in r.doc_ids} == {None, *range(3, 12), 2}
