@@ -47,13 +47,13 @@ def broadcast_if_small(table: DataFrame, most_rows: int) -> DataFrame:
     return F.broadcast(table) if len(table.select(F.lit(1)).head(most_rows + 1)) <= most_rows else table
 
 
-def row_groups(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` in slices with about ``BYTES_AT_ONCE`` bytes of ``column`` each."""
+def row_groups(batches: Iterable[pa.RecordBatch], column: str = "text", most_bytes: int = BYTES_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in slices with about ``most_bytes`` bytes of ``column`` each."""
     for batch in batches:
         sizes = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy(zero_copy_only=False))
         start = 0
         while start < batch.num_rows:
             done = sizes[start - 1] if start else 0
-            end = max(start + 1, int(np.searchsorted(sizes, done + BYTES_AT_ONCE)))
+            end = max(start + 1, int(np.searchsorted(sizes, done + most_bytes)))
             yield batch.slice(start, end - start)
             start = end

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from spokes.llm.pair_hash import PairHash, build_bucket
 from spokes.llm.text import row_groups
 from spokes.llm.token_counts import PRE_TOKENS
-from spokes.llm.vocabulary import byte_symbols, read_vocabulary
+from spokes.llm.vocabulary import read_vocabulary, token_bytes
 from spokes.session import staged
 
 #: Parts of the pair table that are hashed on their own; a pair's part follows from its first token.
@@ -33,6 +33,8 @@ BUCKETS = 256
 PAIRS_AT_ONCE = 8_000_000
 #: Pairs a task remembers before it passes their counts on, and entries of a vector that are added up together.
 REMEMBERED, VECTOR_PART = 2_000_000, 500_000
+#: Bytes of packed ids that a task aligns at a time to count pairs, and to look them up: bounds on memory only.
+COUNTED_BYTES, LOOKED_UP_BYTES = 500_000, 150_000
 #: A group with more links than this is worked on by its distinct tokens.
 CROWDED = 1000
 
@@ -41,9 +43,8 @@ class Tokenizers:
     """Two tokenizers and the bytes of their tokens. Their files are read here and sent to the tasks."""
 
     def __init__(self, byte_file: str, piece_file: str):
-        byte_of = {symbol: byte for byte, symbol in enumerate(byte_symbols())}
         vocabulary = read_vocabulary(byte_file)
-        self.ranks = {bytes(byte_of[s] for s in token): i for token, i in vocabulary.tokens.items()}
+        self.ranks = token_bytes(vocabulary)
         with open(piece_file, "rb") as file:
             self.piece_model = file.read()
         pieces = sentencepiece.SentencePieceProcessor(model_proto=self.piece_model)
@@ -133,10 +134,15 @@ class Alignment:
         return ["".join(map(marks.__getitem__, codes[start:end])).removesuffix(";") for start, end in zip([0, *ends], ends)]
 
 
-def aligned(batches: Iterator[pa.RecordBatch], sizes: tuple[np.ndarray, np.ndarray]) -> Iterator[tuple[pa.RecordBatch, Alignment]]:
-    """Rows with packed ids ``a`` and ``b``, a few megabytes at a time, with their alignment."""
-    for rows in row_groups(batches, "a"):
-        yield rows, Alignment(*([np.frombuffer(x, np.int32) for x in rows[side].to_pylist()] for side in "ab"), sizes)
+def id_types(sizes: tuple[np.ndarray, np.ndarray]) -> list[np.dtype]:
+    """The smallest integers that hold the ids of each vocabulary."""
+    return [np.min_scalar_type(len(s)) for s in sizes]
+
+
+def aligned(batches: Iterator[pa.RecordBatch], sizes: tuple[np.ndarray, np.ndarray], most_bytes: int) -> Iterator[tuple[pa.RecordBatch, Alignment]]:
+    """Rows with packed ids ``a`` and ``b``, about ``most_bytes`` of ``a`` at a time, with their alignment."""
+    for rows in row_groups(batches, "a", most_bytes):
+        yield rows, Alignment(*([np.frombuffer(x, kind) for x in rows[side].to_pylist()] for side, kind in zip("ab", id_types(sizes))), sizes)
 
 
 def documents_with_pairs(tokens: DataFrame, tokenizers: Tokenizers) -> DataFrame:
@@ -150,7 +156,7 @@ def documents_with_pairs(tokens: DataFrame, tokenizers: Tokenizers) -> DataFrame
         def rows() -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(keys // width % BUCKETS, pa.int32()), pa.array(keys), pa.array(counts)], ["bucket", "pair", "docs"])
 
-        for _, alignment in aligned(batches, sizes):
+        for _, alignment in aligned(batches, sizes, COUNTED_BYTES):
             group, pairs, _ = alignment.links()
             document, count = np.searchsorted(alignment.group_ends, group, "right"), len(alignment.n_a)
             held = np.sort(pairs * count + document)
@@ -235,7 +241,7 @@ def align_documents(docs: DataFrame, byte_file: str, piece_file: str) -> DataFra
         for rows in row_groups(batches):
             ids = [tokenizers.encode(text) for text in rows["text"].to_pylist()]
             zeros = pa.array(np.zeros(len(ids), np.int64))
-            yield pa.RecordBatch.from_arrays([rows["doc_id"], *(pa.array([x.tobytes() for x in side], pa.binary()) for side in zip(*ids)), zeros, zeros],
+            yield pa.RecordBatch.from_arrays([rows["doc_id"], *(pa.array([x.astype(kind).tobytes() for x in side], pa.binary()) for side, kind in zip(zip(*ids), id_types(sizes))), zeros, zeros],
                                              ["doc_id", "a", "b", "n_best", "count_sum"])
 
     key = docs.schema["doc_id"]
@@ -249,7 +255,7 @@ def align_documents(docs: DataFrame, byte_file: str, piece_file: str) -> DataFra
             table, known = hashed.value, counts.value
             best = np.zeros(len(sizes[0]), np.int64)
             np.maximum.at(best, table.keys // width, known)
-            for rows, alignment in aligned(batches, sizes):
+            for rows, alignment in aligned(batches, sizes, LOOKED_UP_BYTES):
                 group, pairs, times = alignment.links()
                 slots = table.slots(pairs, pairs // width % BUCKETS)
                 here = slots >= 0

@@ -5,12 +5,14 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
 from spokes.llm import token_alignment
 from spokes.llm.pair_hash import PairHash, build_bucket
+from spokes.llm.token_alignment import Tokenizers
 from spokes.llm.vocabulary import byte_symbols
 
 BYTES, PIECES = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
@@ -93,3 +95,14 @@ def test_every_key_has_a_slot_of_its_own():
     assert sorted(table.slots(here, here % 8)) == list(range(len(here)))
     strangers = np.setdiff1d(np.arange(5000), keys)
     assert (table.slots(strangers, strangers % 8) == -1).all()
+
+
+def test_ids_are_packed_tightly_and_looked_up_in_small_slices():
+    """A task's memory depends on how many tokens it aligns at a time, and on the bytes of each id."""
+    sizes = Tokenizers(BYTES, PIECES).sizes
+    assert [kind.itemsize for kind in token_alignment.id_types(sizes)] == [2, 2]
+    a = b = np.full(2000, int(np.flatnonzero(sizes[0] == 1)[0]), np.uint16)
+    sizes = sizes[0], np.ones_like(sizes[1])
+    rows = pa.RecordBatch.from_pydict({"a": [a.tobytes()] * 300, "b": [(b % len(sizes[1])).tobytes()] * 300})
+    slices = list(token_alignment.aligned(iter([rows]), sizes, token_alignment.LOOKED_UP_BYTES))
+    assert sum(part.num_rows for part, _ in slices) == 300 and max(len(alignment.a) for _, alignment in slices) <= 80_000
