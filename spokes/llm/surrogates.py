Surrogates (op9): look for personal data only where it can begin

Symptom: Replacing personal data took about 1600 CPU seconds per GB of documents, nearly all of it in two passes over texts of which one in twenty has any.
Evidence: Those two stages used 406 and 382 of the JVM's CPU seconds over 0.51 GB; alone, the patterns for IP addresses, cards and phone numbers took most of that, as each was tried at every character.
Fix: Number patterns are now tried only at a digit, a plus or a bracket, and a text is sorted out by the signs that personal data begins with or, for e-mail addresses, by the @. The same texts and matches are found, and surrogates under a fixed key are unchanged.
Effect: at 0.6 GB of input CPU 1608 -> 390 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.28 GB, longest task 60 -> 9 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 12163 -> 1684 s, shuffle 0.81 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 12.83 -> 12.84 GB, longest task 133 -> 17 s, peak JVM execution memory of a task 138 -> 138 MB; with hot keys, at 0.6 GB of input CPU 590 -> 233 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 25 -> 5 s, peak JVM execution memory of a task 36 -> 35 MB.

@@ -30,9 +30,14 @@ KINDS = {
     "card": r"(?<![\d-])(?:[3-6]\d{12,18}|\d{4}(?: \d{4}){2,3} \d{1,7}|\d{4}(?:-\d{4}){2,3}-\d{1,7}|3\d{3}[ -]\d{6}[ -]\d{5})(?![\d-])",
     "phone": r"(?<![\w+])\+\d(?:[ .()-]{0,2}\d){7,14}(?!\d)|(?<![\d+])\+?(?:\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]?\d{3}[ .-]\d{4}(?!\d)",
 }
-ANY = "|".join(f"(?:{p})" for p in KINDS.values())
+#: Every number begins with one of three kinds of sign, so that most places in a text need no further look.
+NUMBER = rf"(?=[\d+(])(?:{'|'.join(f'(?:{KINDS[kind]})' for kind in ('ip', 'card', 'phone'))})"
+ANY = rf"(?:{KINDS['email']})|{NUMBER}"
 #: The same and every capitalised word that doesn't begin an e-mail address.
 ANY_OR_WORD = rf"{ANY}|(?<!\p{{L}}){NAME}(?![A-Za-z0-9._%+-]*+@)"
+#: Found in the same texts as ANY or TITLED, but only looked for at few places: an e-mail address is told by what stands around its @.
+TELLTALE = (rf"(?=[@\d+({''.join(sorted({title[0] for title in TITLES}))}])"
+            rf"(?:(?<=[A-Za-z0-9._%+-])@[A-Za-z0-9-]+\.[A-Za-z0-9-]|{NUMBER}|{TITLED})")
 #: Syllables of made-up names and given names, by script; given names also by gender.
 SYLLABLES = {"latin": "ba be bi bo da de do fa fe ga go ka ke ko la le li lo ma me mo na ne no ra re ro sa se ta te to".split(),
              "cyrillic": "ба бе би бо да де до фа фе га го ка ке ко ла ле ли ло ма ме мо на не но ра ре ро са се та те то".split()}
@@ -176,7 +181,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     with it, surrogates can be recomputed from the originals.
     """
     docs = docs.select("doc_id", "text")
-    has_any = F.coalesce(F.col("text").rlike(f"{ANY}|{TITLED}"), F.lit(False))
+    has_any = F.coalesce(F.col("text").rlike(TELLTALE), F.lit(False))
     hit = staged(docs.where(has_any).withColumns({"text_key": F.sha2("text", 256), "has_names": F.col("text").rlike(TITLED)}), "personal-data")
     matches = F.when(F.col("has_names"), F.regexp_extract_all("text", F.lit(ANY_OR_WORD), F.lit(0))).otherwise(F.regexp_extract_all("text", F.lit(ANY), F.lit(0)))
     found = hit.groupBy("text_key").agg(F.first("text").alias("text"), F.first("has_names").alias("has_names")).select(

@@ -1,8 +1,11 @@
 """Surrogates keep format and identity. All personal data here is made up."""
 
+import itertools
 import re
 
-from spokes.llm.surrogates import assign_surrogates, replace_personal_data
+from pyspark.sql import functions as F
+
+from spokes.llm.surrogates import KINDS, TELLTALE, TITLED, assign_surrogates, replace_personal_data
 
 TEXTS = ["Write to ann.lee@mail.example.com or Ann.Lee@mail.example.com, not bob.fox@mail.example.com.",
          "Card 4111 1111 1111 1111 is 4111-1111-1111-1111; call +1 (555) 010-9999 from 192.0.2.7.",
@@ -81,6 +84,16 @@ def test_cards_phones_and_academic_titles(spark):
     assert re.fullmatch(r"Prof\. Dr\. (Clara|Emma|Eva|Julia|Laura|Maria|Nina|[A-Z]\w+(lia|na|ria|tta)) (?!Weber)[A-Z]\w+", got[5].text)
 
 
+def test_telltale_signs_are_found_in_the_same_texts(spark):
+    """Made-up pieces of personal data, whole and broken, side by side: no text is missed and none found in vain."""
+    pieces = ["", " ", "a", "é", ".", "-", "@", "+", "7", "a@b.c", "@b.c", "a@b", "192.0.2.7", "(555) 010-9999", "+49 30 1234567",
+              "4111 1111 1111 1111", "4111111111111111", "Mr. Miller", "Госпожа Иванова", "Dr Mr"]
+    texts = spark.createDataFrame([("".join(p),) for p in itertools.product(pieces, repeat=3)] + [(None,)], "text string")
+    text = F.col("text")
+    both = texts.select("text", text.rlike(TELLTALE).alias("told"), text.rlike("|".join(f"(?:{p})" for p in (*KINDS.values(), TITLED))).alias("found")).collect()
+    assert [r.text for r in both if r.told != r.found] == [] and {r.told for r in both} == {True, False, None}
+
+
 def test_odd_rows(odd_docs, no_docs):
     got = replace_personal_data(odd_docs, "k").collect()
     assert sorted(map(str, ((r.doc_id, r.text) for r in got))) == sorted(map(str, ((r.doc_id, r.text) for r in odd_docs.collect())))
