@@ -22,15 +22,14 @@ def bike_moves(trips: DataFrame) -> DataFrame:
     """
     once = trips.select("bike_id", *TRIP_ORDER).distinct().withColumn("day", times.utc_date(F.col("start_time")))
     in_day = Window.partitionBy("bike_id", "day").orderBy(*TRIP_ORDER)
-    ordered = once.select("bike_id", "day", F.lag("end_station_id").over(in_day).alias("from_station_id"),
-                          F.col("start_station_id").alias("to_station_id"), "end_station_id",
+    ordered = once.select("bike_id", "day", F.lag("end_station_id").over(in_day).alias("from_station_id"), "start_station_id", "end_station_id",
                           F.row_number().over(in_day).alias("number"), F.lead("start_time").over(in_day).isNull().alias("is_last"))
     over_days = Window.partitionBy("bike_id").orderBy("day")
     edges = ordered.where("number = 1 or is_last").groupBy("bike_id", "day").agg(
-        F.max(F.when(F.col("number") == 1, F.col("to_station_id"))).alias("to_station_id"),
+        F.max(F.when(F.col("number") == 1, F.col("start_station_id"))).alias("to_station_id"),
         F.max(F.when(F.col("is_last"), F.col("end_station_id"))).alias("last_end"))
     overnight = edges.select(F.lag("last_end").over(over_days).alias("from_station_id"), "to_station_id")
-    pairs = ordered.where("number > 1").select("from_station_id", "to_station_id").union(overnight)
+    pairs = ordered.where("number > 1").select("from_station_id", F.col("start_station_id").alias("to_station_id")).union(overnight)
     return pairs.where("from_station_id <> to_station_id").groupBy("from_station_id", "to_station_id").agg(F.count(F.lit(1)).alias("moves"))
 
 

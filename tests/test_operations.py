@@ -70,6 +70,20 @@ def test_moves_over_days_repeats_and_null_ends(spark):
     assert plain(fleet.bike_moves(trips(spark, rows)).collect()) == {(6, 7, 1): 1, (4, 3, 1): 1}
 
 
+def test_moves_with_null_keys_and_repeats_first_and_last_in_a_day(spark):
+    """Trips without a bike count as one bike's; copies of a day's first and last trip change nothing."""
+    day = 24 * 60
+    rows = [(None, 0, 5, 9, 6), (None, 20, 7, 30, 8), (2, 0, 1, 9, 2), (2, 20, 2, 30, 3), (2, 20, None, 40, 5), (2, day, 4, day + 5, 4)]
+    for copies in (1, 3):
+        assert plain(fleet.bike_moves(trips(spark, rows * copies)).collect()) == {(6, 7, 1): 1, (5, 4, 1): 1}
+
+
+def test_moves_shuffle_each_station_once(spark):
+    """The station where a trip starts gets its second name only after the trips are in order."""
+    plan = fleet.bike_moves(trips(spark, []))._jdf.queryExecution().optimizedPlan().toString()
+    assert "start_station_id" in plan[plan.rindex("Window"):] and "to_station_id" not in plan[plan.rindex("Window"):]
+
+
 def test_no_rows_give_no_rows(spark):
     none, unread = trips(spark, []), readings(spark, [])
     for result in (fleet.bike_moves(none), fleet.trips_under_way(none), demand.bikes_needed(none), demand.bikes_at_departure(none, unread),
